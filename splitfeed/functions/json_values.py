@@ -85,7 +85,7 @@ def lenient_long(v: Column, t: Column | None = None) -> Column:
     numbers and numeric text truncated toward zero, true 1, false 0, anything else 0."""
     t = json_type(v) if t is None else t
     number = F.try_variant_get(v, "$", "bigint")
-    text = _text_to_long(F.try_variant_get(v, "$", "string"))
+    text = text_to_long(F.try_variant_get(v, "$", "string"))
     boolean = F.when(F.try_variant_get(v, "$", "boolean"), F.lit(1)).otherwise(F.lit(0)).cast("bigint")
     out = (F.when(t == "number", number)
            .when(t == "string", text)
@@ -101,11 +101,12 @@ def strict_long(v: Column, t: Column | None = None) -> Column:
     wrapped_ok = (t == "object") & (json_type(wrapped) == "string") & (
         F.size(F.map_keys(F.try_variant_get(v, "$", "map<string,variant>"))) == 1)
     return (F.when(t == "number", F.try_variant_get(v, "$", "bigint"))
-            .when(t == "string", _text_to_long(F.try_variant_get(v, "$", "string")))
-            .when(wrapped_ok, _text_to_long(F.try_variant_get(wrapped, "$", "string"))))
+            .when(t == "string", text_to_long(F.try_variant_get(v, "$", "string")))
+            .when(wrapped_ok, text_to_long(F.try_variant_get(wrapped, "$", "string"))))
 
 
-def _text_to_long(s: Column) -> Column:
+def text_to_long(s: Column) -> Column:
+    """Numeric text as a 64-bit integer, fractions and exponents truncated; NULL otherwise."""
     return F.coalesce(
         s.try_cast("bigint"),
         s.try_cast("decimal(38,6)").try_cast("bigint"),
@@ -117,14 +118,18 @@ def lenient_flag(v: Column, t: Column | None = None) -> Column:
     """Boolean reading: true for JSON true, a string equal to 'true' after trimming control
     characters and spaces (case-sensitive), or a non-zero integer; false otherwise."""
     t = json_type(v) if t is None else t
-    text = F.try_variant_get(v, "$", "string")
-    trimmed = F.regexp_replace(text, r"^[\x00-\x20]+|[\x00-\x20]+$", "")
+    trimmed = trim_controls(F.try_variant_get(v, "$", "string"))
     out = (F.when(t == "boolean", F.try_variant_get(v, "$", "boolean"))
            .when(t == "string", trimmed == "true")
            .when(is_integral(v), F.try_variant_get(v, "$", "bigint") != 0))
     return F.when(v.isNull(), F.lit(None).cast("boolean")).otherwise(F.coalesce(out, F.lit(False)))
 
 
+def trim_controls(text: Column) -> Column:
+    """Text without leading and trailing spaces and control characters."""
+    return F.regexp_replace(text, r"^[\x00-\x20]+|[\x00-\x20]+$", "")
+
+
 def strict_flag(v: Column, t: Column | None = None) -> Column:
     """Boolean reading with no defaults: JSON booleans, the strings 'true'/'false' exactly,
     the integers 1/0; NULL otherwise."""
@@ -175,4 +180,4 @@ def member_millis(v: Column, t: Column | None = None) -> Column:
     numeric text parsed; anything else NULL."""
     t = json_type(v) if t is None else t
     return (F.when(t == "number", F.try_variant_get(v, "$", "bigint"))
-            .when(t == "string", _text_to_long(F.try_variant_get(v, "$", "string"))))
+            .when(t == "string", text_to_long(F.try_variant_get(v, "$", "string"))))

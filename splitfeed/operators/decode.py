@@ -70,7 +70,18 @@ def decode_envelopes(messages: DataFrame, spec: CollectionSpec = DEFAULT_SPEC) -
         *base, "op",
         F.when(has_key, F.try_variant_get(F.col("_oid"), "$", "string")).alias("oid"),
         "db", "coll", "key_doc", reason.alias("reason"))
-    return out.withColumn("doc", F.when(F.col("reason").isNull() & is_upsert, F.col("key_doc")))
+    out = out.withColumn("doc", F.when(F.col("reason").isNull() & is_upsert, F.col("key_doc")))
+    return evaluate_once(out)
+
+
+def evaluate_once(df: DataFrame) -> DataFrame:
+    """Emit every row through a one-element generator so each column is computed once.
+
+    Catalyst pushes filters beneath projections by inlining the projected expressions, and
+    filters get no common-subexpression elimination: a later ``reason IS NULL`` would parse
+    the embedded document once per reference. Filters on generator output stay above it.
+    """
+    return df.select(F.inline(F.array(F.struct(*[F.col(c) for c in df.columns]))))
 
 
 def in_namespace(spec: CollectionSpec = DEFAULT_SPEC) -> Column:

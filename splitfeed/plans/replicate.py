@@ -52,6 +52,14 @@ class Replica:
     def changes(self) -> str:
         return join_path(self.root, "changes")
 
+    @property
+    def messages(self) -> str:
+        return join_path(self.root, "messages")
+
+    @property
+    def export(self) -> str:
+        return join_path(self.root, "export")
+
 
 def _details_array(spec: CollectionSpec):
     return F.transform(
@@ -124,6 +132,8 @@ def replicate(spark: SparkSession, log: DataFrame, root: str, spec: CollectionSp
         changes = changes.unionByName(snap["changes"])
         details = details.unionByName(snap["details"])
 
+    (staged.select("seq", "received_at", "status", "op", "oid", "db", "coll", "reason")
+     .write.mode("overwrite").parquet(replica.messages))
     (staged.filter(F.col("status") == "rejected").select("seq", "raw", "reason")
      .write.mode("overwrite").parquet(replica.rejects))
     details.write.mode("overwrite").parquet(replica.detail)

@@ -192,15 +192,17 @@ def append_details(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def route_tables(spark: SparkSession, folder: str) -> DataFrame:
-    """Each output record with the table it is routed to."""
+    """Each output record with the table it is routed to, from one pass over the messages:
+    every accepted change yields its main record followed by its detail records."""
     staged = rep.stage_messages(_decoded(spark, folder))
     accepted = staged.filter(F.col("status") == "accepted")
-    main = accepted.select(F.lit("org_history").alias("target"), "seq", "oid",
-                           F.lit(None).cast("string").alias("id"), "__op")
-    details = (accepted.filter(F.col("__op") == 0)
-               .select(F.lit("org_history_detail").alias("target"), "seq", "oid",
-                       F.explode("details.id").alias("id"), F.lit(0).alias("__op")))
-    return main.unionByName(details)
+    null_id = F.lit(None).cast("string")
+    main = F.array(F.struct(F.lit("org_history").alias("target"), null_id.alias("id"), F.col("__op")))
+    details = F.transform(F.coalesce(F.col("details"), F.array()),
+                          lambda d: F.struct(F.lit("org_history_detail").alias("target"),
+                                             d["id"].alias("id"), F.lit(0).alias("__op")))
+    routed = accepted.select("seq", "oid", F.inline(F.concat(main, details)))
+    return routed.select("target", "seq", "oid", "id", "__op")
 
 
 def current_details(spark: SparkSession, folder: str) -> DataFrame:
@@ -326,3 +328,150 @@ def dangling_ref_keys(spark: SparkSession, folder: str) -> DataFrame:
             .filter(F.col("ref_key").isNotNull()).distinct())
     ids = tables.org_history_detail().select(F.col("id").alias("ref_key")).distinct()
     return refs.join(ids, "ref_key", "left_anti").select("oid", "ref_key")
+
+
+# ---- collection export ----------------------------------------------------------------------
+
+def snapshot_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """Export lines validated as documents, with insert sequence numbers below every change."""
+    from splitfeed.operators.snapshot import decode_snapshot, sequence_bounds, snapshot_sequence
+    tables = Tables(spark, folder)
+    lines = tables.snapshot_docs()
+    first, last = sequence_bounds(tables.change_events(), lines)
+    seqd = snapshot_sequence(decode_snapshot(lines), first, last)
+    return seqd.select("line_no", "oid", "reason", "seq")
+
+
+def snapshot_backfill(spark: SparkSession, folder: str) -> DataFrame:
+    """The export applied as initial inserts, then the change log: the current main table."""
+    tables = Tables(spark, folder)
+    replica = rep.replicate(spark, tables.change_events(), new_run_dir(spark, "snapshot_backfill"),
+                            snapshot=tables.snapshot_docs())
+    return spark.read.parquet(replica.main).select("line_no", *MAIN_OUT)
+
+
+def snapshot_reconcile(spark: SparkSession, folder: str) -> DataFrame:
+    """Keys that the export and the warehouse main table disagree on."""
+    from splitfeed.operators.reconcile import reconcile_main
+    tables = Tables(spark, folder)
+    snap = rep.snapshot_stage(tables.snapshot_docs())["changes"]
+    latest = apply.latest_per_key(snap.drop("seq", "__op"), "oid", ["line_no"])
+    return reconcile_main(latest, tables.org_history())
+
+
+# ---- export and typed tables ----------------------------------------------------------------
+
+def json_load_export(spark: SparkSession, folder: str) -> DataFrame:
+    """Main changes and detail rows as JSON lines for a bulk load, one folder per table."""
+    from splitfeed.operators import export
+    replica = _replicate(spark, folder, "json_load_export")
+    changes = spark.read.parquet(replica.changes)
+    details = spark.read.parquet(replica.detail)
+    lines = export.main_lines(changes).unionByName(export.detail_lines(details))
+    export.write_load_files(lines, replica.export)
+    return lines
+
+
+def distributed_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """Catalog tables bucketed by key, filled by replication; the main table read back."""
+    import uuid
+    from splitfeed.plans.tables import create_tables
+    replica = _replicate(spark, folder, "distributed_tables")
+    database = f"splitfeed_{uuid.uuid4().hex[:12]}"
+    cat = create_tables(spark, database, replica.root + "/catalog", spark.read.parquet(replica.main),
+                        spark.read.parquet(replica.detail))
+    return spark.table(cat.main).select(*MAIN_OUT)
+
+
+# ---- audits ---------------------------------------------------------------------------------
+
+def conflicting_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Log offsets whose redelivered copies carry different messages."""
+    from splitfeed.operators import audit
+    return audit.conflicting_copies(Tables(spark, folder).change_events())
+
+
+def namespace_inventory(spark: SparkSession, folder: str) -> DataFrame:
+    """Messages per source namespace, flagging the selected one."""
+    from splitfeed.operators import audit
+    return audit.namespace_inventory(_decoded(spark, folder))
+
+
+def reject_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Quarantined messages per reject reason."""
+    from splitfeed.operators import audit
+    return audit.reject_summary(decode.rejected_messages(_decoded(spark, folder)))
+
+
+def hot_keys_topk(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
+    """The keys with the most accepted changes."""
+    from splitfeed.operators import audit
+    return audit.hot_keys_topk(_accepted(spark, folder), k)
+
+
+def key_lifecycle(spark: SparkSession, folder: str) -> DataFrame:
+    """The life of each key: changes, liveness, revival."""
+    from splitfeed.operators import audit
+    return audit.key_lifecycle(_accepted(spark, folder))
+
+
+def dynamic_field_catalog(spark: SparkSession, folder: str) -> DataFrame:
+    """Dynamic field names of accepted documents, for tracking schema drift."""
+    from splitfeed.operators import audit
+    return audit.dynamic_field_catalog(_upserts(spark, folder))
+
+
+def coercion_anomalies(spark: SparkSession, folder: str) -> DataFrame:
+    """Member values that lenient conversion replaced by a default."""
+    from splitfeed.operators import audit
+    return audit.coercion_anomalies(_upserts(spark, folder))
+
+
+def late_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Accepted changes that arrived after a newer change of the same key."""
+    from splitfeed.operators import audit
+    return audit.late_changes(_accepted(spark, folder))
+
+
+def field_value_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every change of each dynamic field value per document."""
+    from splitfeed.operators import audit
+    return audit.field_value_history(_upserts(spark, folder))
+
+
+def ingest_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """One row of counts reconciling everything read with everything written or rejected."""
+    from splitfeed.operators import audit
+    log = Tables(spark, folder).change_events()
+    replica = _replicate(spark, folder, "ingest_summary")
+    messages = spark.read.parquet(replica.messages)
+    main = spark.read.parquet(replica.main)
+    detail = spark.read.parquet(replica.detail)
+    accepted = messages.filter(F.col("status") == "accepted")
+    one = F.lit(1)
+    parts = [
+        log.agg(F.count(one).alias("rows")),
+        messages.agg(F.count(one).alias("messages"),
+                     F.count(F.when(F.col("status") == "rejected", 1)).alias("rejected"),
+                     F.count(F.when(F.col("status") == "filtered", 1)).alias("filtered")),
+        accepted.agg(F.count(F.when(F.col("op") == "insert", 1)).alias("inserts"),
+                     F.count(F.when(F.col("op") == "update", 1)).alias("updates"),
+                     F.count(F.when(F.col("op") == "delete", 1)).alias("deletes"),
+                     F.count_distinct("oid").alias("keys")),
+        main.agg(F.count(one).alias("main_rows"),
+                 F.count(F.when(F.size("refKey") == 0, 1)).alias("empty_refkey")),
+        detail.agg(F.count(one).alias("detail_rows")),
+        apply.unreferenced_details(detail, main).agg(F.count(one).alias("unreachable")),
+        audit.late_changes(accepted).agg(F.count(one).alias("late")),
+    ]
+    names = ["rows", "messages", "redelivered", "rejected", "filtered", "inserts", "updates", "deletes",
+             "keys", "main_rows", "empty_refkey", "detail_rows", "unreachable", "late"]
+    metrics = None
+    for part in parts:
+        long = part.select(F.explode(F.map_from_arrays(
+            F.array(*[F.lit(c) for c in part.columns]),
+            F.array(*[F.col(c).cast("bigint") for c in part.columns]))).alias("metric", "value"))
+        metrics = long if metrics is None else metrics.unionByName(long)
+    wide = metrics.groupBy().pivot("metric", [n for n in names if n != "redelivered"]).agg(F.first("value"))
+    return wide.select(*[(F.col("rows") - F.col("messages")).alias(n) if n == "redelivered"
+                         else F.col(n).cast("bigint") for n in names])
