@@ -475,3 +475,66 @@ def ingest_summary(spark: SparkSession, folder: str) -> DataFrame:
     wide = metrics.groupBy().pivot("metric", [n for n in names if n != "redelivered"]).agg(F.first("value"))
     return wide.select(*[(F.col("rows") - F.col("messages")).alias(n) if n == "redelivered"
                          else F.col(n).cast("bigint") for n in names])
+
+
+# ---- continuous replication -----------------------------------------------------------------
+
+def change_stream_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """The change log read as an unbounded source with its declared schema, stored as is."""
+    from splitfeed.sources.change_stream import read_change_stream
+    root = new_run_dir(spark, "change_stream_scan")
+    stream = read_change_stream(spark, Tables(spark, folder).path("change_events"))
+    query = (stream.writeStream.queryName("change_stream_scan").format("parquet")
+             .option("path", root + "/rows").option("checkpointLocation", root + "/_checkpoint")
+             .trigger(availableNow=True).start())
+    query.awaitTermination()
+    return spark.read.schema(stream.schema).parquet(root + "/rows")
+
+
+def stream_replicate(spark: SparkSession, folder: str) -> DataFrame:
+    """Continuous replication of the change log, drained; returns the main table."""
+    from splitfeed.streaming import replication as st
+    replica = st.run_to_end(spark, Tables(spark, folder).path("change_events"),
+                            new_run_dir(spark, "stream_replicate"), name="stream_replicate",
+                            max_files_per_trigger=1)
+    return st.current_main(spark, replica).select(*MAIN_OUT)
+
+
+def stream_resume(spark: SparkSession, folder: str) -> DataFrame:
+    """Replication stopped between the detail and main writes of its first batch, then
+    restarted from its checkpoint and drained; returns the main table."""
+    from pyspark.errors import StreamingQueryException
+    from splitfeed.streaming import replication as st
+    path = Tables(spark, folder).path("change_events")
+    root = new_run_dir(spark, "stream_resume")
+
+    def stop_once(step: str, batch_id: int) -> None:
+        if step == "detail" and batch_id == 0:
+            raise st.InjectedStop("stopped after the detail write")
+
+    try:
+        st.run_to_end(spark, path, root, name="stream_resume", max_files_per_trigger=1, stop_after=stop_once)
+    except StreamingQueryException:
+        pass
+    replica = st.run_to_end(spark, path, root, name="stream_resume", max_files_per_trigger=1)
+    return st.current_main(spark, replica).select(*MAIN_OUT)
+
+
+def snapshot_then_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """The export applied first, then the live change stream; returns the main table."""
+    from splitfeed.streaming import replication as st
+    tables = Tables(spark, folder)
+    root = new_run_dir(spark, "snapshot_then_stream")
+    st.apply_snapshot(spark, tables.snapshot_docs(), root)
+    replica = st.run_to_end(spark, tables.path("change_events"), root, name="snapshot_then_stream",
+                            max_files_per_trigger=1)
+    return st.current_main(spark, replica).select("line_no", *MAIN_OUT)
+
+
+def warehouse_stream_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Streaming replication that stages per-batch JSON load files for the warehouse's keyed
+    main table and append-only detail table; returns the staged lines."""
+    from splitfeed.streaming import replication as st
+    replica = st.run_load_to_end(spark, Tables(spark, folder).path("change_events"),
+                                 new_run_dir(spark, "warehouse_stream_load"), max_files_per_trigger=1)
+    return spark.read.text(replica.root + "/load").select("batch_id", "target", F.col("value").alias("line"))

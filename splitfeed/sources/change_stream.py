@@ -16,8 +16,21 @@ def read_change_stream(spark: SparkSession, path: str, fmt: str = "parquet",
     this reader's place (pass its ``fmt`` and options).
     """
     reader = spark.readStream.schema(CHANGE_LOG_SCHEMA).format(fmt)
+    path = _as_stream_path(spark, path)
     if max_files_per_trigger is not None:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     for key, value in options.items():
         reader = reader.option(key, str(value))
     return reader.load(path)
+
+
+def _as_stream_path(spark: SparkSession, path: str) -> str:
+    """The streaming file source wants a folder; a table stored as one file is named by a
+    one-name glob of it instead, which the source lists like a folder of one file."""
+    sc = spark.sparkContext
+    p = sc._jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(sc._jsc.hadoopConfiguration())
+    if any(ch in path for ch in "{}[]*?") or not fs.exists(p) or not fs.getFileStatus(p).isFile():
+        return path
+    parent, _, name = path.rstrip("/").rpartition("/")
+    return f"{parent}/{{{name}}}"
