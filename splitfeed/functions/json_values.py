@@ -164,7 +164,23 @@ def epoch_millis_to_local(ms: Column, offset_minutes: int = 480) -> Column:
 def epoch_millis_to_local_text(ms: Column, offset_minutes: int = 480) -> Column:
     """Epoch milliseconds rounded down to whole seconds, as ``yyyy-MM-dd HH:mm:ss`` local text."""
     seconds_ms = ms - F.pmod(ms, F.lit(1000).cast("bigint"))
-    return F.date_format(epoch_millis_to_local(seconds_ms, offset_minutes), "yyyy-MM-dd HH:mm:ss")
+    return local_seconds_text(epoch_millis_to_local(seconds_ms, offset_minutes))
+
+
+def local_seconds_text(ts: Column) -> Column:
+    """``yyyy-MM-dd HH:mm:ss`` of a TIMESTAMP_NTZ.
+
+    Read from the zone-free string form: ``date_format`` would pass through the session
+    time zone and shift wall-clock times that fall into a daylight-saving gap there.
+    """
+    return F.substring(ts.cast("string"), 1, 19)
+
+
+def local_millis_text(ts: Column) -> Column:
+    """``yyyy-MM-ddTHH:mm:ss.SSS`` of a TIMESTAMP_NTZ, independent of the session zone."""
+    millis = F.floor(F.date_part(F.lit("SECOND"), ts) * 1000) % 1000
+    return F.concat(F.regexp_replace(local_seconds_text(ts), " ", "T"), F.lit("."),
+                    F.lpad(millis.cast("string"), 3, "0"))
 
 
 def member_text(v: Column, t: Column | None = None) -> Column:

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from splitfeed.functions import json_values as J
 from splitfeed.spec import DEFAULT_SPEC, CollectionSpec
 
 MAIN_TARGET = "org_history"
@@ -20,8 +21,7 @@ _KEEP_NULLS = {"ignoreNullFields": "false"}
 def load_time_text(ts: Column) -> Column:
     """``yyyy-MM-ddTHH:mm:ss.SSS``, dropping ``.000`` when the milliseconds are zero and then
     ``:00`` when the seconds are zero too (``2022-10-01T00:00``)."""
-    text = F.date_format(ts, "yyyy-MM-dd'T'HH:mm:ss.SSS")
-    return F.regexp_replace(text, r"(:00)?\.000$", "")
+    return F.regexp_replace(J.local_millis_text(ts), r"(:00)?\.000$", "")
 
 
 def main_lines(changes: DataFrame, spec: CollectionSpec = DEFAULT_SPEC) -> DataFrame:

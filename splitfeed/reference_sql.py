@@ -142,3 +142,236 @@ ALL = {
     "dedupe_redeliveries": DEDUPE_REDELIVERIES,
     "conflicting_copies": CONFLICTING_COPIES,
 }
+
+
+# ---- decoding of the change log -------------------------------------------------------------
+# Stages: one message per seq; the envelope; the document it carries; the reject reason;
+# accepted changes; typed main rows of accepted upserts.
+_KNOWN_MEMBERS = ("['_id', '_id_$oid', '_class', 'corpId', 'delete', 'effectDate_$date', 'effectVersion', "
+                  "'empId', 'gmtCreate_$date', 'gmtModified_$date', 'invalidDate_$date', 'operate', "
+                  "'operateType', 'syncDingTalk']")
+_PROJECTED = ["_class", "corpId", "delete", "effectDate_$date", "effectVersion", "empId", "gmtCreate_$date",
+              "gmtModified_$date", "invalidDate_$date", "operate", "operateType", "syncDingTalk"]
+
+
+def _member(name: str) -> str:
+    return f"""json_extract(d, '$."{name}"')"""
+
+
+def _lenient_text(name: str) -> str:
+    m = _member(name)
+    return (f"CASE json_type({m}) WHEN 'VARCHAR' THEN json_extract_string({m}, '$') WHEN 'NULL' THEN 'null' "
+            f"WHEN 'OBJECT' THEN '' WHEN 'ARRAY' THEN '' ELSE {m}::VARCHAR END")
+
+
+def _lenient_long(name: str) -> str:
+    m = _member(name)
+    s = f"json_extract_string({m}, '$')"
+    return (f"CASE json_type({m}) WHEN 'UBIGINT' THEN TRY_CAST({m}::VARCHAR AS BIGINT) "
+            f"WHEN 'BIGINT' THEN TRY_CAST({m}::VARCHAR AS BIGINT) "
+            f"WHEN 'DOUBLE' THEN TRY_CAST(trunc({m}::DOUBLE) AS BIGINT) "
+            f"WHEN 'VARCHAR' THEN coalesce(TRY_CAST({s} AS BIGINT), TRY_CAST(trunc(TRY_CAST({s} AS DOUBLE)) AS BIGINT), 0) "
+            f"WHEN 'BOOLEAN' THEN CASE WHEN {m}::VARCHAR = 'true' THEN 1 ELSE 0 END "
+            f"ELSE 0 END")
+
+
+def _local_time(name: str) -> str:
+    return f"epoch_ms(({_lenient_long(name)}) + 28800000)"
+
+
+def _flag(name: str) -> str:
+    m = _member(name)
+    trimmed = f"regexp_replace(json_extract_string({m}, '$'), '^[\\x00-\\x20]+|[\\x00-\\x20]+$', '', 'g')"
+    return (f"CASE json_type({m}) WHEN 'BOOLEAN' THEN {m}::VARCHAR = 'true' "
+            f"WHEN 'VARCHAR' THEN coalesce({trimmed} = 'true', false) "
+            f"WHEN 'UBIGINT' THEN {m}::VARCHAR <> '0' WHEN 'BIGINT' THEN {m}::VARCHAR <> '0' ELSE false END")
+
+
+_VERSION_INT = f"""CASE WHEN ({_lenient_long('effectVersion')}) BETWEEN -2147483648 AND 2147483647
+                       THEN ({_lenient_long('effectVersion')}) END"""
+
+_DECODED = f"""
+  msg AS ({DEDUPE_REDELIVERIES}),
+  env AS (
+    SELECT seq, received_at, raw,
+           CASE WHEN json_valid(raw) AND json_type(raw::JSON) = 'OBJECT' THEN raw::JSON END AS e
+    FROM msg
+  ),
+  f AS (
+    SELECT *,
+      CASE WHEN json_type(json_extract(e, '$.operationType')) = 'VARCHAR'
+           THEN json_extract_string(e, '$.operationType') END AS op,
+      json_extract_string(e, '$.ns.db') AS db,
+      json_extract_string(e, '$.ns.coll') AS coll,
+      CASE WHEN json_type(json_extract(e, '$.fullDocument')) = 'VARCHAR'
+           THEN json_extract_string(e, '$.fullDocument') END AS full_text,
+      CASE WHEN json_type(json_extract(e, '$.documentKey')) = 'VARCHAR'
+           THEN json_extract_string(e, '$.documentKey') END AS key_text
+    FROM env
+  ),
+  g AS (
+    SELECT *, CASE WHEN op IN ('insert', 'update') THEN full_text WHEN op = 'delete' THEN key_text END AS doc_text
+    FROM f
+  ),
+  h AS (
+    SELECT *, CASE WHEN json_valid(doc_text) AND json_type(doc_text::JSON) = 'OBJECT' THEN doc_text::JSON END AS d
+    FROM g
+  ),
+  dups AS (
+    SELECT h.seq, count(*) - count(DISTINCT (t.parent, t.key)) AS n_dup
+    FROM h, LATERAL json_tree(h.d) t
+    WHERE h.d IS NOT NULL
+    GROUP BY h.seq
+  ),
+  r AS (
+    SELECT h.*,
+      CASE WHEN json_type(json_extract(d, '$._id')) = 'OBJECT'
+            AND json_type(json_extract(d, '$._id."$oid"')) = 'VARCHAR'
+           THEN json_extract_string(d, '$._id."$oid"') END AS oid,
+      CASE WHEN e IS NULL OR op IS NULL THEN 'malformed_envelope'
+           WHEN op NOT IN ('insert', 'update', 'delete') THEN 'unsupported_operation'
+           WHEN d IS NULL OR coalesce(dups.n_dup, 0) > 0 THEN 'bad_document'
+           WHEN coalesce(json_type(json_extract(d, '$._id')), '') <> 'OBJECT'
+             OR coalesce(json_type(json_extract(d, '$._id."$oid"')), '') <> 'VARCHAR' THEN 'missing_key'
+           WHEN op IN ('insert', 'update') AND ({' OR '.join(f'{_member(n)} IS NULL' for n in _PROJECTED)})
+             THEN 'missing_field'
+      END AS reason
+    FROM h LEFT JOIN dups USING (seq)
+  ),
+  decoded AS (
+    SELECT seq, received_at, raw, op, CASE WHEN reason IS NULL OR reason NOT IN ('malformed_envelope', 'unsupported_operation', 'bad_document') THEN oid END AS oid,
+           db, coll, CASE WHEN reason IS NULL AND op IN ('insert', 'update') THEN d END AS doc, d, reason,
+           CASE WHEN reason IS NULL AND db = 'test' AND coll = 'collection' THEN 'accepted'
+                WHEN reason IS NOT NULL AND (reason = 'malformed_envelope' OR (db = 'test' AND coll = 'collection')) THEN 'rejected'
+                ELSE 'filtered' END AS status
+    FROM r
+  ),
+  acc AS (SELECT * FROM decoded WHERE status = 'accepted'),
+  ups AS (
+    SELECT seq, oid, d, received_at,
+      {_lenient_text('_class')} AS _class,
+      {_lenient_text('corpId')} AS corpId,
+      {_lenient_text('delete')} AS _delete,
+      {_local_time('effectDate_$date')} AS effectDate,
+      CASE WHEN ({_VERSION_INT}) BETWEEN -128 AND 127 THEN CAST(({_VERSION_INT}) AS TINYINT) END AS effectVersion,
+      {_lenient_text('empId')} AS empId,
+      {_local_time('gmtCreate_$date')} AS gmtCreate,
+      {_local_time('gmtModified_$date')} AS gmtModified,
+      {_local_time('invalidDate_$date')} AS invalidDate,
+      {_lenient_text('operate')} AS operate,
+      {_lenient_text('operateType')} AS operateType,
+      {_flag('syncDingTalk')} AS syncDingTalk,
+      CAST({_VERSION_INT} AS INTEGER) AS version_int,
+      list_sort(list_transform(list_filter(json_keys(d), lambda k: NOT list_contains({_KNOWN_MEMBERS}, k)),
+                               lambda k: md5(k || oid))) AS refKey
+    FROM acc WHERE op IN ('insert', 'update')
+  ),
+  dels AS (SELECT seq, oid FROM acc WHERE op = 'delete'),
+  changes AS (
+    SELECT seq, 0 AS __op, oid, _class, corpId, _delete, effectDate, effectVersion, empId, gmtCreate,
+           gmtModified, invalidDate, operate, operateType, syncDingTalk, refKey FROM ups
+    UNION ALL
+    SELECT seq, 1 AS __op, oid, NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL FROM dels
+  ),
+  ranked AS (
+    SELECT *, row_number() OVER (PARTITION BY oid ORDER BY seq DESC) AS rn FROM changes
+  ),
+  current_main AS (
+    SELECT seq, oid, _class, corpId, _delete, effectDate, effectVersion, empId, gmtCreate, gmtModified,
+           invalidDate, operate, operateType, syncDingTalk, refKey
+    FROM ranked WHERE rn = 1 AND __op = 0
+  ),
+  details AS (
+    SELECT ups.seq, md5(t.key || ups.oid) AS id, ups.oid, t.key AS name, t.value::VARCHAR AS value
+    FROM ups, LATERAL json_each(ups.d) t
+    WHERE NOT list_contains({_KNOWN_MEMBERS}, t.key)
+  )
+"""
+
+_MAIN_OUT = ("seq, oid, _class, corpId, _delete, effectDate, effectVersion, empId, gmtCreate, gmtModified, "
+             "invalidDate, operate, operateType, syncDingTalk, refKey")
+
+DECODE_ENVELOPES = f"WITH {_DECODED} SELECT seq, op, oid, db, coll, doc::VARCHAR AS doc, reason FROM decoded"
+MALFORMED_RECORDS = f"WITH {_DECODED} SELECT seq, raw, reason FROM decoded WHERE status = 'rejected'"
+NAMESPACE_FILTER = f"""WITH {_DECODED} SELECT seq, raw FROM decoded
+WHERE coalesce(reason, '') <> 'malformed_envelope' AND db = 'test' AND coll = 'collection'"""
+DISPATCH_OPERATIONS = f"""WITH {_DECODED} SELECT seq, oid, op,
+CASE WHEN op = 'delete' THEN 'delete' ELSE 'upsert' END AS branch FROM acc"""
+DECODE_DOCUMENTS = f"WITH {_DECODED} SELECT seq, op, d::VARCHAR AS doc FROM acc"
+EXTRACT_OBJECT_ID = f"WITH {_DECODED} SELECT seq, oid FROM acc"
+PROJECT_MAIN_ROWS = f"WITH {_DECODED} SELECT {_MAIN_OUT} FROM ups"
+EPOCH_MILLIS_TO_LOCAL = f"WITH {_DECODED} SELECT seq, effectDate, gmtCreate, gmtModified, invalidDate FROM ups"
+COERCE_FIELDS = f"WITH {_DECODED} SELECT seq, corpId, version_int, effectVersion, syncDingTalk FROM ups"
+REF_KEY_ARRAY = f"WITH {_DECODED} SELECT seq, oid, refKey FROM ups"
+UNPIVOT_DETAIL_ROWS = f"WITH {_DECODED} SELECT seq, id, oid, name, value FROM details"
+APPEND_DETAILS = UNPIVOT_DETAIL_ROWS
+DELETE_TOMBSTONES = f"WITH {_DECODED} SELECT seq, oid, 1 AS __op FROM dels"
+TAG_OPERATIONS = f"WITH {_DECODED} SELECT * FROM changes"
+UPSERT_BY_KEY = f"""WITH {_DECODED} SELECT {_MAIN_OUT} FROM (
+  SELECT *, row_number() OVER (PARTITION BY oid ORDER BY seq DESC) AS rn FROM ups) WHERE rn = 1"""
+DELETE_BY_KEY = f"""WITH {_DECODED}
+SELECT r.oid, r.seq, EXISTS (SELECT 1 FROM ups u WHERE u.oid = r.oid AND u.seq < r.seq) AS had_upsert
+FROM ranked r WHERE rn = 1 AND __op = 1"""
+REPLICATE_BATCH = f"WITH {_DECODED} SELECT * FROM current_main"
+STREAM_REPLICATE = REPLICATE_BATCH
+STREAM_RESUME = REPLICATE_BATCH
+REPLICATE_FAIL_FAST_CLEAN = REPLICATE_BATCH
+CURRENT_DETAILS = f"""WITH {_DECODED} SELECT id, seq, oid, name, value FROM (
+  SELECT *, row_number() OVER (PARTITION BY id ORDER BY seq DESC) AS rn FROM details) WHERE rn = 1"""
+COMPACT_DETAILS = f"""WITH {_DECODED} SELECT id, seq, oid, name, value FROM (
+  SELECT *, row_number() OVER (PARTITION BY id ORDER BY seq DESC) AS rn FROM details) c
+WHERE rn = 1 AND id IN (SELECT unnest(refKey) FROM current_main)"""
+REJECT_SUMMARY = f"""WITH {_DECODED} SELECT reason, count(*) AS messages, min(seq) AS first_seq, max(seq) AS last_seq
+FROM decoded WHERE status = 'rejected' GROUP BY reason"""
+NAMESPACE_INVENTORY = f"""WITH {_DECODED} SELECT db, coll, count(*) AS messages,
+coalesce(db = 'test' AND coll = 'collection', false) AS selected
+FROM decoded WHERE coalesce(reason, '') <> 'malformed_envelope' GROUP BY db, coll"""
+HOT_KEYS_TOPK = f"""WITH {_DECODED} SELECT oid, changes, CAST(row_number() OVER (ORDER BY changes DESC, oid) AS INTEGER) AS rank
+FROM (SELECT oid, count(*) AS changes FROM acc GROUP BY oid) ORDER BY changes DESC, oid LIMIT 10"""
+KEY_LIFECYCLE = f"""WITH {_DECODED} SELECT oid, min(seq) AS first_seq, max(seq) AS last_seq,
+  count(*) FILTER (WHERE op = 'insert') AS inserts, count(*) FILTER (WHERE op = 'update') AS updates,
+  count(*) FILTER (WHERE op = 'delete') AS deletes,
+  arg_max(op <> 'delete', seq) AS live,
+  coalesce(max(seq) FILTER (WHERE op <> 'delete') > min(seq) FILTER (WHERE op = 'delete'), false) AS revived
+FROM acc GROUP BY oid"""
+LATE_CHANGES = f"""WITH {_DECODED} SELECT c.seq, c.oid, c.op, c.received_at, max(o.seq) AS overtaken_by
+FROM acc c JOIN acc o ON o.oid = c.oid AND o.seq > c.seq AND o.received_at < c.received_at
+GROUP BY c.seq, c.oid, c.op, c.received_at"""
+DYNAMIC_FIELD_CATALOG = f"""WITH {_DECODED} SELECT name, count(*) AS documents, count(DISTINCT oid) AS keys,
+  min(seq) AS first_seq, max(seq) AS last_seq,
+  list_sort(list_distinct(list(CASE json_type(value::JSON) WHEN 'VARCHAR' THEN 'string' WHEN 'NULL' THEN 'null'
+    WHEN 'BOOLEAN' THEN 'boolean' WHEN 'OBJECT' THEN 'object' WHEN 'ARRAY' THEN 'array' ELSE 'number' END))) AS json_types
+FROM details GROUP BY name"""
+CDC_WIDE_VIEW = WIDE_VIEW.replace("FROM org_history_detail", "FROM (WITH " + _DECODED + " SELECT * FROM details)").replace(
+    "FROM org_history)", "FROM (WITH " + _DECODED + " SELECT * FROM current_main))")
+
+ALL.update({
+    "decode_envelopes": DECODE_ENVELOPES,
+    "malformed_records": MALFORMED_RECORDS,
+    "namespace_filter": NAMESPACE_FILTER,
+    "dispatch_operations": DISPATCH_OPERATIONS,
+    "decode_documents": DECODE_DOCUMENTS,
+    "extract_object_id": EXTRACT_OBJECT_ID,
+    "project_main_rows": PROJECT_MAIN_ROWS,
+    "epoch_millis_to_local": EPOCH_MILLIS_TO_LOCAL,
+    "coerce_fields": COERCE_FIELDS,
+    "ref_key_array": REF_KEY_ARRAY,
+    "unpivot_detail_rows": UNPIVOT_DETAIL_ROWS,
+    "append_details": APPEND_DETAILS,
+    "delete_tombstones": DELETE_TOMBSTONES,
+    "tag_operations": TAG_OPERATIONS,
+    "upsert_by_key": UPSERT_BY_KEY,
+    "delete_by_key": DELETE_BY_KEY,
+    "replicate_batch": REPLICATE_BATCH,
+    "stream_replicate": STREAM_REPLICATE,
+    "stream_resume": STREAM_RESUME,
+    "current_details": CURRENT_DETAILS,
+    "compact_details": COMPACT_DETAILS,
+    "reject_summary": REJECT_SUMMARY,
+    "namespace_inventory": NAMESPACE_INVENTORY,
+    "hot_keys_topk": HOT_KEYS_TOPK,
+    "key_lifecycle": KEY_LIFECYCLE,
+    "late_changes": LATE_CHANGES,
+    "dynamic_field_catalog": DYNAMIC_FIELD_CATALOG,
+    "cdc_wide_view": CDC_WIDE_VIEW,
+})

@@ -9,6 +9,7 @@ from collections import Counter
 
 import duckdb
 
+_EPOCH = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
 TABLES = ("change_events", "snapshot_docs", "org_history", "org_history_detail")
 
 
@@ -22,11 +23,21 @@ def duck(folder: str):
     return con
 
 
+def _numbers(x):
+    if isinstance(x, float) and x.is_integer():
+        return int(x)
+    if isinstance(x, list):
+        return [_numbers(e) for e in x]
+    if isinstance(x, dict):
+        return {k: _numbers(e) for k, e in x.items()}
+    return x
+
+
 def _json(v):
     if v is None:
         return None
     try:
-        return json.dumps(json.loads(v, parse_float=float), sort_keys=True, ensure_ascii=False)
+        return json.dumps(_numbers(json.loads(v, parse_float=float)), sort_keys=True, ensure_ascii=False)
     except ValueError:
         return ("not json", v)
 
@@ -36,7 +47,7 @@ def norm(v, as_json=False):
         return _json(v)
     if isinstance(v, dt.datetime):
         if v.tzinfo is not None:
-            v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
+            return ("micros", (v - _EPOCH) // dt.timedelta(microseconds=1))
         return v.isoformat()
     if isinstance(v, (list, tuple)):
         return tuple(norm(x) for x in v)
@@ -63,14 +74,13 @@ def duck_rows(folder, sql, json_cols=()):
 
 
 def utc_naive(df):
-    """Spark timestamps collected in the session zone; convert to naive UTC for comparison."""
+    """Zoned Spark timestamps as epoch microseconds, which need no zone to compare."""
     from pyspark.sql import functions as F
     from pyspark.sql.types import TimestampType
     exprs = []
     for f in df.schema.fields:
         if isinstance(f.dataType, TimestampType):
-            exprs.append(F.date_format(F.to_utc_timestamp(F.col(f.name), df.sparkSession.conf.get(
-                "spark.sql.session.timeZone")), "yyyy-MM-dd'T'HH:mm:ss.SSSSSS").alias(f.name))
+            exprs.append(F.unix_micros(F.col(f.name)).alias(f.name))
         else:
             exprs.append(F.col(f.name))
     return df.select(*exprs)
@@ -82,6 +92,8 @@ def assert_same(df, folder, sql, json_cols=()):
     assert s_cols == d_cols, (s_cols, d_cols)
     d = [tuple(_ts_text(x) for x in r) for r in d]
     s = [tuple(_ts_text(x) for x in r) for r in s]
+    micros = {i for r in d for i, x in enumerate(r) if isinstance(x, tuple) and x[:1] == ("micros",)}
+    s = [tuple(("micros", x) if i in micros and isinstance(x, int) else x for i, x in enumerate(r)) for r in s]
     cs, cd = Counter(s), Counter(d)
     missing, extra = cd - cs, cs - cd
     assert not missing and not extra, (

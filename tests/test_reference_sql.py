@@ -12,6 +12,13 @@ JSON_COLUMNS = {
     "json_fragment_field": ("department",),
     "left_join_details": ("value",),
     "unreachable_details": ("value",),
+    "decode_envelopes": ("doc",),
+    "decode_documents": ("doc",),
+    "unpivot_detail_rows": ("value",),
+    "append_details": ("value",),
+    "current_details": ("value",),
+    "compact_details": ("value",),
+    "cdc_wide_view": ("department",),
 }
 
 
