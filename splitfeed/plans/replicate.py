@@ -1,7 +1,8 @@
 """Batch replication: change log (and optionally a collection export) to stored tables.
 
-One pass decodes every message; the decoded stage is checkpointed in the shared folder
-so that the rejects, detail and main outputs are all projections of the same parse. The
+One pass decodes every message; the decoded stage is written once as a scratch Parquet
+table under the shared folder (removed when the job ends), so that the rejects, detail and main outputs are all column-pruned
+projections of the same parse. The
 tables are written in a fixed order (rejects, details, change rows, current main), each
 with overwrite into the run's own folder, so rerunning or retrying the job on the same
 input leaves every table unchanged.
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 from splitfeed.functions.keys import detail_key
 from splitfeed.operators import apply, decode, shred
 from splitfeed.operators.snapshot import decode_snapshot
-from splitfeed.plans.storage import join_path, materialize
+from splitfeed.plans.storage import join_path, staged_table
 from splitfeed.spec import DEFAULT_SPEC, CollectionSpec
 
 
@@ -114,15 +115,23 @@ def replicate(spark: SparkSession, log: DataFrame, root: str, spec: CollectionSp
     writes nothing. With ``snapshot`` (a collection export), its accepted lines are applied
     as inserts before every change, in ``line_no`` order, and add their detail rows.
     """
-    replica = Replica(root)
-    staged = materialize(stage_messages(decode.decode_log(log, spec), spec, coercion))
-    if on_error == "fail":
-        bad = first_reject(staged)
-        if bad is not None:
-            raise ReplicationError(*bad)
-    elif on_error != "quarantine":
+    if on_error not in ("quarantine", "fail"):
         raise ValueError(f"on_error must be 'quarantine' or 'fail', not {on_error!r}")
+    replica = Replica(root)
+    with staged_table(stage_messages(decode.decode_log(log, spec), spec, coercion)) as staged:
+        if on_error == "fail":
+            bad = first_reject(staged)
+            if bad is not None:
+                raise ReplicationError(*bad)
+        write_outputs(staged, replica, spec, snapshot, coercion)
+    stored = spark.read.parquet(replica.changes)
+    current_main_rows(stored).write.mode("overwrite").parquet(replica.main)
+    return replica
 
+
+def write_outputs(staged: DataFrame, replica: Replica, spec: CollectionSpec = DEFAULT_SPEC,
+                  snapshot: DataFrame | None = None, coercion: str = shred.LENIENT) -> None:
+    """Write the message index, rejects, detail rows and change rows of a staged log."""
     changes = tagged_changes(staged, spec).withColumn("line_no", F.lit(None).cast("bigint"))
     details = (staged.filter((F.col("status") == "accepted") & (F.col("__op") == 0))
                .select("seq", "oid", F.explode("details").alias("d"))
@@ -138,9 +147,6 @@ def replicate(spark: SparkSession, log: DataFrame, root: str, spec: CollectionSp
      .write.mode("overwrite").parquet(replica.rejects))
     details.write.mode("overwrite").parquet(replica.detail)
     changes.write.mode("overwrite").parquet(replica.changes)
-    stored = spark.read.parquet(replica.changes)
-    current_main_rows(stored).write.mode("overwrite").parquet(replica.main)
-    return replica
 
 
 def snapshot_stage(lines: DataFrame, spec: CollectionSpec = DEFAULT_SPEC,

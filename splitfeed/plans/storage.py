@@ -10,6 +10,8 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -32,10 +34,27 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
     return f"{shared_dir(spark)}/splitfeed/{job}/{uuid.uuid4().hex}"
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Cut lineage with a reliable checkpoint in the shared folder (eager)."""
-    shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+@contextmanager
+def staged_table(df: DataFrame) -> Iterator[DataFrame]:
+    """Write ``df`` once as Parquet to a new folder under the shared folder and yield it
+    read back; the folder is removed when the block ends, whether or not it succeeds.
+
+    This cuts lineage like a checkpoint and survives the loss of any executor, but the
+    copy is columnar and compressed, so each later projection reads only its columns.
+    """
+    spark = df.sparkSession
+    path = f"{shared_dir(spark)}/splitfeed/_staging/{uuid.uuid4().hex}"
+    try:
+        df.write.mode("overwrite").parquet(path)
+        yield spark.read.parquet(path)
+    finally:
+        _remove(spark, path)
+
+
+def _remove(spark: SparkSession, path: str) -> None:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(p, True)
 
 
 def join_path(*parts: str) -> str:

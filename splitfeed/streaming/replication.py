@@ -1,8 +1,8 @@
 """Continuous replication with Structured Streaming.
 
 The change log is read as a stream with its declared schema and every micro-batch is
-handled by one ``foreachBatch`` call that decodes it once (checkpointed in the shared
-folder) and writes, in this order:
+handled by one ``foreachBatch`` call that decodes it once (staged as scratch Parquet
+under the shared folder) and writes, in this order:
 
 1. ``messages/batch_id=N``: every message of the batch and where it went;
 2. ``rejects/batch_id=N``: quarantined messages (seq, raw, reason);
@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 
 from splitfeed.operators import decode
 from splitfeed.plans import replicate as rep
-from splitfeed.plans.storage import join_path, materialize
+from splitfeed.plans.storage import join_path, staged_table
 from splitfeed.sources.change_stream import read_change_stream
 from splitfeed.spec import DEFAULT_SPEC, CollectionSpec
 
@@ -75,30 +75,29 @@ def process_batch(batch: DataFrame, batch_id: int, replica: StreamReplica,
     earlier = _earlier_seqs(spark, replica, batch_id, lo, hi)
     if earlier is not None:
         messages = messages.join(earlier, "seq", "left_anti")
-    staged = materialize(rep.stage_messages(decode.decode_envelopes(messages, spec), spec))
-    if on_error == "fail":
-        bad = rep.first_reject(staged)
-        if bad is not None:
-            raise rep.ReplicationError(*bad)
-
     def step(name: str) -> None:
         if stop_after is not None:
             stop_after(name, batch_id)
 
-    (staged.select("seq", "received_at", "status", "op", "oid", "db", "coll", "reason")
-     .write.mode("overwrite").parquet(replica.batch("messages", batch_id)))
-    step("messages")
-    (staged.filter(F.col("status") == "rejected").select("seq", "raw", "reason")
-     .write.mode("overwrite").parquet(replica.batch("rejects", batch_id)))
-    step("rejects")
-    (staged.filter((F.col("status") == "accepted") & (F.col("__op") == 0))
-     .select("seq", "oid", F.explode("details").alias("d"))
-     .select("seq", "d.id", "oid", "d.name", "d.value")
-     .write.mode("overwrite").parquet(replica.batch("detail", batch_id)))
-    step("detail")
-    (rep.tagged_changes(staged, spec).withColumn("line_no", F.lit(None).cast("bigint"))
-     .write.mode("overwrite").parquet(replica.batch("changes", batch_id)))
-    step("changes")
+    with staged_table(rep.stage_messages(decode.decode_envelopes(messages, spec), spec)) as staged:
+        if on_error == "fail":
+            bad = rep.first_reject(staged)
+            if bad is not None:
+                raise rep.ReplicationError(*bad)
+        (staged.select("seq", "received_at", "status", "op", "oid", "db", "coll", "reason")
+         .write.mode("overwrite").parquet(replica.batch("messages", batch_id)))
+        step("messages")
+        (staged.filter(F.col("status") == "rejected").select("seq", "raw", "reason")
+         .write.mode("overwrite").parquet(replica.batch("rejects", batch_id)))
+        step("rejects")
+        (staged.filter((F.col("status") == "accepted") & (F.col("__op") == 0))
+         .select("seq", "oid", F.explode("details").alias("d"))
+         .select("seq", "d.id", "oid", "d.name", "d.value")
+         .write.mode("overwrite").parquet(replica.batch("detail", batch_id)))
+        step("detail")
+        (rep.tagged_changes(staged, spec).withColumn("line_no", F.lit(None).cast("bigint"))
+         .write.mode("overwrite").parquet(replica.batch("changes", batch_id)))
+        step("changes")
 
 
 def start_replication(spark: SparkSession, source: DataFrame, root: str, name: str = "splitfeed_replication",
