@@ -159,3 +159,34 @@ def field_value_history(upserts: DataFrame, spec: CollectionSpec = DEFAULT_SPEC,
     prev_value = F.try_element_at("_prev_fields", F.col("name"))
     changed = exploded.filter(~value.eqNullSafe(prev_value))
     return changed.select("oid", "name", "seq", value.alias("value"), prev_value.alias("prev_value"))
+
+
+def redelivery_latency(log: DataFrame) -> DataFrame:
+    """Per log offset stored more than once: how many copies arrived and the delay between
+    the first and the last delivery, to size how long the offset index must be kept.
+
+    One aggregate keyed by ``seq``, combined on the map side, so an offset redelivered
+    many times is reduced inside each input task.
+    """
+    per_seq = log.groupBy("seq").agg(F.count(F.lit(1)).alias("copies"),
+                                     F.min("received_at").alias("first_received_at"),
+                                     F.max("received_at").alias("last_received_at"))
+    delay = (F.unix_micros("last_received_at") - F.unix_micros("first_received_at")) / F.lit(1_000_000.0)
+    return per_seq.filter(F.col("copies") > 1).select(
+        "seq", "copies", "first_received_at", "last_received_at", delay.alias("delay_seconds"))
+
+
+def detail_schema_by_field(detail: DataFrame) -> DataFrame:
+    """Per dynamic field name of the detail table: stored rows, distinct keys, values that
+    are not JSON, and the merged JSON schema of its values, to plan typed columns for
+    popular fields.
+
+    The schema merge (``schema_of_variant_agg``) and the counts are partial aggregates, so
+    a field present in most documents is combined on the map side, never in one task.
+    """
+    parsed = detail.select("name", "oid", "value", F.try_parse_json(F.col("value")).alias("_v"))
+    return parsed.groupBy("name").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_distinct("oid").alias("keys"),
+        F.count(F.when(F.col("value").isNotNull() & F.col("_v").isNull(), 1)).alias("not_json"),
+        F.schema_of_variant_agg(F.col("_v")).alias("value_schema"))

@@ -439,6 +439,18 @@ def field_value_history(spark: SparkSession, folder: str) -> DataFrame:
     return audit.field_value_history(_upserts(spark, folder))
 
 
+def redelivery_latency(spark: SparkSession, folder: str) -> DataFrame:
+    """Per redelivered log offset, its copies and the delay between first and last delivery."""
+    from splitfeed.operators import audit
+    return audit.redelivery_latency(Tables(spark, folder).change_events())
+
+
+def detail_schema_by_field(spark: SparkSession, folder: str) -> DataFrame:
+    """Per dynamic field name of the warehouse detail table, its merged value schema."""
+    from splitfeed.operators import audit
+    return audit.detail_schema_by_field(Tables(spark, folder).org_history_detail())
+
+
 def ingest_summary(spark: SparkSession, folder: str) -> DataFrame:
     """One row of counts reconciling everything read with everything written or rejected."""
     from splitfeed.operators import audit
@@ -520,6 +532,17 @@ def stream_resume(spark: SparkSession, folder: str) -> DataFrame:
     return st.current_main(spark, replica).select(*MAIN_OUT)
 
 
+def compact_main(spark: SparkSession, folder: str) -> DataFrame:
+    """Continuous replication drained, its change batches folded into one keyed main base
+    table, and the main table read from that base; returns the main table."""
+    from splitfeed.streaming import replication as st
+    replica = st.run_to_end(spark, Tables(spark, folder).path("change_events"),
+                            new_run_dir(spark, "compact_main"), name="compact_main",
+                            max_files_per_trigger=1)
+    st.compact_main(spark, replica)
+    return st.current_main(spark, replica).select(*MAIN_OUT)
+
+
 def snapshot_then_stream(spark: SparkSession, folder: str) -> DataFrame:
     """The export applied first, then the live change stream; returns the main table."""
     from splitfeed.streaming import replication as st

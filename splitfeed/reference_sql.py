@@ -127,6 +127,15 @@ GROUP BY seq
 HAVING count(*) > 1 AND count(DISTINCT raw) + max(CASE WHEN raw IS NULL THEN 1 ELSE 0 END) > 1
 """
 
+# Per log offset stored more than once: copies and the first-to-last delivery delay.
+REDELIVERY_LATENCY = """
+SELECT seq, count(*) AS copies, min(received_at) AS first_received_at, max(received_at) AS last_received_at,
+       (epoch_us(max(received_at)) - epoch_us(min(received_at))) / 1000000.0 AS delay_seconds
+FROM change_events
+GROUP BY seq
+HAVING count(*) > 1
+"""
+
 ALL = {
     "wide_view": WIDE_VIEW,
     "wide_view_custom": WIDE_VIEW,
@@ -141,6 +150,7 @@ ALL = {
     "dangling_ref_keys": DANGLING_REF_KEYS,
     "dedupe_redeliveries": DEDUPE_REDELIVERIES,
     "conflicting_copies": CONFLICTING_COPIES,
+    "redelivery_latency": REDELIVERY_LATENCY,
 }
 
 
@@ -365,6 +375,7 @@ ALL.update({
     "replicate_batch": REPLICATE_BATCH,
     "stream_replicate": STREAM_REPLICATE,
     "stream_resume": STREAM_RESUME,
+    "compact_main": STREAM_REPLICATE,
     "current_details": CURRENT_DETAILS,
     "compact_details": COMPACT_DETAILS,
     "reject_summary": REJECT_SUMMARY,

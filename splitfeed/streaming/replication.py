@@ -129,9 +129,82 @@ def run_to_end(spark: SparkSession, path: str, root: str, name: str = "splitfeed
     return StreamReplica(root)
 
 
+def _numbered_folders(spark: SparkSession, folder: str, name: str) -> list[int]:
+    """Numbers N of the complete ``name=N`` subfolders of ``folder`` (those whose write
+    committed, marked by ``_SUCCESS``), ascending."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(folder)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(p):
+        return []
+    found = []
+    for status in fs.listStatus(p):
+        part = status.getPath().getName()
+        if status.isDirectory() and part.startswith(name + "="):
+            try:
+                n = int(part.split("=", 1)[1])
+            except ValueError:
+                continue
+            if fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+                found.append(n)
+    return sorted(found)
+
+
+def _main_base(spark: SparkSession, replica: rep.Replica) -> tuple[int, str] | None:
+    """(N, folder) of the newest compacted main base, or None."""
+    done = _numbered_folders(spark, join_path(replica.root, "main_base"), "upto")
+    return (done[-1], join_path(replica.root, "main_base", f"upto={done[-1]}")) if done else None
+
+
+def _last_change_per_key(rows: DataFrame) -> DataFrame:
+    """Per key, its last change row with tombstones kept: export lines order before every
+    change, then by position (one map-side-combined aggregate, as in the main table)."""
+    from splitfeed.operators.apply import latest_per_key
+    cols = [c for c in rows.columns if c not in ("seq", "__op", "line_no")]
+    ordered = rows.select(F.col("line_no").isNull().cast("int").alias("_src"),
+                          F.coalesce(F.col("seq"), F.col("line_no")).alias("_pos"),
+                          "seq", "line_no", "__op", *cols)
+    return latest_per_key(ordered, "oid", ["_src", "_pos"]).drop("_src", "_pos")
+
+
+def compact_main(spark: SparkSession, replica: rep.Replica, upto: int | None = None) -> str | None:
+    """Fold the stored change batches up to ``upto`` (default: every complete batch) into
+    one keyed base table ``main_base/upto=N``: per key its last change, tombstones kept, so
+    a late change in a later batch can still neither override nor revive the key.
+
+    Later reads of the main table combine this base with only the batches above N, so their
+    cost stops growing with the length of the change log. The previous base, when present,
+    is folded in instead of the batches it already covers. Returns the new base folder, or
+    None when no batch is stored yet.
+    """
+    batches = _numbered_folders(spark, replica.changes, "batch_id")
+    if upto is not None:
+        batches = [b for b in batches if b <= upto]
+    if not batches:
+        return None
+    top = batches[-1]
+    changes = spark.read.parquet(replica.changes)
+    base = _main_base(spark, replica)
+    if base is not None and base[0] >= top:
+        return base[1]
+    if base is None:
+        rows = changes.filter(F.col("batch_id") <= top).drop("batch_id")
+    else:
+        newer = changes.filter((F.col("batch_id") > base[0]) & (F.col("batch_id") <= top)).drop("batch_id")
+        rows = spark.read.parquet(base[1]).unionByName(newer)
+    out = join_path(replica.root, "main_base", f"upto={top}")
+    _last_change_per_key(rows).write.mode("overwrite").parquet(out)
+    return out
+
+
 def current_main(spark: SparkSession, replica: rep.Replica) -> DataFrame:
-    """The current main table from every stored change (and export line, when present)."""
+    """The current main table from every stored change (and export line, when present):
+    the newest compacted base, if any, plus the change batches written after it."""
     changes = spark.read.parquet(replica.changes)
+    base = _main_base(spark, replica) if "batch_id" in changes.columns else None
+    if base is not None:
+        newer = changes.filter(F.col("batch_id") > base[0]).drop("batch_id")
+        return rep.current_main_rows(spark.read.parquet(base[1]).unionByName(newer))
     cols = [c for c in changes.columns if c != "batch_id"]
     return rep.current_main_rows(changes.select(*cols))
 

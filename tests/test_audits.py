@@ -116,3 +116,39 @@ def test_coercion_anomaly_kinds(spark):
     assert out == {("corpId", "null_as_text"), ("_class", "container_as_text"), ("effectDate", "date_default"),
                    ("gmtCreate", "date_default"), ("effectVersion", "version_overflow"),
                    ("syncDingTalk", "boolean_default")}
+
+
+def test_redelivery_latency_matches_brute_force(spark):
+    import datetime as dt
+    base = dt.datetime(2026, 3, 1)
+    rng = random.Random(5)
+    # Made-up log: a hot offset with many copies, offsets with one copy, NULL texts.
+    rows = [(7, base + dt.timedelta(seconds=rng.randrange(10**5)), "x") for _ in range(300)]
+    rows += [(s, base + dt.timedelta(milliseconds=rng.randrange(10**7)), None if s % 3 else "y")
+             for s in rng.choices(range(100, 160), k=200)]
+    df = spark.createDataFrame(rows, "seq bigint, received_at timestamp, raw string")
+    got = {r["seq"]: (r["copies"], r["delay_seconds"]) for r in audit.redelivery_latency(df).collect()}
+    want = {}
+    for s in {s for s, _, _ in rows}:
+        times = [t for ss, t, _ in rows if ss == s]
+        if len(times) > 1:
+            want[s] = (len(times), (max(times) - min(times)).total_seconds())
+    assert got.keys() == want.keys()
+    for s, (n, delay) in want.items():
+        assert got[s][0] == n and got[s][1] == pytest.approx(delay)
+
+
+def test_detail_schema_by_field(spark):
+    # Made-up detail rows, including a NULL value, text that is not JSON and a NULL name.
+    rows = [
+        ("i1", "o1", "work", '{"a": 1}'), ("i1", "o1", "work", '{"a": "t", "b": [1, 2]}'),
+        ("i2", "o2", "work", None), ("i3", "o3", "tags", "[1, 2]"), ("i4", "o3", "tags", "{bad"),
+        ("i5", "o4", None, '"s"'),
+    ]
+    df = spark.createDataFrame(rows, "id string, oid string, name string, value string")
+    got = {r["name"]: r.asDict() for r in audit.detail_schema_by_field(df).collect()}
+    assert got["work"]["rows"] == 3 and got["work"]["keys"] == 2 and got["work"]["not_json"] == 0
+    assert got["work"]["value_schema"] == "OBJECT<a: VARIANT, b: ARRAY<BIGINT>>"
+    assert got["tags"]["rows"] == 2 and got["tags"]["not_json"] == 1
+    assert got["tags"]["value_schema"] == "ARRAY<BIGINT>"
+    assert got[None]["value_schema"] == "STRING" and got[None]["keys"] == 1

@@ -158,3 +158,26 @@ def test_distributed_tables(spark, scratch):
     desc = {r["col_name"]: r["data_type"] for r in spark.sql(f"DESCRIBE TABLE EXTENDED {cat.main}").collect()}
     assert "Bucket Columns" in desc and "oid" in desc["Bucket Columns"]
     assert spark.table(cat.main).count() == 2
+
+
+def test_compaction_keeps_stream_state(spark, scratch):
+    log = feed(spark)
+    replica = batch_replica(spark, log, scratch + "/batch")
+    folder = scratch + "/feed"
+    root = scratch + "/stream"
+    assert st.compact_main(spark, st.StreamReplica(root)) is None
+    write_parts(log, folder, [[10, 20], [30, 40, 50]])
+    stream = st.run_to_end(spark, folder, root, max_files_per_trigger=1)
+    first = st.compact_main(spark, stream)
+    assert first.endswith("upto=1")
+    # The late update of B (seq 35) arrives after B's delete (seq 40) is folded into the base.
+    write_parts(log, folder, [[60, 35], [70, 80]])
+    st.run_to_end(spark, folder, root, max_files_per_trigger=1)
+    expected = as_set(spark.read.parquet(replica.main), main_cols())
+    assert as_set(st.current_main(spark, stream), main_cols()) == expected
+    second = st.compact_main(spark, stream, upto=2)
+    assert second.endswith("upto=2")
+    assert as_set(st.current_main(spark, stream), main_cols()) == expected
+    assert st.compact_main(spark, stream).endswith("upto=3")
+    assert st.compact_main(spark, stream).endswith("upto=3")
+    assert as_set(st.current_main(spark, stream), main_cols()) == expected
