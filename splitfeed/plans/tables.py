@@ -39,12 +39,17 @@ def create_tables(spark: SparkSession, database: str, location: str, main: DataF
 
     ``buckets`` defaults to the session's shuffle partition count, so a join of either
     table with data shuffled on its key needs no further exchange.
+
+    Each input is rebalanced on its bucket key before the write: a hash partitioning that
+    matches the bucket hash, so a write task holds about one bucket and the table gets one
+    file per bucket rather than one per bucket per input task, while adaptive execution
+    still splits the partition of a heavy key over several tasks.
     """
     n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION '{location}'")
     cat = Catalog(database, f"`{database}`.org_history", f"`{database}`.org_history_detail")
-    (within_limits(main, MAIN_LIMITS).write.mode("overwrite").bucketBy(n, "oid").sortBy("oid")
+    (within_limits(main, MAIN_LIMITS).hint("rebalance", "oid").write.mode("overwrite").bucketBy(n, "oid").sortBy("oid")
      .format("parquet").saveAsTable(cat.main))
-    (within_limits(detail, DETAIL_LIMITS).write.mode("overwrite").bucketBy(n, "id").sortBy("id")
+    (within_limits(detail, DETAIL_LIMITS).hint("rebalance", "id").write.mode("overwrite").bucketBy(n, "id").sortBy("id")
      .format("parquet").saveAsTable(cat.detail))
     return cat
