@@ -355,6 +355,41 @@ FROM details GROUP BY name"""
 CDC_WIDE_VIEW = WIDE_VIEW.replace("FROM org_history_detail", "FROM (WITH " + _DECODED + " SELECT * FROM details)").replace(
     "FROM org_history)", "FROM (WITH " + _DECODED + " SELECT * FROM current_main))")
 
+# The main table after the lower median of the distinct log offsets.
+STATE_AS_OF_SEQ = f"""WITH {_DECODED},
+  offsets AS (
+    SELECT seq, row_number() OVER (ORDER BY seq) - 1 AS pos, count(*) OVER () AS n
+    FROM (SELECT DISTINCT seq FROM change_events)
+  ),
+  cut AS (SELECT seq AS as_of FROM offsets WHERE pos = (n - 1) // 2),
+  ranked_at AS (
+    SELECT c.*, row_number() OVER (PARTITION BY oid ORDER BY seq DESC) AS rn_at
+    FROM changes c, cut WHERE c.seq <= cut.as_of
+  )
+SELECT {_MAIN_OUT} FROM ranked_at WHERE rn_at = 1 AND __op = 0"""
+
+# The stored main table with the change log merged in: keys without accepted changes keep
+# their stored row (seq NULL); the others take their last change, deletes removing them.
+MERGE_INTO_MAIN = f"""WITH {_DECODED}
+SELECT {_MAIN_OUT} FROM current_main
+UNION ALL
+SELECT NULL::BIGINT AS seq, oid, _class, corpId, _delete, effectDate, effectVersion, empId, gmtCreate,
+       gmtModified, invalidDate, operate, operateType, syncDingTalk, refKey
+FROM org_history WHERE oid NOT IN (SELECT oid FROM changes)"""
+
+# Replication with whole-document replacements accepted as upserts.
+_DECODED_WITH_REPLACE = (_DECODED.replace("op IN ('insert', 'update')", "op IN ('insert', 'update', 'replace')")
+                         .replace("op NOT IN ('insert', 'update', 'delete')",
+                                  "op NOT IN ('insert', 'update', 'replace', 'delete')"))
+REPLACE_AS_UPSERT = f"WITH {_DECODED_WITH_REPLACE} SELECT * FROM current_main"
+
+# The replicated wide view with only the latest stored value of each detail id.
+CDC_WIDE_VIEW_CURRENT = WIDE_VIEW.replace(
+    "FROM org_history_detail",
+    "FROM (WITH " + _DECODED + " SELECT * FROM details "
+    "QUALIFY row_number() OVER (PARTITION BY id ORDER BY seq DESC) = 1)").replace(
+    "FROM org_history)", "FROM (WITH " + _DECODED + " SELECT * FROM current_main))")
+
 ALL.update({
     "decode_envelopes": DECODE_ENVELOPES,
     "malformed_records": MALFORMED_RECORDS,
@@ -385,4 +420,8 @@ ALL.update({
     "late_changes": LATE_CHANGES,
     "dynamic_field_catalog": DYNAMIC_FIELD_CATALOG,
     "cdc_wide_view": CDC_WIDE_VIEW,
+    "cdc_wide_view_current": CDC_WIDE_VIEW_CURRENT,
+    "state_as_of_seq": STATE_AS_OF_SEQ,
+    "merge_into_main": MERGE_INTO_MAIN,
+    "replace_as_upsert": REPLACE_AS_UPSERT,
 })

@@ -19,6 +19,7 @@ JSON_COLUMNS = {
     "current_details": ("value",),
     "compact_details": ("value",),
     "cdc_wide_view": ("department",),
+    "cdc_wide_view_current": ("department",),
 }
 
 
