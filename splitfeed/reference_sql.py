@@ -390,6 +390,67 @@ CDC_WIDE_VIEW_CURRENT = WIDE_VIEW.replace(
     "QUALIFY row_number() OVER (PARTITION BY id ORDER BY seq DESC) = 1)").replace(
     "FROM org_history)", "FROM (WITH " + _DECODED + " SELECT * FROM current_main))")
 
+# Every output record of the accepted changes with its target table.
+ROUTE_TABLES = f"""WITH {_DECODED}
+SELECT 'org_history' AS target, seq, oid, NULL::VARCHAR AS id, CASE WHEN op = 'delete' THEN 1 ELSE 0 END AS __op
+FROM acc
+UNION ALL
+SELECT 'org_history_detail' AS target, seq, oid, id, 0 AS __op FROM details"""
+
+
+# Strict readings: unusable member values give NULL instead of a default.
+def _strict_text(name: str) -> str:
+    m = _member(name)
+    return (f"CASE json_type({m}) WHEN 'VARCHAR' THEN json_extract_string({m}, '$') "
+            f"WHEN 'NULL' THEN NULL WHEN 'OBJECT' THEN NULL WHEN 'ARRAY' THEN NULL ELSE {m}::VARCHAR END")
+
+
+def _text_long(s: str) -> str:
+    return f"coalesce(TRY_CAST({s} AS BIGINT), TRY_CAST(trunc(TRY_CAST({s} AS DOUBLE)) AS BIGINT))"
+
+
+def _strict_long(name: str) -> str:
+    m = _member(name)
+    wrapped = f"""json_extract({m}, '$."$numberLong"')"""
+    return (f"CASE json_type({m}) WHEN 'UBIGINT' THEN TRY_CAST({m}::VARCHAR AS BIGINT) "
+            f"WHEN 'BIGINT' THEN TRY_CAST({m}::VARCHAR AS BIGINT) "
+            f"WHEN 'DOUBLE' THEN TRY_CAST(trunc({m}::DOUBLE) AS BIGINT) "
+            f"WHEN 'VARCHAR' THEN {_text_long(f'json_extract_string({m}, chr(36))')} "
+            f"WHEN 'OBJECT' THEN CASE WHEN json_keys({m}) = ['$numberLong'] AND json_type({wrapped}) = 'VARCHAR' "
+            f"THEN {_text_long(f'json_extract_string({wrapped}, chr(36))')} END "
+            f"END")
+
+
+def _strict_flag(name: str) -> str:
+    m = _member(name)
+    return (f"CASE json_type({m}) WHEN 'BOOLEAN' THEN {m}::VARCHAR = 'true' "
+            f"WHEN 'VARCHAR' THEN CASE json_extract_string({m}, '$') WHEN 'true' THEN true WHEN 'false' THEN false END "
+            f"WHEN 'UBIGINT' THEN CASE {m}::VARCHAR WHEN '1' THEN true WHEN '0' THEN false END "
+            f"WHEN 'BIGINT' THEN CASE {m}::VARCHAR WHEN '1' THEN true WHEN '0' THEN false END END")
+
+
+def _strict_time(name: str) -> str:
+    return f"epoch_ms(({_strict_long(name)}) + 28800000)"
+
+
+STRICT_COERCION = f"""WITH {_DECODED}
+SELECT seq, oid,
+  {_strict_text('_class')} AS _class,
+  {_strict_text('corpId')} AS corpId,
+  {_strict_text('delete')} AS _delete,
+  {_strict_time('effectDate_$date')} AS effectDate,
+  CASE WHEN ({_strict_long('effectVersion')}) BETWEEN -128 AND 127
+       THEN CAST(({_strict_long('effectVersion')}) AS TINYINT) END AS effectVersion,
+  {_strict_text('empId')} AS empId,
+  {_strict_time('gmtCreate_$date')} AS gmtCreate,
+  {_strict_time('gmtModified_$date')} AS gmtModified,
+  {_strict_time('invalidDate_$date')} AS invalidDate,
+  {_strict_text('operate')} AS operate,
+  {_strict_text('operateType')} AS operateType,
+  {_strict_flag('syncDingTalk')} AS syncDingTalk,
+  refKey
+FROM ups"""
+
 ALL.update({
     "decode_envelopes": DECODE_ENVELOPES,
     "malformed_records": MALFORMED_RECORDS,
@@ -424,4 +485,6 @@ ALL.update({
     "state_as_of_seq": STATE_AS_OF_SEQ,
     "merge_into_main": MERGE_INTO_MAIN,
     "replace_as_upsert": REPLACE_AS_UPSERT,
+    "route_tables": ROUTE_TABLES,
+    "strict_coercion": STRICT_COERCION,
 })
