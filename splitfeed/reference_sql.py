@@ -451,6 +451,30 @@ SELECT seq, oid,
   refKey
 FROM ups"""
 
+# One row of counts reconciling the stored log with what replication wrote or rejected.
+INGEST_SUMMARY = f"""WITH {_DECODED},
+  late AS (SELECT c.seq FROM acc c JOIN acc o ON o.oid = c.oid AND o.seq > c.seq AND o.received_at < c.received_at
+           GROUP BY c.seq, c.oid),
+  referenced AS (SELECT DISTINCT unnest(refKey) AS id FROM current_main),
+  counts AS (
+    SELECT (SELECT count(*) FROM change_events) AS rows,
+           (SELECT count(*) FROM msg) AS messages,
+           (SELECT count(*) FROM decoded WHERE status = 'rejected') AS rejected,
+           (SELECT count(*) FROM decoded WHERE status = 'filtered') AS filtered,
+           (SELECT count(*) FROM acc WHERE op = 'insert') AS inserts,
+           (SELECT count(*) FROM acc WHERE op = 'update') AS updates,
+           (SELECT count(*) FROM acc WHERE op = 'delete') AS deletes,
+           (SELECT count(DISTINCT oid) FROM acc) AS keys,
+           (SELECT count(*) FROM current_main) AS main_rows,
+           (SELECT count(*) FROM current_main WHERE len(refKey) = 0) AS empty_refkey,
+           (SELECT count(*) FROM details) AS detail_rows,
+           (SELECT count(*) FROM details WHERE id NOT IN (SELECT id FROM referenced)) AS unreachable,
+           (SELECT count(*) FROM late) AS late
+  )
+SELECT rows, messages, rows - messages AS redelivered, rejected, filtered, inserts, updates, deletes, keys,
+       main_rows, empty_refkey, detail_rows, unreachable, late
+FROM counts"""
+
 ALL.update({
     "decode_envelopes": DECODE_ENVELOPES,
     "malformed_records": MALFORMED_RECORDS,
@@ -487,4 +511,5 @@ ALL.update({
     "replace_as_upsert": REPLACE_AS_UPSERT,
     "route_tables": ROUTE_TABLES,
     "strict_coercion": STRICT_COERCION,
+    "ingest_summary": INGEST_SUMMARY,
 })
