@@ -475,6 +475,39 @@ SELECT rows, messages, rows - messages AS redelivered, rejected, filtered, inser
        main_rows, empty_refkey, detail_rows, unreachable, late
 FROM counts"""
 
+# Member values that lenient conversion replaced by a default, one row per (change, column).
+def _numeric(name: str) -> str:
+    m = _member(name)
+    return (f"(json_type({m}) IN ('UBIGINT', 'BIGINT', 'DOUBLE', 'BOOLEAN') OR (json_type({m}) = 'VARCHAR' AND "
+            f"{_text_long(f'json_extract_string({m}, chr(36))')} IS NOT NULL))")
+
+
+def _anomaly(column: str, name: str, kind: str) -> str:
+    return (f"SELECT seq, oid, '{column}' AS \"column\", {kind} AS kind, {_member(name)}::VARCHAR AS raw_value FROM ups")
+
+
+_TEXT_MEMBERS = [("_class", "_class"), ("corpId", "corpId"), ("_delete", "delete"), ("empId", "empId"),
+                 ("operate", "operate"), ("operateType", "operateType")]
+_DATE_MEMBERS = [("effectDate", "effectDate_$date"), ("gmtCreate", "gmtCreate_$date"),
+                 ("gmtModified", "gmtModified_$date"), ("invalidDate", "invalidDate_$date")]
+_FLAG_TRIMMED = ("regexp_replace(json_extract_string(" + _member("syncDingTalk")
+                 + ", '$'), '^[\\x00-\\x20]+|[\\x00-\\x20]+$', '', 'g')")
+_ANOMALY_PARTS = (
+    [_anomaly(c, n, f"CASE json_type({_member(n)}) WHEN 'NULL' THEN 'null_as_text' "
+                    f"WHEN 'OBJECT' THEN 'container_as_text' WHEN 'ARRAY' THEN 'container_as_text' END")
+     for c, n in _TEXT_MEMBERS]
+    + [_anomaly(c, n, f"CASE WHEN NOT {_numeric(n)} THEN 'date_default' END") for c, n in _DATE_MEMBERS]
+    + [_anomaly("effectVersion", "effectVersion",
+                f"CASE WHEN NOT {_numeric('effectVersion')} THEN 'version_default' "
+                f"WHEN NOT (({_lenient_long('effectVersion')}) BETWEEN -128 AND 127) THEN 'version_overflow' END"),
+       _anomaly("syncDingTalk", "syncDingTalk",
+                f"CASE WHEN NOT (json_type({_member('syncDingTalk')}) IN ('BOOLEAN', 'UBIGINT', 'BIGINT') "
+                f"OR (json_type({_member('syncDingTalk')}) = 'VARCHAR' AND {_FLAG_TRIMMED} IN ('true', 'false'))) "
+                f"THEN 'boolean_default' END")])
+COERCION_ANOMALIES = (f"WITH {_DECODED}, anomalies AS ("
+                      + "\n  UNION ALL\n  ".join(_ANOMALY_PARTS)
+                      + ') SELECT seq, oid, "column", kind, raw_value FROM anomalies WHERE kind IS NOT NULL')
+
 ALL.update({
     "decode_envelopes": DECODE_ENVELOPES,
     "malformed_records": MALFORMED_RECORDS,
@@ -512,4 +545,5 @@ ALL.update({
     "route_tables": ROUTE_TABLES,
     "strict_coercion": STRICT_COERCION,
     "ingest_summary": INGEST_SUMMARY,
+    "coercion_anomalies": COERCION_ANOMALIES,
 })

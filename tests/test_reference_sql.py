@@ -20,6 +20,7 @@ JSON_COLUMNS = {
     "compact_details": ("value",),
     "cdc_wide_view": ("department",),
     "cdc_wide_view_current": ("department",),
+    "coercion_anomalies": ("raw_value",),
 }
 
 
