@@ -508,6 +508,26 @@ COERCION_ANOMALIES = (f"WITH {_DECODED}, anomalies AS ("
                       + "\n  UNION ALL\n  ".join(_ANOMALY_PARTS)
                       + ') SELECT seq, oid, "column", kind, raw_value FROM anomalies WHERE kind IS NOT NULL')
 
+# JSON load lines: main changes (upserts with every column, tombstones with the key) and
+# detail rows with their value nested; dates as local text with trailing :00.000 or .000 dropped.
+def _load_time(column: str) -> str:
+    return f"regexp_replace(strftime({column}, '%Y-%m-%dT%H:%M:%S.%g'), '(:00)?[.]000$', '')"
+
+
+JSON_LOAD_EXPORT = f"""WITH {_DECODED}
+SELECT 'org_history' AS target, seq,
+  CASE WHEN __op = 0 THEN json_object('__op', 0, 'oid', oid, '_class', _class, 'corpId', corpId,
+         '_delete', _delete, 'effectDate', {_load_time('effectDate')}, 'effectVersion', effectVersion,
+         'empId', empId, 'gmtCreate', {_load_time('gmtCreate')}, 'gmtModified', {_load_time('gmtModified')},
+         'invalidDate', {_load_time('invalidDate')}, 'operate', operate, 'operateType', operateType,
+         'syncDingTalk', syncDingTalk, 'refKey', refKey)
+       ELSE json_object('__op', 1, 'oid', oid) END::VARCHAR AS line
+FROM changes
+UNION ALL
+SELECT 'org_history_detail' AS target, seq,
+  json_object('__op', 0, 'id', id, 'oid', oid, 'name', name, 'value', value::JSON)::VARCHAR AS line
+FROM details"""
+
 ALL.update({
     "decode_envelopes": DECODE_ENVELOPES,
     "malformed_records": MALFORMED_RECORDS,
@@ -546,4 +566,5 @@ ALL.update({
     "strict_coercion": STRICT_COERCION,
     "ingest_summary": INGEST_SUMMARY,
     "coercion_anomalies": COERCION_ANOMALIES,
+    "json_load_export": JSON_LOAD_EXPORT,
 })
