@@ -200,6 +200,23 @@ def _flag(name: str) -> str:
 _VERSION_INT = f"""CASE WHEN ({_lenient_long('effectVersion')}) BETWEEN -2147483648 AND 2147483647
                        THEN ({_lenient_long('effectVersion')}) END"""
 
+# Typed main columns and refKey of a document held in JSON column d.
+_UPS_COLUMNS = f"""      {_lenient_text('_class')} AS _class,
+      {_lenient_text('corpId')} AS corpId,
+      {_lenient_text('delete')} AS _delete,
+      {_local_time('effectDate_$date')} AS effectDate,
+      CASE WHEN ({_VERSION_INT}) BETWEEN -128 AND 127 THEN CAST(({_VERSION_INT}) AS TINYINT) END AS effectVersion,
+      {_lenient_text('empId')} AS empId,
+      {_local_time('gmtCreate_$date')} AS gmtCreate,
+      {_local_time('gmtModified_$date')} AS gmtModified,
+      {_local_time('invalidDate_$date')} AS invalidDate,
+      {_lenient_text('operate')} AS operate,
+      {_lenient_text('operateType')} AS operateType,
+      {_flag('syncDingTalk')} AS syncDingTalk,
+      CAST({_VERSION_INT} AS INTEGER) AS version_int,
+      list_sort(list_transform(list_filter(json_keys(d), lambda k: NOT list_contains({_KNOWN_MEMBERS}, k)),
+                               lambda k: md5(k || oid))) AS refKey"""
+
 _DECODED = f"""
   msg AS ({DEDUPE_REDELIVERIES}),
   env AS (
@@ -259,21 +276,7 @@ _DECODED = f"""
   acc AS (SELECT * FROM decoded WHERE status = 'accepted'),
   ups AS (
     SELECT seq, oid, d, received_at,
-      {_lenient_text('_class')} AS _class,
-      {_lenient_text('corpId')} AS corpId,
-      {_lenient_text('delete')} AS _delete,
-      {_local_time('effectDate_$date')} AS effectDate,
-      CASE WHEN ({_VERSION_INT}) BETWEEN -128 AND 127 THEN CAST(({_VERSION_INT}) AS TINYINT) END AS effectVersion,
-      {_lenient_text('empId')} AS empId,
-      {_local_time('gmtCreate_$date')} AS gmtCreate,
-      {_local_time('gmtModified_$date')} AS gmtModified,
-      {_local_time('invalidDate_$date')} AS invalidDate,
-      {_lenient_text('operate')} AS operate,
-      {_lenient_text('operateType')} AS operateType,
-      {_flag('syncDingTalk')} AS syncDingTalk,
-      CAST({_VERSION_INT} AS INTEGER) AS version_int,
-      list_sort(list_transform(list_filter(json_keys(d), lambda k: NOT list_contains({_KNOWN_MEMBERS}, k)),
-                               lambda k: md5(k || oid))) AS refKey
+{_UPS_COLUMNS}
     FROM acc WHERE op IN ('insert', 'update')
   ),
   dels AS (SELECT seq, oid FROM acc WHERE op = 'delete'),
@@ -528,6 +531,37 @@ SELECT 'org_history_detail' AS target, seq,
   json_object('__op', 0, 'id', id, 'oid', oid, 'name', name, 'value', value::JSON)::VARCHAR AS line
 FROM details"""
 
+# The export applied as inserts before every change, then the change log.
+_WS = "' \t\n\r'"
+_SNAPSHOT = f"""
+  sn AS (
+    SELECT line_no, CASE WHEN json_valid(trim(doc, {_WS})) AND json_type(trim(doc, {_WS})::JSON) = 'OBJECT'
+                         THEN trim(doc, {_WS})::JSON END AS d
+    FROM snapshot_docs
+  ),
+  sn_dups AS (
+    SELECT sn.line_no, count(*) - count(DISTINCT (t.parent, t.key)) AS n_dup
+    FROM sn, LATERAL json_tree(sn.d) t WHERE sn.d IS NOT NULL GROUP BY sn.line_no
+  ),
+  sn_acc AS (
+    SELECT sn.line_no, json_extract_string(d, '$._id."$oid"') AS oid, d
+    FROM sn LEFT JOIN sn_dups USING (line_no)
+    WHERE d IS NOT NULL AND coalesce(n_dup, 0) = 0
+      AND json_type(json_extract(d, '$._id')) = 'OBJECT' AND json_type(json_extract(d, '$._id."$oid"')) = 'VARCHAR'
+      AND NOT ({' OR '.join(f'{_member(n)} IS NULL' for n in _PROJECTED)})
+  ),
+  sn_ups AS (SELECT line_no, oid, {_UPS_COLUMNS} FROM sn_acc)"""
+_APPLIED_COLUMNS = ("_class, corpId, _delete, effectDate, effectVersion, empId, gmtCreate, gmtModified, invalidDate, "
+                    "operate, operateType, syncDingTalk, refKey")
+SNAPSHOT_BACKFILL = f"""WITH {_DECODED}, {_SNAPSHOT},
+  applied AS (
+    SELECT line_no, NULL::BIGINT AS seq, 0 AS __op, oid, {_APPLIED_COLUMNS}, 0 AS src, line_no AS pos FROM sn_ups
+    UNION ALL
+    SELECT NULL::BIGINT AS line_no, seq, __op, oid, {_APPLIED_COLUMNS}, 1 AS src, seq AS pos FROM changes
+  ),
+  ranked_all AS (SELECT *, row_number() OVER (PARTITION BY oid ORDER BY src DESC, pos DESC) AS rn_all FROM applied)
+SELECT line_no, {_MAIN_OUT} FROM ranked_all WHERE rn_all = 1 AND __op = 0"""
+
 ALL.update({
     "decode_envelopes": DECODE_ENVELOPES,
     "malformed_records": MALFORMED_RECORDS,
@@ -567,4 +601,5 @@ ALL.update({
     "ingest_summary": INGEST_SUMMARY,
     "coercion_anomalies": COERCION_ANOMALIES,
     "json_load_export": JSON_LOAD_EXPORT,
+    "snapshot_backfill": SNAPSHOT_BACKFILL,
 })
