@@ -602,4 +602,5 @@ ALL.update({
     "coercion_anomalies": COERCION_ANOMALIES,
     "json_load_export": JSON_LOAD_EXPORT,
     "snapshot_backfill": SNAPSHOT_BACKFILL,
+    "snapshot_then_stream": SNAPSHOT_BACKFILL,
 })
