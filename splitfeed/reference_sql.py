@@ -562,6 +562,40 @@ SNAPSHOT_BACKFILL = f"""WITH {_DECODED}, {_SNAPSHOT},
   ranked_all AS (SELECT *, row_number() OVER (PARTITION BY oid ORDER BY src DESC, pos DESC) AS rn_all FROM applied)
 SELECT line_no, {_MAIN_OUT} FROM ranked_all WHERE rn_all = 1 AND __op = 0"""
 
+# The change log as stored: every row once, unchanged.
+CHANGE_STREAM_SCAN = "SELECT seq, received_at, raw FROM change_events"
+
+# The replicated main table restricted to rows that keep the declared key limits.
+DISTRIBUTED_TABLES = f"WITH {_DECODED} SELECT * FROM current_main WHERE oid IS NOT NULL AND length(oid) <= 24"
+
+
+# Keys on which the export (last line per key) and the stored main table disagree.
+def _refkey_set(side: str) -> str:
+    return (f"[list_sort(list_distinct({side}.refKey))::VARCHAR, "
+            f"(len({side}.refKey) > len(list_filter({side}.refKey, lambda x: x IS NOT NULL)))::VARCHAR]")
+
+
+_RECONCILED = ["_class", "corpId", "_delete", "effectDate", "effectVersion", "empId", "gmtCreate", "gmtModified",
+               "invalidDate", "operate", "operateType", "syncDingTalk"]
+_DIFFS = ", ".join(
+    [f"CASE WHEN e.{c} IS DISTINCT FROM s.{c} THEN '{c}' END" for c in _RECONCILED]
+    + [f"CASE WHEN {_refkey_set('e')} IS DISTINCT FROM {_refkey_set('s')} THEN 'refKey' END"])
+SNAPSHOT_RECONCILE = f"""WITH {_SNAPSHOT},
+  latest AS (SELECT * FROM sn_ups QUALIFY row_number() OVER (PARTITION BY oid ORDER BY line_no DESC) = 1),
+  joined AS (
+    SELECT coalesce(e.oid, s.oid) AS oid, e.oid IS NOT NULL AS in_e, s.oid IS NOT NULL AS in_s,
+           list_sort(list_filter([{_DIFFS}], lambda x: x IS NOT NULL)) AS diff
+    FROM latest e FULL OUTER JOIN org_history s ON e.oid = s.oid
+  ),
+  classified AS (
+    SELECT oid,
+           CASE WHEN in_e AND NOT in_s THEN 'missing_in_table' WHEN in_s AND NOT in_e THEN 'extra_in_table'
+                WHEN len(diff) > 0 THEN 'different' END AS status,
+           CASE WHEN in_e AND in_s THEN diff ELSE []::VARCHAR[] END AS diff
+    FROM joined
+  )
+SELECT oid, status, diff FROM classified WHERE status IS NOT NULL"""
+
 ALL.update({
     "decode_envelopes": DECODE_ENVELOPES,
     "malformed_records": MALFORMED_RECORDS,
@@ -603,4 +637,7 @@ ALL.update({
     "json_load_export": JSON_LOAD_EXPORT,
     "snapshot_backfill": SNAPSHOT_BACKFILL,
     "snapshot_then_stream": SNAPSHOT_BACKFILL,
+    "change_stream_scan": CHANGE_STREAM_SCAN,
+    "distributed_tables": DISTRIBUTED_TABLES,
+    "snapshot_reconcile": SNAPSHOT_RECONCILE,
 })
