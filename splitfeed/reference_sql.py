@@ -596,6 +596,37 @@ SNAPSHOT_RECONCILE = f"""WITH {_SNAPSHOT},
   )
 SELECT oid, status, diff FROM classified WHERE status IS NOT NULL"""
 
+# Each accepted upsert's dynamic fields as a name to JSON text map; empty when it has none.
+SPLIT_DYNAMIC_FIELDS = f"""WITH {_DECODED},
+  field_maps AS (SELECT seq, map_from_entries(list({{'k': name, 'v': value}})) AS fields FROM details GROUP BY seq)
+SELECT u.seq, u.oid, coalesce(m.fields, MAP {{}}::MAP(VARCHAR, VARCHAR)) AS fields
+FROM ups u LEFT JOIN field_maps m ON m.seq = u.seq"""
+
+# Export lines validated as documents; accepted lines numbered just below the lowest change
+# seq, in line_no order (seq = lowest change seq - 1 - highest line_no + line_no).
+SNAPSHOT_SCAN = f"""WITH {_SNAPSHOT},
+  bounds AS (
+    SELECT coalesce((SELECT min(seq) FROM change_events), 0) AS first_seq,
+           coalesce((SELECT max(line_no) FROM snapshot_docs), 0) AS last_line
+  ),
+  checked AS (
+    SELECT sn.line_no, CASE WHEN coalesce(n_dup, 0) = 0 THEN d END AS d
+    FROM sn LEFT JOIN sn_dups USING (line_no)
+  ),
+  sr AS (
+    SELECT line_no,
+      CASE WHEN json_type(json_extract(d, '$._id')) = 'OBJECT' AND json_type(json_extract(d, '$._id."$oid"')) = 'VARCHAR'
+           THEN json_extract_string(d, '$._id."$oid"') END AS oid,
+      CASE WHEN d IS NULL THEN 'bad_document'
+           WHEN coalesce(json_type(json_extract(d, '$._id')), '') <> 'OBJECT'
+             OR coalesce(json_type(json_extract(d, '$._id."$oid"')), '') <> 'VARCHAR' THEN 'missing_key'
+           WHEN {' OR '.join(f'{_member(n)} IS NULL' for n in _PROJECTED)} THEN 'missing_field'
+      END AS reason
+    FROM checked
+  )
+SELECT line_no, oid, reason, CASE WHEN reason IS NULL THEN first_seq - 1 - last_line + line_no END AS seq
+FROM sr, bounds"""
+
 ALL.update({
     "decode_envelopes": DECODE_ENVELOPES,
     "malformed_records": MALFORMED_RECORDS,
@@ -640,4 +671,6 @@ ALL.update({
     "change_stream_scan": CHANGE_STREAM_SCAN,
     "distributed_tables": DISTRIBUTED_TABLES,
     "snapshot_reconcile": SNAPSHOT_RECONCILE,
+    "split_dynamic_fields": SPLIT_DYNAMIC_FIELDS,
+    "snapshot_scan": SNAPSHOT_SCAN,
 })

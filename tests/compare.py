@@ -44,6 +44,8 @@ def _json(v):
 
 def norm(v, as_json=False):
     if as_json:
+        if isinstance(v, dict):
+            return tuple(sorted((k, _json(x)) for k, x in v.items()))
         return _json(v)
     if isinstance(v, dt.datetime):
         if v.tzinfo is not None:

@@ -22,6 +22,7 @@ JSON_COLUMNS = {
     "cdc_wide_view_current": ("department",),
     "coercion_anomalies": ("raw_value",),
     "json_load_export": ("line",),
+    "split_dynamic_fields": ("fields",),
 }
 
 
