@@ -627,6 +627,18 @@ SNAPSHOT_SCAN = f"""WITH {_SNAPSHOT},
 SELECT line_no, oid, reason, CASE WHEN reason IS NULL THEN first_seq - 1 - last_line + line_no END AS seq
 FROM sr, bounds"""
 
+# Per key, each upsert's dynamic-field values against those of the key's previous upsert.
+FIELD_VALUE_HISTORY = f"""WITH {_DECODED},
+  u AS (SELECT seq, oid, lag(seq) OVER (PARTITION BY oid ORDER BY seq) AS prev_seq FROM ups),
+  cur AS (SELECT u.oid, u.seq, d.name, d.value FROM u JOIN details d ON d.seq = u.seq),
+  prv AS (SELECT u.oid, u.seq, d.name, d.value AS prev_value FROM u JOIN details d ON d.seq = u.prev_seq),
+  paired AS (
+    SELECT coalesce(c.oid, p.oid) AS oid, coalesce(c.name, p.name) AS name, coalesce(c.seq, p.seq) AS seq,
+           c.value, p.prev_value
+    FROM cur c FULL OUTER JOIN prv p ON c.seq = p.seq AND c.name = p.name
+  )
+SELECT oid, name, seq, value, prev_value FROM paired WHERE value IS DISTINCT FROM prev_value"""
+
 ALL.update({
     "decode_envelopes": DECODE_ENVELOPES,
     "malformed_records": MALFORMED_RECORDS,
@@ -673,4 +685,5 @@ ALL.update({
     "snapshot_reconcile": SNAPSHOT_RECONCILE,
     "split_dynamic_fields": SPLIT_DYNAMIC_FIELDS,
     "snapshot_scan": SNAPSHOT_SCAN,
+    "field_value_history": FIELD_VALUE_HISTORY,
 })
