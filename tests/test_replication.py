@@ -181,3 +181,12 @@ def test_compaction_keeps_stream_state(spark, scratch):
     assert st.compact_main(spark, stream).endswith("upto=3")
     assert st.compact_main(spark, stream).endswith("upto=3")
     assert as_set(st.current_main(spark, stream), main_cols()) == expected
+
+
+def test_staging_leaves_nothing_behind(spark, scratch):
+    from splitfeed.plans.storage import shared_dir
+    staging = os.path.join(shared_dir(spark), "splitfeed", "_staging")
+    rep.replicate(spark, feed(spark), scratch + "/ok")
+    with pytest.raises(rep.ReplicationError):
+        rep.replicate(spark, feed(spark), scratch + "/strict", on_error="fail")
+    assert not os.path.exists(staging) or os.listdir(staging) == []
