@@ -14,10 +14,11 @@ from pyspark.sql import functions as F
 
 #: Cells of a fingerprint, in three equal parts; a digest has one cell in each.
 CELLS = 12
-#: Digests that a part of a larger table holds on average, and its cells.
-PART_DIGESTS, PART_CELLS = 5, 18
+#: Where more differs, digests are dealt to parts of this size on average, each with a table of its own
+#: that has the first number of cells and, if it does not peel, the second.
+PART_DIGESTS, PART_CELLS = 4, (12, 36)
 #: Words after which a long paragraph is cut.
-PARAGRAPH_WORDS = 24
+PARAGRAPH_WORDS = 40
 
 
 def paragraph_digests(text: str | Column) -> Column:
@@ -33,6 +34,11 @@ def _cells_of(digest: Column, cells: int, salt: int) -> list[Column]:
     return [F.pmod(F.xxhash64(digest, F.lit(salt + i)), F.lit(third)).cast("int") + i * third for i in range(3)]
 
 
+def sketch(digests: str | Column) -> Column:
+    """The table of a fingerprint, from which ``fingerprint`` and ``likeness`` start."""
+    return _table(F.col(digests) if isinstance(digests, str) else digests, CELLS, 0)
+
+
 def _table(digests: Column, cells: int, salt: int) -> Column:
     """The table of an array of digests: per cell their number, their XOR and that of their check values."""
     placed = F.transform(digests, lambda d: F.struct(
@@ -45,10 +51,9 @@ def _table(digests: Column, cells: int, salt: int) -> Column:
                                      cell["check"].bitwiseXOR(e["check"]).alias("check")))))[0]
 
 
-def fingerprint(digests: str | Column) -> Column:
-    """The table of a text's paragraph digests as text: for each cell the number and the XOR of its digests."""
-    digests = F.col(digests) if isinstance(digests, str) else digests
-    return F.array_join(F.transform(_table(digests, CELLS, 0), lambda c: F.concat_ws(
+def fingerprint(table: str | Column) -> Column:
+    """A sketch as text: for each cell its number of digests, their XOR and that of their check values."""
+    return F.array_join(F.transform(table, lambda c: F.concat_ws(
         ".", F.hex(c["n"]), F.hex(c["sum"]), F.hex(c["check"]))), "-")
 
 
@@ -58,43 +63,42 @@ def _minus(a: Column, b: Column) -> Column:
         x["check"].bitwiseXOR(y["check"]).alias("check")))
 
 
-def _peel(table: Column, cells: int, salt: int) -> Column:
-    """The digests in a difference of tables, or null if some cells stay mixed."""
+def _peel(table: Column, cells: int, salt: int, most: Column) -> Column:
+    """The digests, ``most`` at most, in a difference of tables, or null if some cells stay mixed."""
     start = F.struct(table.alias("cells"), F.array().cast("array<long>").alias("found"))
 
     def step(state: Column, _: Column) -> Column:
         pure = F.filter(state["cells"], lambda c: (F.abs(c["n"]) == 1) & (F.xxhash64(c["sum"], F.lit(-1)) == c["check"]))
-        return F.when(F.size(pure) == 0, state).otherwise(F.transform(F.array(pure[0]), lambda one: F.struct(
-            F.transform(F.array(F.array(*_cells_of(one["sum"], cells, salt))), lambda at: F.transform(
-                state["cells"], lambda c, i: F.when(F.array_contains(at, i), F.struct(
-                    (c["n"] - one["n"]).alias("n"), c["sum"].bitwiseXOR(one["sum"]).alias("sum"),
-                    c["check"].bitwiseXOR(one["check"]).alias("check"))).otherwise(c)))[0].alias("cells"),
-            F.array_append(state["found"], one["sum"]).alias("found")))[0])
-
-    return F.aggregate(F.sequence(F.lit(1), F.lit(cells)), start, step, lambda s: F.when(
+        without = lambda one, at: F.transform(state["cells"], lambda c, i: F.when(F.array_contains(at, i), F.struct(
+            (c["n"] - one["n"]).alias("n"), c["sum"].bitwiseXOR(one["sum"]).alias("sum"),
+            c["check"].bitwiseXOR(one["check"]).alias("check"))).otherwise(c))
+        taken = lambda one: F.transform(F.array(F.array(*_cells_of(one["sum"], cells, salt))), lambda at: F.struct(
+            without(one, at).alias("cells"), F.array_append(state["found"], one["sum"]).alias("found")))[0]
+        return F.coalesce(F.get(F.transform(F.slice(pure, 1, 1), taken), F.lit(0)), state)
+
+    return F.aggregate(F.array_repeat(F.lit(0), most), start, step, lambda s: F.when(
         F.forall(s["cells"], lambda c: (c["n"] == 0) & (c["sum"] == 0)), s["found"]))
 
 
-def changed_paragraphs(a: Column, b: Column) -> Column:
-    """The digests that only one of two digest arrays has, recovered from their tables.
+def changed_paragraphs(a: Column, b: Column, difference: Column) -> Column:
+    """The digests that only one of two digest arrays has, recovered from tables.
 
-    Small differences peel from tables of the fingerprint's size. For others, digests are dealt to as many
-    parts as their number asks for, each with a table of its own; parts that still fail are made twice,
-    with other cells, before their digests are compared one by one.
+    Small differences peel from ``difference``, that of the two sketches. For others, digests are dealt
+    to as many parts as their number asks for, each with a table of its own. A part that does not peel
+    gets a larger table, and if that fails too its few digests are compared one by one.
     """
-    def parts(salt: int, digests: int) -> Column:
-        n = F.ceil((F.size(a) + F.size(b)) / digests).cast("int")
-        mine = lambda all_, p: F.filter(all_, lambda d: F.pmod(F.xxhash64(d, F.lit(salt + 7)), n) == p)
-        peeled = F.transform(F.sequence(F.lit(0), n), lambda p: _peel(_minus(
-            _table(mine(a, p), PART_CELLS, salt), _table(mine(b, p), PART_CELLS, salt)), PART_CELLS, salt))
-        return F.when(F.forall(peeled, lambda p: p.isNotNull()), F.flatten(peeled))
-
-    return F.coalesce(_peel(_minus(_table(a, CELLS, 0), _table(b, CELLS, 0)), CELLS, 0),
-                      parts(100, PART_DIGESTS), parts(200, 2), F.array_union(F.array_except(a, b), F.array_except(b, a)))
-
-
-def likeness(a: str | Column, b: str | Column) -> Column:
-    """How alike two versions are, from their digests: 1 if no paragraph differs, 0 if all do."""
-    a, b = (F.col(x) if isinstance(x, str) else x for x in (a, b))
+    n = F.ceil((F.size(a) + F.size(b)) / PART_DIGESTS).cast("int")
+    mine = lambda all_, p: F.filter(all_, lambda d: F.pmod(F.shiftright(d, 8), n) == p)
+    peeled = lambda p, cells: _peel(_minus(_table(p["a"], cells, cells), _table(p["b"], cells, cells)), cells, cells,
+                                    F.size(p["a"]) + F.size(p["b"]))
+    parts = F.transform(F.sequence(F.lit(0), n - 1), lambda p: F.struct(mine(a, p).alias("a"), mine(b, p).alias("b")))
+    return F.coalesce(_peel(difference, CELLS, 0, F.lit(CELLS)), F.flatten(F.transform(parts, lambda p: F.coalesce(
+        peeled(p, PART_CELLS[0]), peeled(p, PART_CELLS[1]),
+        F.array_union(F.array_except(p["a"], p["b"]), F.array_except(p["b"], p["a"]))))))
+
+
+def likeness(a: Column, b: Column, sketch_a: Column, sketch_b: Column) -> Column:
+    """How alike two versions are, from their digests and sketches: 1 if no paragraph differs, 0 if all do."""
     total = F.size(a) + F.size(b)
-    return F.when(total == 0, 1.0).otherwise(1 - F.size(changed_paragraphs(a, b)) / total)
+    changed = changed_paragraphs(a, b, _minus(sketch_a, sketch_b))
+    return F.when(total == 0, 1.0).otherwise(1 - F.size(changed) / total)
