@@ -12,12 +12,25 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _INTEGRAL = ("BIGINT", "INT", "SMALLINT", "TINYINT")
-# Epoch milliseconds accepted for date-times: years 0001 through 9999.
-_MIN_MS = -62135596800000
-_MAX_MS = 253402300799999
+# Epoch milliseconds that a TIMESTAMP_NTZ, which counts microseconds in 64 bits, can hold.
+_MIN_MS = -9223372036854775
+_MAX_MS = 9223372036854775
+# Ends the array that ``parse_json`` wraps around a text; no text is expected to hold it.
+_END = "end of text 5f1c0e7a"
 _EPOCH_NTZ = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
 
 
+def parse_json(text: Column) -> Column:
+    """The VARIANT of a text that is one JSON value and nothing else; NULL otherwise.
+
+    ``try_parse_json`` ignores what follows the first value. Inside an array that ends in a known
+    element, any such rest breaks the array.
+    """
+    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END}"]')))
+    whole = F.filter(F.array(wrapped), lambda w: F.try_variant_get(w, "$[1]", "string") == _END)
+    return F.variant_get(F.get(whole, F.lit(0)), "$[0]", "variant")
+
+
 def member_path(*names: str) -> str:
     """Variant path that reads nested members by exact name, e.g. ``$["a"]["$date"]``."""
     parts = []
@@ -106,12 +119,14 @@ def strict_long(v: Column, t: Column | None = None) -> Column:
 
 
 def text_to_long(s: Column) -> Column:
-    """Numeric text as a 64-bit integer, fractions and exponents truncated; NULL otherwise."""
-    return F.coalesce(
-        s.try_cast("bigint"),
-        s.try_cast("decimal(38,6)").try_cast("bigint"),
-        s.try_cast("double").try_cast("bigint"),
-    )
+    """Numeric text as a 64-bit integer, fractions and exponents truncated toward zero; NULL for
+    any other text, also for such that only a programming language takes for a number."""
+    s = F.trim(s)
+    whole = F.regexp_extract(s, r"^([+-]?[0-9]*)(\.[0-9]*)?$", 1)
+    return (F.when(s.rlike(r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)$"),
+                   F.when(whole.isin("", "+", "-"), F.lit(0).cast("bigint")).otherwise(whole.try_cast("bigint")))
+            .when(s.rlike(r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)[eE][+-]?[0-9]+$"), F.coalesce(
+                s.try_cast("decimal(38,18)").try_cast("bigint"), s.try_cast("double").try_cast("bigint"))))
 
 
 def lenient_flag(v: Column, t: Column | None = None) -> Column:
@@ -154,7 +169,7 @@ def epoch_millis_to_local(ms: Column, offset_minutes: int = 480) -> Column:
     """Epoch milliseconds as a zone-less local date-time, exact to the millisecond.
 
     Uses plain arithmetic on TIMESTAMP_NTZ, so the session time zone has no influence.
-    Values outside years 1 to 9999 give NULL.
+    Values that a TIMESTAMP_NTZ cannot hold give NULL.
     """
     shifted = ms + F.lit(offset_minutes * 60000).cast("bigint")
     return F.when(shifted.between(_MIN_MS, _MAX_MS),
@@ -173,7 +188,7 @@ def local_seconds_text(ts: Column) -> Column:
     Read from the zone-free string form: ``date_format`` would pass through the session
     time zone and shift wall-clock times that fall into a daylight-saving gap there.
     """
-    return F.substring(ts.cast("string"), 1, 19)
+    return F.regexp_replace(ts.cast("string"), r"\.[0-9]+$", "")
 
 
 def local_millis_text(ts: Column) -> Column:

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from splitfeed.functions.json_values import json_type, member, with_types
+from splitfeed.functions.json_values import json_type, member, parse_json, with_types
 from splitfeed.spec import (BAD_DOCUMENT, DEFAULT_SPEC, MALFORMED_ENVELOPE, MISSING_FIELD,
                             MISSING_KEY, UNSUPPORTED_OPERATION, CollectionSpec)
 
@@ -40,7 +40,7 @@ def decode_envelopes(messages: DataFrame, spec: CollectionSpec = DEFAULT_SPEC) -
     unsupported operation, bad document, missing key, missing projected field.
     """
     base = list(messages.columns)
-    env = messages.select("*", F.try_parse_json(F.col("raw")).alias("_env"))
+    env = messages.select("*", parse_json(F.col("raw")).alias("_env"))
     e = F.col("_env")
     env = with_types(env, {"_op": member(e, "operationType"), "_full": member(e, "fullDocument"),
                            "_key": member(e, "documentKey")})
@@ -51,8 +51,8 @@ def decode_envelopes(messages: DataFrame, spec: CollectionSpec = DEFAULT_SPEC) -
         *base, op.alias("op"),
         F.try_variant_get(e, '$["ns"]["db"]', "string").alias("db"),
         F.try_variant_get(e, '$["ns"]["coll"]', "string").alias("coll"),
-        F.when(op.isin(*spec.upsert_ops), F.try_parse_json(full_text))
-         .when(op.isin(*spec.delete_ops), F.try_parse_json(key_text)).alias("key_doc"))
+        F.when(op.isin(*spec.upsert_ops), parse_json(full_text))
+         .when(op.isin(*spec.delete_ops), parse_json(key_text)).alias("key_doc"))
     kdoc = F.col("key_doc")
     present = F.array(*[member(kdoc, name).isNotNull() for name in spec.projected_members])
     staged = with_types(staged, {"_oid": member(kdoc, spec.key_member, spec.key_field)})

@@ -41,9 +41,9 @@ def salted_left_join(left: DataFrame, right: DataFrame, left_key: str, right_key
         raise ValueError(f"left and right share columns {sorted(overlap)}")
     hot = F.broadcast(hot_keys(right, right_key, max_hot_keys, min_rows))
     r_cols = [F.col(c) for c in right.columns]
-    marked = right.join(hot, F.col(right_key) == F.col("_hot_key"), "left")
+    marked = right.withColumn("_row", F.monotonically_increasing_id()).join(hot, F.col(right_key) == F.col("_hot_key"), "left")
     buckets = F.coalesce(F.col("_buckets"), F.lit(1))
-    salt = F.pmod(F.xxhash64(*r_cols), buckets).cast("int")
+    salt = F.pmod(F.xxhash64("_row"), buckets).cast("int")  # by row, as a hot key's rows may all be equal
     right_salted = marked.select(*r_cols, salt.alias("_r_salt"), F.lit(True).alias("_matched"))
 
     left_marked = left.join(hot, F.col(left_key) == F.col("_hot_key"), "left")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from splitfeed.functions.json_values import json_type, member
+from splitfeed.functions.json_values import json_type, member, parse_json
 from splitfeed.spec import BAD_DOCUMENT, DEFAULT_SPEC, MISSING_FIELD, MISSING_KEY, CollectionSpec
 
 
@@ -15,7 +15,7 @@ def decode_snapshot(lines: DataFrame, spec: CollectionSpec = DEFAULT_SPEC) -> Da
     Output: ``line_no``, ``oid`` (when readable), ``reason`` (bad_document, missing_key,
     missing_field or NULL) and the VARIANT ``doc`` for accepted lines.
     """
-    parsed = lines.select("line_no", F.try_parse_json(F.col("doc")).alias("_d"))
+    parsed = lines.select("line_no", parse_json(F.col("doc")).alias("_d"))
     d = F.col("_d")
     oid_v = member(d, spec.key_member, spec.key_field)
     has_key = F.coalesce(json_type(oid_v) == "string", F.lit(False))

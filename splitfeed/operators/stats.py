@@ -21,7 +21,7 @@ def kth_smallest(df: DataFrame, column: str, k: int, buckets: int = 1024) -> int
     while hi > lo:
         width = -(-(hi - lo + 1) // buckets)
         bars = (data.filter(F.col("v").between(lo, hi))
-                .groupBy(F.floor((F.col("v") - F.lit(lo)) / F.lit(width)).alias("b"))
+                .groupBy(F.expr(f"(v - ({lo}L)) div {width}L").alias("b"))
                 .count().collect())
         seen = 0
         for b, n in sorted((int(r["b"]), int(r["count"])) for r in bars):

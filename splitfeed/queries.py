@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from splitfeed.operators import apply, decode, shred, widen
 from splitfeed.plans import replicate as rep
-from splitfeed.plans.storage import new_run_dir
+from splitfeed.plans.storage import new_run_dir, staged_table
 from splitfeed.sources.tables import Tables
 from splitfeed.spec import DEFAULT_SPEC
 
@@ -51,8 +51,12 @@ def decode_envelopes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def malformed_records(spark: SparkSession, folder: str) -> DataFrame:
-    """The quarantine: every message that cannot be replicated, with its raw text and reason."""
-    return decode.rejected_messages(_decoded(spark, folder)).select("seq", "raw", "reason")
+    """The quarantine: a stored table of every message that cannot be replicated, with its raw
+    text and reason."""
+    out = new_run_dir(spark, "malformed_records")
+    rejects = decode.rejected_messages(_decoded(spark, folder)).select("seq", "raw", "reason")
+    rejects.write.parquet(out)
+    return spark.read.schema(rejects.schema).parquet(out)
 
 
 def namespace_filter(spark: SparkSession, folder: str) -> DataFrame:
@@ -192,8 +196,8 @@ def append_details(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def route_tables(spark: SparkSession, folder: str) -> DataFrame:
-    """Each output record with the table it is routed to, from one pass over the messages:
-    every accepted change yields its main record followed by its detail records."""
+    """Each output record with the table it is routed to. Both tables are written from the same
+    decoded messages, details first, so that no main row ever refers to a detail still to come."""
     staged = rep.stage_messages(_decoded(spark, folder))
     accepted = staged.filter(F.col("status") == "accepted")
     null_id = F.lit(None).cast("string")
@@ -202,7 +206,12 @@ def route_tables(spark: SparkSession, folder: str) -> DataFrame:
                           lambda d: F.struct(F.lit("org_history_detail").alias("target"),
                                              d["id"].alias("id"), F.lit(0).alias("__op")))
     routed = accepted.select("seq", "oid", F.inline(F.concat(main, details)))
-    return routed.select("target", "seq", "oid", "id", "__op")
+    routed = routed.select("target", "seq", "oid", "id", "__op")
+    out = new_run_dir(spark, "route_tables")
+    with staged_table(routed) as records:
+        for target in ("org_history_detail", "org_history"):
+            records.filter(F.col("target") == target).write.parquet(f"{out}/{target}")
+    return spark.read.schema(routed.schema).parquet(f"{out}/org_history_detail", f"{out}/org_history")
 
 
 def current_details(spark: SparkSession, folder: str) -> DataFrame:
@@ -324,8 +333,7 @@ def unreachable_details(spark: SparkSession, folder: str) -> DataFrame:
 def dangling_ref_keys(spark: SparkSession, folder: str) -> DataFrame:
     """Detail ids referenced by main rows that have no detail row."""
     tables = Tables(spark, folder)
-    refs = (tables.org_history().select("oid", F.explode("refKey").alias("ref_key"))
-            .filter(F.col("ref_key").isNotNull()).distinct())
+    refs = tables.org_history().select("oid", F.explode("refKey").alias("ref_key")).distinct()
     ids = tables.org_history_detail().select(F.col("id").alias("ref_key")).distinct()
     return refs.join(ids, "ref_key", "left_anti").select("oid", "ref_key")
 

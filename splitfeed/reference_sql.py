@@ -105,8 +105,7 @@ WHERE d.id NOT IN (SELECT k FROM (SELECT unnest(refKey) AS k FROM org_history) W
 DANGLING_REF_KEYS = """
 SELECT DISTINCT oid, ref_key
 FROM (SELECT oid, unnest(refKey) AS ref_key FROM org_history)
-WHERE ref_key IS NOT NULL
-  AND ref_key NOT IN (SELECT id FROM org_history_detail)
+WHERE NOT EXISTS (SELECT 1 FROM org_history_detail WHERE id = ref_key)
 """
 
 DEDUPE_REDELIVERIES = """

@@ -60,7 +60,8 @@ def _exists(spark: SparkSession, path: str) -> bool:
 def _earlier_seqs(spark: SparkSession, replica: StreamReplica, batch_id: int, lo, hi) -> DataFrame | None:
     if lo is None or not _exists(spark, replica.messages):
         return None
-    seen = spark.read.parquet(replica.messages)
+    # Declared, as a batch that stopped inside its first write leaves a folder without files.
+    seen = spark.read.schema("seq BIGINT, batch_id INT").parquet(replica.messages)
     return (seen.filter((F.col("batch_id") < batch_id) & F.col("seq").between(lo, hi))
             .select("seq").distinct())
 
