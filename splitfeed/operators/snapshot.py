@@ -13,9 +13,9 @@ def decode_snapshot(lines: DataFrame, spec: CollectionSpec = DEFAULT_SPEC) -> Da
     """Validate each exported line as a document.
 
     Output: ``line_no``, ``oid`` (when readable), ``reason`` (bad_document, missing_key,
-    missing_field or NULL) and the VARIANT ``doc`` for accepted lines.
+    missing_field or NULL), the text ``raw`` of rejected lines and the VARIANT ``doc`` of accepted ones.
     """
-    parsed = lines.select("line_no", parse_json(F.col("doc")).alias("_d"))
+    parsed = lines.select("line_no", F.col("doc").alias("raw"), parse_json(F.col("doc")).alias("_d"))
     d = F.col("_d")
     oid_v = member(d, spec.key_member, spec.key_field)
     has_key = F.coalesce(json_type(oid_v) == "string", F.lit(False))
@@ -26,8 +26,9 @@ def decode_snapshot(lines: DataFrame, spec: CollectionSpec = DEFAULT_SPEC) -> Da
               .when(~has_key, F.lit(MISSING_KEY))
               .when(missing, F.lit(MISSING_FIELD)))
     out = parsed.select("line_no", F.when(has_key, F.try_variant_get(oid_v, "$", "string")).alias("oid"),
-                        reason.alias("reason"), d.alias("_d"))
-    return out.select("line_no", "oid", "reason", F.when(F.col("reason").isNull(), F.col("_d")).alias("doc"))
+                        reason.alias("reason"), "raw", d.alias("_d"))
+    return out.select("line_no", "oid", "reason", F.when(F.col("reason").isNotNull(), F.col("raw")).alias("raw"),
+                      F.when(F.col("reason").isNull(), F.col("_d")).alias("doc"))
 
 
 def snapshot_sequence(decoded: DataFrame, first_change_seq: int, last_line_no: int) -> DataFrame:

@@ -10,6 +10,7 @@ input leaves every table unchanged.
 
 from __future__ import annotations
 
+from contextlib import ExitStack
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,12 +24,13 @@ from splitfeed.spec import DEFAULT_SPEC, CollectionSpec
 
 
 class ReplicationError(RuntimeError):
-    """Raised in fail-fast mode when a message would be quarantined."""
+    """Raised in fail-fast mode when a message or an export line would be quarantined."""
 
-    def __init__(self, seq: int, reason: str):
-        super().__init__(f"message seq={seq} rejected: {reason}")
+    def __init__(self, seq: int | None, reason: str, line_no: int | None = None):
+        super().__init__(f"{f'message seq={seq}' if line_no is None else f'export line {line_no}'} rejected: {reason}")
         self.seq = seq
         self.reason = reason
+        self.line_no = line_no
 
 
 @dataclass(frozen=True)
@@ -70,9 +72,10 @@ def _details_array(spec: CollectionSpec):
 
 
 def stage_messages(decoded: DataFrame, spec: CollectionSpec = DEFAULT_SPEC,
-                   coercion: str = shred.LENIENT) -> DataFrame:
+                   coercion: str = shred.LENIENT, keep_text: bool = False) -> DataFrame:
     """Route every decoded message: status accepted / rejected / filtered; accepted changes
-    carry their main-table row (``__op`` 0 or 1) and, for upserts, their detail rows."""
+    carry their main-table row (``__op`` 0 or 1) and, for upserts, their detail rows. ``raw`` is
+    kept for rejected messages, or for all with ``keep_text``."""
     r = F.col("reason")
     status = (F.when(r.isNull() & decode.in_namespace(spec), F.lit("accepted"))
               .when(r.isNotNull() & ((r == "malformed_envelope") | decode.in_namespace(spec)), F.lit("rejected"))
@@ -84,7 +87,7 @@ def stage_messages(decoded: DataFrame, spec: CollectionSpec = DEFAULT_SPEC,
     main_cols = shred.main_columns(spec, coercion)
     return staged.select(
         "seq", "received_at", "status", "op", "oid", "db", "coll", "reason",
-        F.when(F.col("status") == "rejected", F.col("raw")).alias("raw"),
+        F.when(F.lit(keep_text) | (F.col("status") == "rejected"), F.col("raw")).alias("raw"),
         F.when(F.col("status") == "accepted", F.when(upsert, F.lit(0)).otherwise(F.lit(1))).alias("__op"),
         *main_cols,
         F.when(upsert, shred.ref_keys(F.col("_fields"), F.col("oid"))).alias("refKey"),
@@ -100,6 +103,13 @@ def tagged_changes(staged: DataFrame, spec: CollectionSpec = DEFAULT_SPEC) -> Da
                     F.when(F.col("__op") == 0, F.col("refKey")).alias("refKey")))
 
 
+def fail_on_bad_line(lines: DataFrame) -> None:
+    """Raise ``ReplicationError`` for the first rejected export line, if there is one."""
+    bad = lines.filter(F.col("reason").isNotNull()).agg(F.min(F.struct("line_no", "reason"))).first()[0]
+    if bad is not None:
+        raise ReplicationError(None, bad["reason"], bad["line_no"])
+
+
 def first_reject(staged: DataFrame):
     """(seq, reason) of the lowest-seq quarantined message, or None."""
     row = staged.filter(F.col("status") == "rejected").agg(F.min(F.struct("seq", "reason"))).first()[0]
@@ -111,58 +121,73 @@ def replicate(spark: SparkSession, log: DataFrame, root: str, spec: CollectionSp
               snapshot: DataFrame | None = None) -> Replica:
     """Backfill the whole change log into ``root``: rejects, detail, change rows, main.
 
-    ``on_error='fail'`` raises ``ReplicationError`` naming the lowest rejected seq and
-    writes nothing. With ``snapshot`` (a collection export), its accepted lines are applied
-    as inserts before every change, in ``line_no`` order, and add their detail rows.
+    ``on_error='fail'`` raises ``ReplicationError`` naming the first rejected export line or else
+    the lowest rejected seq, and writes nothing. With ``snapshot`` (a collection export), its
+    accepted lines are applied as inserts before every change, in ``line_no`` order, and add their
+    detail rows; its other lines go to the rejects table under their ``line_no``.
     """
     if on_error not in ("quarantine", "fail"):
         raise ValueError(f"on_error must be 'quarantine' or 'fail', not {on_error!r}")
     replica = Replica(root)
-    with staged_table(stage_messages(decode.decode_log(log, spec), spec, coercion)) as staged:
+    with ExitStack() as stages:
+        lines = None
+        if snapshot is not None:
+            lines = stages.enter_context(staged_table(stage_lines(snapshot, spec, coercion)))
+            if on_error == "fail":
+                fail_on_bad_line(lines)
+        staged = stages.enter_context(staged_table(stage_messages(decode.decode_log(log, spec), spec, coercion)))
         if on_error == "fail":
             bad = first_reject(staged)
             if bad is not None:
                 raise ReplicationError(*bad)
-        write_outputs(staged, replica, spec, snapshot, coercion)
+        write_outputs(staged, replica, spec, lines)
     stored = spark.read.parquet(replica.changes)
     current_main_rows(stored).write.mode("overwrite").parquet(replica.main)
     return replica
 
 
 def write_outputs(staged: DataFrame, replica: Replica, spec: CollectionSpec = DEFAULT_SPEC,
-                  snapshot: DataFrame | None = None, coercion: str = shred.LENIENT) -> None:
-    """Write the message index, rejects, detail rows and change rows of a staged log."""
-    changes = tagged_changes(staged, spec).withColumn("line_no", F.lit(None).cast("bigint"))
-    details = (staged.filter((F.col("status") == "accepted") & (F.col("__op") == 0))
-               .select("seq", "oid", F.explode("details").alias("d"))
-               .select("seq", "d.id", "oid", "d.name", "d.value"))
-    if snapshot is not None:
-        snap = snapshot_stage(snapshot, spec, coercion)
-        changes = changes.unionByName(snap["changes"])
-        details = details.unionByName(snap["details"])
-
+                  lines: DataFrame | None = None) -> None:
+    """Write the message index, rejects, detail rows and change rows of a staged log, and of the
+    staged export ``lines`` if there are any."""
+    no_line = F.lit(None).cast("bigint").alias("line_no")
+    tables = {
+        "rejects": staged.filter(F.col("status") == "rejected").select("seq", no_line, "raw", "reason"),
+        "detail": (staged.filter((F.col("status") == "accepted") & (F.col("__op") == 0))
+                   .select("seq", "oid", F.explode("details").alias("d"))
+                   .select("seq", "d.id", "oid", "d.name", "d.value")),
+        "changes": tagged_changes(staged, spec).select("*", no_line),
+    }
+    if lines is not None:
+        tables = {name: tables[name].unionByName(rows) for name, rows in line_tables(lines, spec).items()}
     (staged.select("seq", "received_at", "status", "op", "oid", "db", "coll", "reason")
      .write.mode("overwrite").parquet(replica.messages))
-    (staged.filter(F.col("status") == "rejected").select("seq", "raw", "reason")
-     .write.mode("overwrite").parquet(replica.rejects))
-    details.write.mode("overwrite").parquet(replica.detail)
-    changes.write.mode("overwrite").parquet(replica.changes)
+    for name, rows in tables.items():
+        rows.write.mode("overwrite").parquet(getattr(replica, name))
 
 
-def snapshot_stage(lines: DataFrame, spec: CollectionSpec = DEFAULT_SPEC,
-                   coercion: str = shred.LENIENT) -> dict[str, DataFrame]:
-    """Change rows and detail rows of the accepted export lines (``seq`` NULL, ``line_no`` set)."""
-    decoded = decode_snapshot(lines, spec).filter(F.col("reason").isNull())
-    staged = shred.stage_members(shred.with_fields(decoded, spec), spec)
-    main = [c for c in spec.main_columns if c != "oid"]
-    changes = staged.select(
-        F.lit(None).cast("bigint").alias("seq"), F.lit(0).alias("__op"), "oid",
-        *shred.main_columns(spec, coercion), shred.ref_keys(F.col("_fields"), F.col("oid")).alias("refKey"),
-        "line_no")
-    changes = changes.select("seq", "__op", "oid", *main, "refKey", "line_no")
-    details = (staged.select("line_no", "oid", F.explode(_details_array(spec)).alias("d"))
-               .select(F.lit(None).cast("bigint").alias("seq"), "d.id", "oid", "d.name", "d.value"))
-    return {"changes": changes, "details": details}
+def stage_lines(lines: DataFrame, spec: CollectionSpec = DEFAULT_SPEC,
+                coercion: str = shred.LENIENT) -> DataFrame:
+    """Every export line with its main row and detail rows, or the reason why it is rejected."""
+    staged = shred.stage_members(shred.with_fields(decode_snapshot(lines, spec), spec), spec)
+    accepted = F.col("reason").isNull()
+    return staged.select(
+        "line_no", "oid", "reason", "raw", *shred.main_columns(spec, coercion),
+        F.when(accepted, shred.ref_keys(F.col("_fields"), F.col("oid"))).alias("refKey"),
+        F.when(accepted, _details_array(spec)).alias("details"))
+
+
+def line_tables(staged: DataFrame, spec: CollectionSpec = DEFAULT_SPEC) -> dict[str, DataFrame]:
+    """Rejects, detail rows and change rows of staged export lines, in the order to write them
+    (``seq`` NULL, as a line has no place in the log)."""
+    no_seq = F.lit(None).cast("bigint").alias("seq")
+    accepted = staged.filter(F.col("reason").isNull())
+    return {
+        "rejects": staged.filter(F.col("reason").isNotNull()).select(no_seq, "line_no", "raw", "reason"),
+        "detail": (accepted.select("oid", F.explode("details").alias("d"))
+                   .select(no_seq, "d.id", "oid", "d.name", "d.value")),
+        "changes": accepted.select(no_seq, F.lit(0).alias("__op"), *spec.main_columns, "refKey", "line_no"),
+    }
 
 
 def current_main_rows(changes: DataFrame) -> DataFrame:

@@ -131,14 +131,11 @@ def delete_tombstones(spark: SparkSession, folder: str) -> DataFrame:
 
 def tag_operations(spark: SparkSession, folder: str) -> DataFrame:
     """Every main-table change row flagged upsert (0) or delete (1)."""
-    acc = _accepted(spark, folder)
-    ups = acc.filter(F.col("op").isin(*DEFAULT_SPEC.upsert_ops))
-    dels = acc.filter(F.col("op").isin(*DEFAULT_SPEC.delete_ops))
-    return shred.tag_operations(ups, dels)
+    return _changes(Tables(spark, folder).change_events())
 
 
-def _changes(spark: SparkSession, folder: str) -> DataFrame:
-    return tag_operations(spark, folder)
+def _changes(log: DataFrame) -> DataFrame:
+    return rep.tagged_changes(rep.stage_messages(decode.decode_log(log)))
 
 
 def upsert_by_key(spark: SparkSession, folder: str) -> DataFrame:
@@ -149,18 +146,19 @@ def upsert_by_key(spark: SparkSession, folder: str) -> DataFrame:
 
 def delete_by_key(spark: SparkSession, folder: str) -> DataFrame:
     """Keys whose latest accepted change is a delete."""
-    return apply.deleted_keys(_changes(spark, folder))
+    return apply.deleted_keys(tag_operations(spark, folder))
 
 
 def state_as_of_seq(spark: SparkSession, folder: str, as_of: int | None = None) -> DataFrame:
     """The main table as it stood after log position ``as_of`` (default: the lower median
     of the distinct log offsets)."""
     from splitfeed.operators.stats import kth_smallest
+    log = Tables(spark, folder).change_events()
     if as_of is None:
-        seqs = Tables(spark, folder).change_events().select("seq").distinct()
+        seqs = log.select("seq").distinct()
         n = seqs.count()
         as_of = kth_smallest(seqs, "seq", (n - 1) // 2) if n else 0
-    return apply.state_as_of(_changes(spark, folder), as_of).select(*MAIN_OUT)
+    return apply.current_main(_changes(log.filter(F.col("seq") <= as_of))).select(*MAIN_OUT)
 
 
 # ---- replication jobs ----------------------------------------------------------------------
@@ -246,7 +244,7 @@ def cdc_wide_view_current(spark: SparkSession, folder: str) -> DataFrame:
 def merge_into_main(spark: SparkSession, folder: str) -> DataFrame:
     """The warehouse main table with the change log merged in."""
     tables = Tables(spark, folder)
-    merged = apply.merge_into_main(tables.org_history(), _changes(spark, folder))
+    merged = apply.merge_into_main(tables.org_history(), _changes(tables.change_events()))
     out = new_run_dir(spark, "merge_into_main")
     merged.write.mode("overwrite").parquet(out)
     return spark.read.parquet(out).select(*MAIN_OUT)
@@ -362,7 +360,7 @@ def snapshot_reconcile(spark: SparkSession, folder: str) -> DataFrame:
     """Keys that the export and the warehouse main table disagree on."""
     from splitfeed.operators.reconcile import reconcile_main
     tables = Tables(spark, folder)
-    snap = rep.snapshot_stage(tables.snapshot_docs())["changes"]
+    snap = rep.line_tables(rep.stage_lines(tables.snapshot_docs()))["changes"]
     latest = apply.latest_per_key(snap.drop("seq", "__op"), "oid", ["line_no"])
     return reconcile_main(latest, tables.org_history())
 

@@ -4,16 +4,17 @@ The change log is read as a stream with its declared schema and every micro-batc
 handled by one ``foreachBatch`` call that decodes it once (staged as scratch Parquet
 under the shared folder) and writes, in this order:
 
-1. ``messages/batch_id=N``: every message of the batch and where it went;
+1. ``messages/batch_id=N``: every message of the batch, its text and where it went;
 2. ``rejects/batch_id=N``: quarantined messages (seq, raw, reason);
 3. ``detail/batch_id=N``: detail rows of accepted upserts;
 4. ``changes/batch_id=N``: tagged main-table changes (upserts and tombstones).
 
 Each write overwrites only its batch's folder, so a batch replayed after a failure
 (Spark reruns the same batch id from the offset log) rewrites the same rows instead of
-adding copies. Redelivered messages are dropped when their seq was already handled by an
-earlier batch: the lookup reads only the earlier batches' message index within the seq
-range of the current batch, which Parquet statistics prune.
+adding copies. A batch reads nothing that earlier batches stored, so its work does not grow
+with the age of the stream. A message redelivered in another batch is therefore stored again;
+readers keep the copy that was received first, as a batch run over the whole log does, so the
+tables do not depend on how the log was split.
 
 The current main table is the last change per key over all stored changes, tombstones
 included, so a late change with a lower seq never overrides or revives a key whatever
@@ -25,7 +26,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from splitfeed.operators import decode
@@ -35,6 +36,10 @@ from splitfeed.sources.change_stream import read_change_stream
 from splitfeed.spec import DEFAULT_SPEC, CollectionSpec
 
 
+#: Lower than the number of any batch; an export applied first is batch -1.
+BEFORE_ALL = -2
+
+
 class InjectedStop(RuntimeError):
     """Raised by a ``stop_after`` hook to interrupt a batch between two writes."""
 
@@ -57,13 +62,27 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
-def _earlier_seqs(spark: SparkSession, replica: StreamReplica, batch_id: int, lo, hi) -> DataFrame | None:
-    if lo is None or not _exists(spark, replica.messages):
-        return None
+def _lost_copies(spark: SparkSession, replica: StreamReplica, after: int = BEFORE_ALL) -> DataFrame:
+    """``seq, batch_id`` of stored copies that readers leave out: of the batches that hold a message
+    with the text received first, the earliest one counts, all others lose.
+
+    Only messages that came (again) in a batch later than ``after`` are looked at.
+    """
+    declared = "seq BIGINT, received_at TIMESTAMP, raw STRING, batch_id INT"
+    if not _exists(spark, replica.messages):
+        return spark.createDataFrame([], declared).select("seq", "batch_id")
     # Declared, as a batch that stopped inside its first write leaves a folder without files.
-    seen = spark.read.schema("seq BIGINT, batch_id INT").parquet(replica.messages)
-    return (seen.filter((F.col("batch_id") < batch_id) & F.col("seq").between(lo, hi))
-            .select("seq").distinct())
+    seen = spark.read.schema(declared).parquet(replica.messages)
+    if after > BEFORE_ALL:
+        lo, hi = seen.filter(F.col("batch_id") > after).agg(F.min("seq"), F.max("seq")).first()
+        seen = seen.filter(F.col("seq").between(F.lit(lo).cast("bigint"), F.lit(hi).cast("bigint")))
+    repeated = (seen.groupBy("seq").agg(F.count(F.lit(1)).alias("n"), F.max("batch_id").alias("last"))
+                .filter((F.col("n") > 1) & (F.col("last") > after)).select("seq"))
+    copies = Window.partitionBy("seq")  # at most one row per batch
+    return (seen.join(repeated, "seq", "left_semi")
+            .withColumn("first", F.min(F.struct("received_at", "raw")).over(copies))
+            .withColumn("kept", F.min(F.when(F.col("raw").eqNullSafe(F.col("first.raw")), F.col("batch_id"))).over(copies))
+            .filter(F.col("batch_id") != F.col("kept")).select("seq", "batch_id"))
 
 
 def process_batch(batch: DataFrame, batch_id: int, replica: StreamReplica,
@@ -71,24 +90,21 @@ def process_batch(batch: DataFrame, batch_id: int, replica: StreamReplica,
                   stop_after: Callable[[str, int], None] | None = None) -> None:
     """Replicate one micro-batch into ``replica`` (see the module docstring)."""
     spark = batch.sparkSession
-    messages = decode.dedupe_redeliveries(batch)
-    lo, hi = messages.agg(F.min("seq"), F.max("seq")).first()
-    earlier = _earlier_seqs(spark, replica, batch_id, lo, hi)
-    if earlier is not None:
-        messages = messages.join(earlier, "seq", "left_anti")
+
     def step(name: str) -> None:
         if stop_after is not None:
             stop_after(name, batch_id)
 
-    with staged_table(rep.stage_messages(decode.decode_envelopes(messages, spec), spec)) as staged:
+    with staged_table(rep.stage_messages(decode.decode_log(batch, spec), spec, keep_text=True)) as staged:
         if on_error == "fail":
             bad = rep.first_reject(staged)
             if bad is not None:
                 raise rep.ReplicationError(*bad)
-        (staged.select("seq", "received_at", "status", "op", "oid", "db", "coll", "reason")
+        (staged.select("seq", "received_at", "status", "op", "oid", "db", "coll", "reason", "raw")
          .write.mode("overwrite").parquet(replica.batch("messages", batch_id)))
         step("messages")
-        (staged.filter(F.col("status") == "rejected").select("seq", "raw", "reason")
+        (staged.filter(F.col("status") == "rejected")
+         .select("seq", F.lit(None).cast("bigint").alias("line_no"), "raw", "reason")
          .write.mode("overwrite").parquet(replica.batch("rejects", batch_id)))
         step("rejects")
         (staged.filter((F.col("status") == "accepted") & (F.col("__op") == 0))
@@ -184,54 +200,66 @@ def compact_main(spark: SparkSession, replica: rep.Replica, upto: int | None = N
     if not batches:
         return None
     top = batches[-1]
-    changes = spark.read.parquet(replica.changes)
     base = _main_base(spark, replica)
     if base is not None and base[0] >= top:
         return base[1]
-    if base is None:
-        rows = changes.filter(F.col("batch_id") <= top).drop("batch_id")
-    else:
-        newer = changes.filter((F.col("batch_id") > base[0]) & (F.col("batch_id") <= top)).drop("batch_id")
-        rows = spark.read.parquet(base[1]).unionByName(newer)
+    rows = _deciding_changes(spark, replica, top)
     out = join_path(replica.root, "main_base", f"upto={top}")
     _last_change_per_key(rows).write.mode("overwrite").parquet(out)
     return out
 
 
-def current_main(spark: SparkSession, replica: rep.Replica) -> DataFrame:
-    """The current main table from every stored change (and export line, when present):
-    the newest compacted base, if any, plus the change batches written after it."""
+def _deciding_changes(spark: SparkSession, replica: StreamReplica, upto: int | None = None) -> DataFrame:
+    """Change rows that decide the main table: the newest compacted base, if any, and the changes
+    of the batches after it (up to ``upto``).
+
+    The base is passed over when a newer batch brought a different copy of a message folded into
+    it that had been received earlier: that copy may give a key back its previous state.
+    """
     changes = spark.read.parquet(replica.changes)
-    base = _main_base(spark, replica) if "batch_id" in changes.columns else None
+    if upto is not None:
+        changes = changes.filter(F.col("batch_id") <= upto)
+    base = _main_base(spark, replica)
     if base is not None:
-        newer = changes.filter(F.col("batch_id") > base[0]).drop("batch_id")
-        return rep.current_main_rows(spark.read.parquet(base[1]).unionByName(newer))
-    cols = [c for c in changes.columns if c != "batch_id"]
-    return rep.current_main_rows(changes.select(*cols))
+        lost = _lost_copies(spark, replica, base[0])
+        if lost.filter(F.col("batch_id") <= base[0]).isEmpty():
+            newer = changes.filter(F.col("batch_id") > base[0]).join(lost, ["seq", "batch_id"], "left_anti")
+            return spark.read.parquet(base[1]).unionByName(newer.drop("batch_id"))
+    return changes.join(_lost_copies(spark, replica), ["seq", "batch_id"], "left_anti").drop("batch_id")
 
 
-def read_table(spark: SparkSession, path: str) -> DataFrame:
-    """A table written in per-batch folders, without the batch column."""
-    df = spark.read.parquet(path)
-    return df.drop("batch_id")
+def current_main(spark: SparkSession, replica: StreamReplica) -> DataFrame:
+    """The current main table from every stored change (and export line, when present)."""
+    return rep.current_main_rows(_deciding_changes(spark, replica))
 
 
-def apply_snapshot(spark: SparkSession, lines: DataFrame, root: str,
-                   spec: CollectionSpec = DEFAULT_SPEC) -> StreamReplica:
-    """Write the accepted export lines as the first changes and detail rows of a streaming
-    replica (folder ``batch_id=-1``), ordered before every live change."""
+def read_table(spark: SparkSession, replica: StreamReplica, table: str) -> DataFrame:
+    """Table ``detail``, ``rejects`` or ``changes`` of a streaming replica, each message once."""
+    rows = spark.read.parquet(join_path(replica.root, table))
+    kept = rows.join(_lost_copies(spark, replica), ["seq", "batch_id"], "left_anti")
+    return kept.select(*[c for c in rows.columns if c != "batch_id"])
+
+
+def apply_snapshot(spark: SparkSession, lines: DataFrame, root: str, spec: CollectionSpec = DEFAULT_SPEC,
+                   on_error: str = "quarantine") -> StreamReplica:
+    """Write an export as the first rejects, detail rows and changes of a streaming replica
+    (folder ``batch_id=-1``), ordered before every live change."""
     replica = StreamReplica(root)
-    snap = rep.snapshot_stage(lines, spec)
-    snap["details"].write.mode("overwrite").parquet(replica.batch("detail", -1))
-    snap["changes"].write.mode("overwrite").parquet(replica.batch("changes", -1))
+    with staged_table(rep.stage_lines(lines, spec)) as staged:
+        if on_error == "fail":
+            rep.fail_on_bad_line(staged)
+        for table, rows in rep.line_tables(staged, spec).items():
+            rows.write.mode("overwrite").parquet(replica.batch(table, -1))
     return replica
 
 
 def write_batch_load_files(spark: SparkSession, replica: StreamReplica, batch_id: int) -> None:
-    """JSON load files of one replicated batch, one text folder per target table."""
+    """JSON load files of one replicated batch, one text folder per target table. Messages that an
+    earlier batch has loaded are left out."""
     from splitfeed.operators import export
-    changes = spark.read.parquet(replica.batch("changes", batch_id))
-    details = spark.read.parquet(replica.batch("detail", batch_id))
+    lost = _lost_copies(spark, replica, batch_id - 1).filter(F.col("batch_id") == batch_id).select("seq")
+    changes, details = (spark.read.parquet(replica.batch(table, batch_id)).join(lost, "seq", "left_anti")
+                        for table in ("changes", "detail"))
     lines = export.main_lines(changes).unionByName(export.detail_lines(details))
     export.write_load_files(lines, replica.batch("load", batch_id))
 

@@ -78,9 +78,9 @@ def test_stream_equals_batch(spark, scratch, parts):
     stream = st.run_to_end(spark, folder, scratch + "/stream", max_files_per_trigger=1)
     assert as_set(st.current_main(spark, stream), main_cols()) == as_set(spark.read.parquet(replica.main), main_cols())
     dcols = ["seq", "id", "oid", "name", "value"]
-    assert as_set(st.read_table(spark, stream.detail), dcols) == as_set(spark.read.parquet(replica.detail), dcols)
+    assert as_set(st.read_table(spark, stream, "detail"), dcols) == as_set(spark.read.parquet(replica.detail), dcols)
     rcols = ["seq", "raw", "reason"]
-    assert as_set(st.read_table(spark, stream.rejects), rcols) == as_set(spark.read.parquet(replica.rejects), rcols)
+    assert as_set(st.read_table(spark, stream, "rejects"), rcols) == as_set(spark.read.parquet(replica.rejects), rcols)
 
 
 def test_stream_resumes_after_stop_between_writes(spark, scratch):
@@ -104,8 +104,8 @@ def test_stream_resumes_after_stop_between_writes(spark, scratch):
     assert len(calls) == 2
     assert as_set(st.current_main(spark, stream), main_cols()) == as_set(spark.read.parquet(replica.main), main_cols())
     dcols = ["seq", "id", "name"]
-    assert as_set(st.read_table(spark, stream.detail), dcols) == as_set(spark.read.parquet(replica.detail), dcols)
-    assert st.read_table(spark, stream.rejects).count() == 2
+    assert as_set(st.read_table(spark, stream, "detail"), dcols) == as_set(spark.read.parquet(replica.detail), dcols)
+    assert st.read_table(spark, stream, "rejects").count() == 2
 
 
 def test_fail_fast_writes_nothing(spark, scratch):
@@ -190,3 +190,69 @@ def test_staging_leaves_nothing_behind(spark, scratch):
     with pytest.raises(rep.ReplicationError):
         rep.replicate(spark, feed(spark), scratch + "/strict", on_error="fail")
     assert not os.path.exists(staging) or os.listdir(staging) == []
+
+
+@pytest.mark.parametrize("swapped", [False, True])
+def test_differing_copies_do_not_depend_on_the_batches(spark, scratch, swapped):
+    log = feed(spark)
+    # Made-up redeliveries of seqs 20 and 30: one earlier with another key, one later that is broken.
+    copies = change_log(spark, [(20, envelope("insert", document(C, remark="other"))), (30, "{bad")], [-5, 90])
+    replica = batch_replica(spark, log.unionByName(copies), scratch + "/batch")
+    root, folder = scratch + "/stream", scratch + "/feed"
+    write_parts(copies if swapped else log, folder, [[10, 20, 30, 40], [50, 60, 35, 70, 80]])
+    stream = st.run_to_end(spark, folder, root, max_files_per_trigger=1)
+    st.compact_main(spark, stream)
+    write_parts(log if swapped else copies, folder, [[10, 20, 30, 40], [50, 60, 35, 70, 80]])
+    st.run_to_end(spark, folder, root, max_files_per_trigger=1)
+    expected = as_set(spark.read.parquet(replica.main), main_cols())
+    assert as_set(st.current_main(spark, stream), main_cols()) == expected
+    st.compact_main(spark, stream)
+    assert as_set(st.current_main(spark, stream), main_cols()) == expected
+    for table, cols in (("detail", ["seq", "id", "value"]), ("rejects", ["seq", "raw", "reason"])):
+        assert as_set(st.read_table(spark, stream, table), cols) == as_set(spark.read.parquet(getattr(replica, table)), cols)
+
+
+def test_stream_restarts_after_a_stop_inside_its_first_write(spark, scratch):
+    log = feed(spark)
+    replica = batch_replica(spark, log, scratch + "/batch")
+    folder = write_parts(log, scratch + "/feed", [[10, 20, 30, 40], [50, 60, 35, 70, 80]])
+    root = scratch + "/stream"
+
+    def stop(step, batch_id):
+        written = st.StreamReplica(root).batch("messages", batch_id)
+        for name in os.listdir(written):  # as if the write had not come to its end
+            os.remove(os.path.join(written, name))
+        raise st.InjectedStop(step)
+
+    with pytest.raises(StreamingQueryException):
+        st.run_to_end(spark, folder, root, max_files_per_trigger=1, stop_after=stop)
+    stream = st.run_to_end(spark, folder, root, max_files_per_trigger=1)
+    assert as_set(st.current_main(spark, stream), main_cols()) == as_set(spark.read.parquet(replica.main), main_cols())
+
+
+def test_a_batch_reads_nothing_that_earlier_batches_stored(spark, scratch):
+    stream = st.StreamReplica(scratch + "/stream")
+    for table in ("messages", "rejects", "detail", "changes"):
+        os.makedirs(stream.batch(table, 0))
+        with open(stream.batch(table, 0) + "/part-0.parquet", "w") as f:
+            f.write("not a Parquet file, made up for this test")
+    st.process_batch(feed(spark), 1, stream)
+    assert spark.read.parquet(stream.batch("messages", 1)).count() == 9
+
+
+def test_bad_export_lines_are_stored_or_stop_the_job(spark, scratch):
+    lines = spark.createDataFrame([(1, None, json.dumps(document(A))), (2, None, "{bad"), (3, None, None)],
+                                  "line_no bigint, exported_at timestamp, doc string")
+    expected = [(2, "{bad", "bad_document"), (3, None, "bad_document")]
+    replica = rep.replicate(spark, feed(spark), scratch + "/batch", snapshot=lines)
+    stream = st.apply_snapshot(spark, lines, scratch + "/stream")
+    for rejects in (spark.read.parquet(replica.rejects), st.read_table(spark, stream, "rejects")):
+        stored = rejects.filter("line_no is not null").orderBy("line_no")
+        assert [tuple(r) for r in stored.select("line_no", "raw", "reason").collect()] == expected
+    clean = feed(spark).filter(~F.col("seq").isin(50, 80))
+    for job in (lambda: rep.replicate(spark, clean, scratch + "/no", on_error="fail", snapshot=lines),
+                lambda: st.apply_snapshot(spark, lines, scratch + "/no", on_error="fail")):
+        with pytest.raises(rep.ReplicationError) as err:
+            job()
+        assert err.value.line_no == 2
+    assert not os.path.exists(scratch + "/no")
