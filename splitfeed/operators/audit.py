@@ -87,8 +87,8 @@ def coercion_anomalies(upserts: DataFrame, spec: CollectionSpec = DEFAULT_SPEC)
     """One row per (change, column) where lenient conversion substituted a value.
 
     Kinds: ``null_as_text`` and ``container_as_text`` for text columns, ``date_default``
-    and ``version_default`` when a number was needed but the member is neither a number, a
-    boolean nor numeric text, ``version_overflow`` when the version does not fit a tinyint,
+    and ``version_default`` when a number was needed but the member is neither a number of 64
+    bits, a boolean nor such a number as text, ``version_overflow`` when the version does not fit a tinyint,
     and ``boolean_default`` when the flag is none of a boolean, an integer or a string that
     trims to true or false.
     """
@@ -99,7 +99,8 @@ def coercion_anomalies(upserts: DataFrame, spec: CollectionSpec = DEFAULT_SPEC)
 
     def numeric(v, t):
         text = F.try_variant_get(v, "$", "string")
-        return t.isin("number", "boolean") | ((t == "string") & J.text_to_long(text).isNotNull())
+        return ((t == "boolean") | ((t == "number") & F.try_variant_get(v, "$", "bigint").isNotNull())
+                | ((t == "string") & J.text_to_long(text).isNotNull()))
 
     cases = []
     for column, _ in spec.text_columns:
@@ -109,17 +110,19 @@ def coercion_anomalies(upserts: DataFrame, spec: CollectionSpec = DEFAULT_SPEC)
     for column, _ in spec.date_columns:
         v, t = m(column)
         cases.append((column, F.when(~numeric(v, t), "date_default"), v))
-    vcol, _ = spec.version_column
-    v, t = m(vcol)
-    version_int = J.small_int(J.lenient_long(v, t), 32)
-    kind = (F.when(~numeric(v, t), "version_default")
-            .when(J.small_int(version_int, 8).isNull(), "version_overflow"))
-    cases.append((vcol, kind, v))
-    fcol, _ = spec.flag_column
-    v, t = m(fcol)
-    trimmed = J.trim_controls(F.try_variant_get(v, "$", "string"))
-    usable = (t == "boolean") | J.is_integral(v) | ((t == "string") & trimmed.isin("true", "false"))
-    cases.append((fcol, F.when(~usable, "boolean_default"), v))
+    if spec.version_column:
+        vcol, _ = spec.version_column
+        v, t = m(vcol)
+        version_int = J.small_int(J.lenient_long(v, t), 32)
+        kind = (F.when(~numeric(v, t), "version_default")
+                .when(J.small_int(version_int, 8).isNull(), "version_overflow"))
+        cases.append((vcol, kind, v))
+    if spec.flag_column:
+        fcol, _ = spec.flag_column
+        v, t = m(fcol)
+        trimmed = J.trim_controls(F.try_variant_get(v, "$", "string"))
+        usable = (t == "boolean") | J.is_integral(v) | ((t == "string") & trimmed.isin("true", "false"))
+        cases.append((fcol, F.when(~usable, "boolean_default"), v))
 
     items = F.array(*[F.struct(F.lit(c).alias("column"), k.alias("kind"), F.to_json(v).alias("raw_value"))
                       for c, k, v in cases])
@@ -145,8 +148,8 @@ def field_value_history(upserts: DataFrame, spec: CollectionSpec = DEFAULT_SPEC,
                         buckets: int = 4096) -> DataFrame:
     """Each change of a dynamic field's value per key, over the key's upserts in seq order.
 
-    Values are compact JSON of the parsed value (object members sorted), so equal JSON
-    compares equal whatever its spelling. An absent field counts as NULL.
+    Values are compact JSON of the parsed value (object members sorted), and numbers compare by
+    value, so equal JSON compares equal whatever its spelling. An absent field counts as NULL.
     """
     fields = shred.split_dynamic_fields(upserts, spec)
     prev = ordered.previous_value(fields, "oid", "seq", buckets)
@@ -157,7 +160,7 @@ def field_value_history(upserts: DataFrame, spec: CollectionSpec = DEFAULT_SPEC,
     exploded = pairs.select("oid", "seq", "fields", "_prev_fields", F.explode(names).alias("name"))
     value = F.try_element_at("fields", F.col("name"))
     prev_value = F.try_element_at("_prev_fields", F.col("name"))
-    changed = exploded.filter(~value.eqNullSafe(prev_value))
+    changed = exploded.filter(~J.same_json(value, prev_value))
     return changed.select("oid", "name", "seq", value.alias("value"), prev_value.alias("prev_value"))
 
 

@@ -37,16 +37,11 @@ def with_fields(upserts: DataFrame, spec: CollectionSpec = DEFAULT_SPEC) -> Data
     return upserts.withColumn("_fields", dynamic_fields(F.col("doc"), spec))
 
 
-def _member_cols(spec: CollectionSpec) -> list[tuple[str, str]]:
-    return (list(spec.text_columns) + list(spec.date_columns)
-            + [spec.version_column, spec.flag_column])
-
-
 def stage_members(df: DataFrame, spec: CollectionSpec = DEFAULT_SPEC) -> DataFrame:
     """Adds each projected member of ``doc`` as a VARIANT column ``_m_<column>`` with its JSON
     type in ``_m_<column>_t``; ``main_columns`` reads these."""
     doc = F.col("doc")
-    return J.with_types(df, {f"_m_{c}": J.member(doc, name) for c, name in _member_cols(spec)})
+    return J.with_types(df, {f"_m_{c}": J.member(doc, name) for c, name in spec.members})
 
 
 def main_columns(spec: CollectionSpec = DEFAULT_SPEC, coercion: str = LENIENT) -> list[Column]:
@@ -64,12 +59,14 @@ def main_columns(spec: CollectionSpec = DEFAULT_SPEC, coercion: str = LENIENT) -
         exprs[column] = text(*m(column))
     for column, _ in spec.date_columns:
         exprs[column] = J.epoch_millis_to_local(to_long(*m(column)), spec.utc_offset_minutes)
-    vcol, _ = spec.version_column
-    version_int = to_long(*m(vcol))
-    version_int = J.small_int(version_int, 32) if coercion == LENIENT else version_int
-    exprs[vcol] = J.small_int(version_int, 8)
-    fcol, _ = spec.flag_column
-    exprs[fcol] = flag(*m(fcol))
+    if spec.version_column:
+        vcol, _ = spec.version_column
+        version_int = to_long(*m(vcol))
+        version_int = J.small_int(version_int, 32) if coercion == LENIENT else version_int
+        exprs[vcol] = J.small_int(version_int, 8)
+    if spec.flag_column:
+        fcol, _ = spec.flag_column
+        exprs[fcol] = flag(*m(fcol))
     return [exprs[c].alias(c) for c in spec.main_columns if c != "oid"]
 
 
@@ -101,15 +98,6 @@ def delete_tombstones(deletes: DataFrame) -> DataFrame:
     return deletes.select("seq", "oid", F.lit(1).alias("__op"))
 
 
-def tag_operations(upserts: DataFrame, deletes: DataFrame, spec: CollectionSpec = DEFAULT_SPEC,
-                   coercion: str = LENIENT) -> DataFrame:
-    """Main-table change rows: upserts with ``__op`` 0, tombstones with ``__op`` 1 and NULL
-    in every other column. Nothing is merged here."""
-    main = project_main_rows(upserts, spec, coercion).withColumn("__op", F.lit(0))
-    ordered = ["seq", "__op", "oid", *[c for c in main.columns if c not in ("seq", "__op", "oid")]]
-    return main.select(*ordered).unionByName(delete_tombstones(deletes), allowMissingColumns=True)
-
-
 def split_dynamic_fields(upserts: DataFrame, spec: CollectionSpec = DEFAULT_SPEC) -> DataFrame:
     """Each document's dynamic fields as a map of name to compact JSON text."""
     staged = with_fields(upserts, spec)

@@ -8,38 +8,40 @@ It is not a pivot: a document with three dynamic fields gives three rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from splitfeed.functions import json_values as J
 from splitfeed.operators.skew import salted_left_join
 from splitfeed.spec import DEFAULT_SPEC, CollectionSpec
 
-MAIN_WIDE_COLUMNS = ["oid", "_class", "corpId", "_delete", "effectDate", "effectVersion", "empId",
-                     "gmtCreate", "gmtModified", "invalidDate", "operate", "operateType", "syncDingTalk"]
-
-
 def unnest_ref_keys(main: DataFrame) -> DataFrame:
     """One row per (main row, element of refKey) with ``_key`` the element; an empty or NULL
     refKey gives no row (inner expansion)."""
     return main.select("*", F.explode("refKey").alias("_key"))
 
 
-def extract_members(detail: DataFrame, spec: CollectionSpec = DEFAULT_SPEC,
-                    offset_minutes: int | None = None) -> DataFrame:
-    """The detail table with its value parsed once and the configured members extracted."""
-    parsed = detail.select("*", F.try_parse_json(F.col("value")).alias("_v"))
+def _extracted(spec: CollectionSpec, offset_minutes: int | None = None) -> list[Column]:
+    """The configured members of the parsed value ``_v``, unnamed, in order."""
     cols = []
     for ex in spec.extractions:
         v = J.member(F.col("_v"), *ex.path.split("."))
         if ex.kind == "time":
             offset = spec.utc_offset_minutes if offset_minutes is None else offset_minutes
-            cols.append(J.epoch_millis_to_local_text(J.member_millis(v), offset).alias(ex.column))
+            cols.append(J.epoch_millis_to_local_text(J.member_millis(v), offset))
         elif ex.kind == "text":
-            cols.append(J.member_text(v).alias(ex.column))
+            cols.append(J.member_text(v))
         else:
             raise ValueError(f"unknown extraction kind {ex.kind!r}")
-    return parsed.select(*[c for c in detail.columns], *cols)
+    return cols
+
+
+def extract_members(detail: DataFrame, spec: CollectionSpec = DEFAULT_SPEC,
+                    offset_minutes: int | None = None) -> DataFrame:
+    """The detail table with its value parsed once and the configured members extracted."""
+    parsed = detail.select("*", F.try_parse_json(F.col("value")).alias("_v"))
+    cols = [c.alias(ex.column) for c, ex in zip(_extracted(spec, offset_minutes), spec.extractions)]
+    return parsed.select(*detail.columns, *cols)
 
 
 def left_join_details(main: DataFrame, detail: DataFrame, max_hot_keys: int = 10000,
@@ -59,12 +61,14 @@ def wide_view(main: DataFrame, detail: DataFrame, spec: CollectionSpec = DEFAULT
     """One row per (main row, refKey element, matching detail row); an element without a
     detail row gives one row with NULL detail columns.
 
-    Columns: the 13 main columns other than ``refKey``, ``name``, then one column per
-    configured extraction, in order.
+    Columns: the layout's main columns other than ``refKey``, ``name``, then one column per
+    configured extraction, in order. Extractions may bear any name, also that of another column.
     """
-    left = unnest_ref_keys(main).select(*MAIN_WIDE_COLUMNS, "_key")
-    extracted = extract_members(detail, spec)
-    ex_cols = [ex.column for ex in spec.extractions]
-    right = extracted.select(F.col("id").alias("_id"), "name", *ex_cols)
+    main_cols, extracted = spec.main_columns, _extracted(spec)
+    left = unnest_ref_keys(main).select(*[F.col(c).alias(f"_m{i}") for i, c in enumerate(main_cols)], "_key")
+    right = (detail.select("id", "name", F.try_parse_json(F.col("value")).alias("_v"))
+             .select(F.col("id").alias("_id"), F.col("name").alias("_name"),
+                     *[c.alias(f"_x{i}") for i, c in enumerate(extracted)]))
     joined = salted_left_join(left, right, "_key", "_id", max_hot_keys, min_rows)
-    return joined.select(*MAIN_WIDE_COLUMNS, "name", *ex_cols)
+    return joined.select(*[F.col(f"_m{i}").alias(c) for i, c in enumerate(main_cols)], F.col("_name").alias("name"),
+                         *[F.col(f"_x{i}").alias(ex.column) for i, ex in enumerate(spec.extractions)])

@@ -15,7 +15,7 @@ from splitfeed.operators import apply, decode, shred, widen
 from splitfeed.plans import replicate as rep
 from splitfeed.plans.storage import new_run_dir, staged_table
 from splitfeed.sources.tables import Tables
-from splitfeed.spec import DEFAULT_SPEC
+from splitfeed.spec import DEFAULT_SPEC, DIRECTORY_SPEC
 
 MAIN_OUT = ["seq", "oid", "_class", "corpId", "_delete", "effectDate", "effectVersion", "empId",
             "gmtCreate", "gmtModified", "invalidDate", "operate", "operateType", "syncDingTalk", "refKey"]
@@ -234,6 +234,12 @@ def cdc_wide_view(spark: SparkSession, folder: str) -> DataFrame:
     return widen.wide_view(spark.read.parquet(replica.main), spark.read.parquet(replica.detail))
 
 
+def custom_layout_wide_view(spark: SparkSession, folder: str, layout=DIRECTORY_SPEC) -> DataFrame:
+    """Replicate and widen the collection under a column layout of the caller's own."""
+    replica = _replicate(spark, folder, "custom_layout_wide_view", spec=layout)
+    return widen.wide_view(spark.read.parquet(replica.main), spark.read.parquet(replica.detail), layout)
+
+
 def cdc_wide_view_current(spark: SparkSession, folder: str) -> DataFrame:
     """Replicate, then widen with only the latest stored value of each detail id."""
     replica = _replicate(spark, folder, "cdc_wide_view_current")

@@ -47,8 +47,9 @@ class CollectionSpec:
         ("gmtModified", "gmtModified_$date"),
         ("invalidDate", "invalidDate_$date"),
     )
-    version_column: tuple[str, str] = ("effectVersion", "effectVersion")
-    flag_column: tuple[str, str] = ("syncDingTalk", "syncDingTalk")
+    # a layout may do without these two
+    version_column: tuple[str, str] | None = ("effectVersion", "effectVersion")
+    flag_column: tuple[str, str] | None = ("syncDingTalk", "syncDingTalk")
     # known members that are neither projected nor dynamic
     ignored: tuple[str, ...] = ("_id_$oid",)
     # local time = UTC + this many minutes (fixed offset, independent of the session zone)
@@ -64,12 +65,15 @@ class CollectionSpec:
         Extraction("mainDepartment", "mainDepartment", "text"),
     )
 
+    @property
+    def members(self) -> list[tuple[str, str]]:
+        """(column, document member) of every typed column."""
+        return [*self.text_columns, *self.date_columns, *filter(None, (self.version_column, self.flag_column))]
+
     @property
     def projected_members(self) -> list[str]:
         """Document members that every upsert must carry (JSON null counts as present)."""
-        cols = list(self.text_columns) + list(self.date_columns)
-        cols += [self.version_column, self.flag_column]
-        return [member for _, member in cols]
+        return [member for _, member in self.members]
 
     @property
     def known_members(self) -> list[str]:
@@ -82,8 +86,7 @@ class CollectionSpec:
         order = ["_class", "corpId", "_delete", "effectDate", "effectVersion", "empId",
                  "gmtCreate", "gmtModified", "invalidDate", "operate", "operateType",
                  "syncDingTalk"]
-        declared = ([c for c, _ in self.text_columns] + [c for c, _ in self.date_columns]
-                    + [self.version_column[0], self.flag_column[0]])
+        declared = [c for c, _ in self.members]
         ordered = [c for c in order if c in declared]
         ordered += [c for c in declared if c not in ordered]
         return ["oid", *ordered]
@@ -98,6 +101,17 @@ class CollectionSpec:
 
 DEFAULT_SPEC = CollectionSpec()
 
+#: A narrow layout for staff directories: who, which company and since when. All other members,
+#: but for the ignored ones, are dynamic fields.
+DIRECTORY_SPEC = CollectionSpec(
+    text_columns=(("employee", "empId"), ("company", "corpId")),
+    date_columns=(("created", "gmtCreate_$date"),),
+    version_column=None, flag_column=None,
+    ignored=("_id_$oid", "_class", "delete"),
+    extractions=(Extraction("city", "address.city", "text"), Extraction("main_department", "mainDepartment", "text"),
+                 Extraction("employee_type", "employeeType", "text")),
+)
+
 # Reject reasons, in the order in which they are tested.
 MALFORMED_ENVELOPE = "malformed_envelope"
 UNSUPPORTED_OPERATION = "unsupported_operation"
