@@ -18,7 +18,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from .worker_cache import WorkerCache
+from .worker_cache import WorkerCache, keep_latest
 
 LETTER, NUMBER, SPACE, OTHER = range(4)
 #: Characters of text handled at once; bounds the memory of the split's working arrays.
@@ -170,7 +170,6 @@ class TextEncoder:
         return np.concatenate(out)
 
 
-@functools.lru_cache(maxsize=2)
 def text_encoder(path: str) -> TextEncoder:
-    """One encoder per worker process and tokenizer file, kept with its memory between tasks."""
-    return TextEncoder(path)
+    """The worker's encoder for a tokenizer file, kept with its memory between tasks."""
+    return keep_latest(("encoder", path), lambda: TextEncoder(path))

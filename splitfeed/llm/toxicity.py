@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from .components import small_side, stored
 from .pretokens import split_pretokens, windows
-from .worker_cache import WorkerCache
+from .worker_cache import WorkerCache, keep_latest
 
 ORDER = 8
 DISCOUNT = 0.9
@@ -143,9 +143,8 @@ class ToxicityModel:
 
         @F.pandas_udf("double")
         def evidence(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-            if key not in _FITTED:
-                _FITTED.clear()
-                _FITTED[key] = WorkerCache(lambda words: [models.value.evidence(w) for w in words])
+            memory = keep_latest(("toxicity", key), lambda: WorkerCache(
+                lambda words: [models.value.evidence(w) for w in words]))
             for batch in batches:
                 found = [np.zeros(0)]
                 for texts in windows(pa.array(batch, pa.large_string(), from_pandas=True)):
@@ -153,7 +152,7 @@ class ToxicityModel:
                     known = [w.strip() for w in words.dictionary.to_pylist()]
                     letters = np.array([w.isalpha() for w in known], bool)
                     distinct = list({w for w in known if w.isalpha()})
-                    value = dict(zip(distinct, _FITTED[key].get_all(distinct)))
+                    value = dict(zip(distinct, memory.get_all(distinct)))
                     of_word = np.array([value.get(w, 0.0) for w in known] + [0.0])
                     index = words.indices.to_numpy(zero_copy_only=False)
                     ends = np.concatenate([[0], np.cumsum(counts)])
@@ -184,10 +183,6 @@ class ToxicityModel:
             self.slope, self.middle = float(w[0]), float(-w[1] / w[0])
 
 
-#: The word memory of the model that this worker process used last.
-_FITTED: dict[str, WorkerCache] = {}
-
-
 def fit_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     """Fit on all rows of ``docs`` (``doc_id, text``) that ``labels`` (``doc_id, toxic`` 0 or 1) marks.
 

@@ -5,6 +5,22 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable
 
 
+#: What this worker process keeps between tasks; one object at a time.
+_KEPT: dict = {}
+
+
+def keep_latest(key: object, make: Callable[[], object]) -> object:
+    """The object that ``make`` builds for ``key``, kept in the worker process between tasks.
+
+    An object kept under another key is let go first, so that a worker that served one operator
+    does not hold its memory while it serves the next.
+    """
+    if key not in _KEPT:
+        _KEPT.clear()
+        _KEPT[key] = make()
+    return _KEPT[key]
+
+
 class WorkerCache:
     """Remembers computed values in two generations of at most ``size`` keys each.
 
