@@ -15,7 +15,6 @@ from collections import Counter, defaultdict
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
@@ -32,6 +31,8 @@ DOUBT = 4.0
 #: The model keeps the most frequent letter sequences, at most this many; others fall back.
 MAX_GRAMS = 400_000
 THRESHOLD = 0.3
+#: Characters scored at once. The models take much of a worker's memory, so this is kept small.
+SCORED_CHARS = 1_000_000
 
 
 def _words(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
@@ -141,13 +142,13 @@ class ToxicityModel:
         """Evidence per word, on a logarithmic scale from log(0.001), which means none."""
         models, key = self.models, self.key
 
-        @F.pandas_udf("double")
-        def evidence(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        @F.arrow_udf("double")
+        def evidence(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             memory = keep_latest(("toxicity", key), lambda: WorkerCache(
                 lambda words: [models.value.evidence(w) for w in words]))
             for batch in batches:
                 found = [np.zeros(0)]
-                for texts in windows(pa.array(batch, pa.large_string(), from_pandas=True)):
+                for texts in windows(batch, SCORED_CHARS):
                     words, counts = _words(texts)
                     known = [w.strip() for w in words.dictionary.to_pylist()]
                     letters = np.array([w.isalpha() for w in known], bool)
@@ -159,7 +160,7 @@ class ToxicityModel:
                     sums = np.diff(np.concatenate([[0], np.cumsum(of_word[index])])[ends])
                     n = np.diff(np.concatenate([[0], np.cumsum(np.append(letters, False)[index])])[ends])
                     found.append(np.log(np.maximum(sums / np.maximum(n, 1), 0) + 0.001))
-                yield pd.Series(np.concatenate(found))
+                yield pa.array(np.concatenate(found))
 
         return evidence(text)
 
