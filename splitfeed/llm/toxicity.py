@@ -4,6 +4,9 @@ Both are Kneser-Ney models over the letters of words: a letter's probability dep
 seven letters before it, and what is rare in a class falls back on counts that both classes
 share. So a word never seen before still counts as toxic if its stem is. A document's evidence
 is the difference of the two log-likelihoods, per word; a logistic curve turns it into a score.
+
+The models keep every letter sequence of the labelled documents, however rare. Sequences are known
+by 64-bit hashes; equal hashes are taken for equal sequences.
 """
 
 from __future__ import annotations
@@ -11,13 +14,12 @@ from __future__ import annotations
 import functools
 import math
 import uuid
-from collections import Counter, defaultdict
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from .components import small_side, stored
@@ -28,8 +30,6 @@ ORDER = 8
 DISCOUNT = 0.9
 #: A word whose log-likelihoods differ by less says nothing; this much is taken off the others.
 DOUBT = 4.0
-#: The model keeps the most frequent letter sequences, at most this many; others fall back.
-MAX_GRAMS = 400_000
 THRESHOLD = 0.3
 #: Characters scored at once. The models take much of a worker's memory, so this is kept small.
 SCORED_CHARS = 1_000_000
@@ -57,84 +57,116 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                  pa.array(np.bincount(index, minlength=n) - bad, pa.int64())], ["word", "toxic", "ordinary"])
 
 
-def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    toxic, ordinary = Counter(), Counter()
+class Sequences:
+    """Hashes of the letter sequences in words, each word with a mark before and after it."""
+
+    def __init__(self, words: list[str]):
+        length = np.fromiter(map(len, words), np.int64, len(words)) + 2
+        letters = np.frombuffer("".join(f"^{w}$" for w in words).encode("utf-32-le"), np.uint32).astype(np.uint64)
+        self.word = np.repeat(np.arange(len(words)), length)
+        #: How many letters of its word stand before each letter.
+        self.before = np.arange(len(letters)) - np.repeat(np.cumsum(length) - length, length)
+        #: For each size the hash of the sequence that ends at each letter, made of its context's and the letter.
+        self.ending = [np.zeros(len(letters), np.uint64)]
+        for _ in range(ORDER):
+            x = np.roll(self.ending[-1], 1) + (letters + np.uint64(1)) * np.uint64(0x9E3779B97F4A7C15)
+            x = (x ^ (x >> np.uint64(31))) * np.uint64(0xD6E8FEB86659FD93)
+            x = (x ^ (x >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9)
+            self.ending.append(x ^ (x >> np.uint64(32)))
 
-    def counted() -> pa.RecordBatch:
-        grams = list(toxic.keys() | ordinary.keys())
-        return pa.RecordBatch.from_arrays(
-            [pa.array(grams, pa.string()), pa.array([toxic[g] for g in grams], pa.int64()),
-             pa.array([ordinary[g] for g in grams], pa.int64())], ["gram", "toxic", "ordinary"])
+    def hashes(self, size: int, ends: np.ndarray) -> np.ndarray:
+        return self.ending[size][ends].view(np.int64)
 
+
+def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for word, bad, good in zip(*(c.to_pylist() for c in batch.columns)):
-            marked = f"^{word}$"
-            for end in range(2, len(marked) + 1):
-                for begin in range(max(0, end - ORDER), end):
-                    gram = marked[begin:end]
-                    if bad:
-                        toxic[gram] += bad
-                    if good:
-                        ordinary[gram] += good
-        if len(toxic) + len(ordinary) > 500_000:
-            yield counted()
-            toxic, ordinary = Counter(), Counter()
-    yield counted()
+        found = Sequences(batch.column("word").to_pylist())
+        counts = [batch.column(c).to_numpy() for c in ("toxic", "ordinary")]
+        for size in range(1, ORDER + 1):
+            ends = np.flatnonzero(found.before >= max(size - 1, 1))
+            gram, at, index = np.unique(found.hashes(size, ends), return_index=True, return_inverse=True)
+            sums = [np.bincount(index, c[found.word[ends]], len(gram)).astype(np.int64) for c in counts]
+            first = ends[at]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(gram), pa.array(found.hashes(size - 1, first - 1)), pa.array(found.hashes(size - 1, first)),
+                 pa.array(np.full(len(gram), size, np.int32)), pa.array(found.before[first] == size - 1),
+                 *map(pa.array, sums)], ["gram", "context", "rest", "size", "initial", "toxic", "ordinary"])
+
+
+def letter_models(words: DataFrame) -> LetterModels:
+    """Both models from all letter sequences of ``words`` (``word, toxic, ordinary``: occurrences)."""
+    key = ["gram", "context", "rest", "size", "initial"]
+    grams = stored(words.mapInArrow(_count_grams, "gram long, context long, rest long, size int, initial boolean, "
+                                                  "toxic long, ordinary long")
+                   .groupBy(key).agg(F.sum("toxic").alias("toxic"), F.sum("ordinary").alias("ordinary")))
+    # Both classes share the fallback: in how many different sequences a letter follows its context.
+    shared = grams.filter("size > 1").groupBy(F.col("rest").alias("gram")).agg(F.count("*").alias("shared"))
+    same = Window.partitionBy("context")
+
+    def of_class(n: str) -> tuple[F.Column, F.Column]:
+        """A letter's own probability in its context, and the weight of the fallback there."""
+        total, kinds = F.sum(n).over(same), F.sum((F.col(n) > 0).cast("long")).over(same)
+        return (F.greatest(F.col(n) - DISCOUNT, F.lit(0.0)) / F.greatest(total, F.lit(1)),
+                F.when(total > 0, F.least(DISCOUNT * kinds, total) / total).otherwise(1.0))
+
+    (toxic, toxic_rest), (ordinary, ordinary_rest) = of_class("toxic"), of_class("ordinary")
+    total = F.sum("shared").over(same)
+    terms = stored(grams.join(shared, "gram", "left").select(
+        *key, toxic.alias("toxic"), toxic_rest.alias("toxic_rest"),
+        ordinary.alias("ordinary"), ordinary_rest.alias("ordinary_rest"),
+        (F.greatest(F.col("shared") - 0.75, F.lit(0.0)) / total).alias("own"),
+        (0.75 * F.count("shared").over(same) / total).alias("lower")))
+    fallback = terms.filter("size = 1").select("gram", (F.col("own") + F.col("lower") / 200).alias("p"))
+    seen = []
+    for size in range(2, ORDER + 1):
+        level = stored(terms.filter(F.col("size") == size).join(fallback.toDF("rest", "p"), "rest"))
+        fallback = level.filter("not initial").select("gram", (F.col("own") + F.col("lower") * F.col("p")).alias("p"))
+        seen.append(level if size == ORDER else level.filter("initial"))
+    seen = functools.reduce(DataFrame.union, seen)
+    unseen = seen.groupBy("context").agg(F.first(F.log("toxic_rest") - F.log("ordinary_rest")).alias("value"))
+    return LetterModels(
+        seen.select("gram", F.log(F.col("toxic") + F.col("toxic_rest") * F.col("p"))
+                    - F.log(F.col("ordinary") + F.col("ordinary_rest") * F.col("p"))).toArrow(),
+        unseen.filter("value != 0").toArrow())
 
 
 class LetterModels:
     """Both models, reduced to what scoring needs: for each letter sequence the difference of
     its log-probabilities, and for each context the difference for letters not seen there. (Both
-    classes fall back on the same shared probability, which cancels out.)"""
-
-    def __init__(self, grams: list[tuple[str, int, int]]):
-        totals, kinds = defaultdict(lambda: [0, 0]), defaultdict(lambda: [0, 0])
-        shared, shared_total, shared_kinds = Counter(), Counter(), Counter()
-        for gram, *counts in grams:
-            for c in (0, 1):
-                totals[gram[:-1]][c] += counts[c]
-                kinds[gram[:-1]][c] += counts[c] > 0
-            if len(gram) > 1:
-                shared[gram[1:]] += 1  # different letters before it, in either class
-        for gram, n in shared.items():
-            shared_total[gram[:-1]] += n
-            shared_kinds[gram[:-1]] += 1
-
-        @functools.cache
-        def backoff(gram: str) -> float:
-            lower = backoff(gram[1:]) if len(gram) > 1 else 1 / 200
-            total = shared_total.get(gram[:-1], 0)
-            if not total:
-                return lower
-            return (max(shared.get(gram, 0) - 0.75, 0) + 0.75 * shared_kinds[gram[:-1]] * lower) / total
-
-        self.unseen: dict[str, float] = {}
-        weights = {}
-        for context, total in totals.items():
-            weights[context] = [min(DISCOUNT * k, t) / t if t else 1.0 for k, t in zip(kinds[context], total)]
-            self.unseen[context] = math.log(weights[context][0]) - math.log(weights[context][1])
-        self.seen: dict[str, float] = {}
-        for gram, *counts in grams:
-            context, lower = gram[:-1], backoff(gram[1:]) if len(gram) > 1 else 1 / 200
-            bad, good = (max(n - DISCOUNT, 0) / max(t, 1) + weight * lower
-                         for n, t, weight in zip(counts, totals[context], weights[context]))
-            self.seen[gram] = math.log(bad) - math.log(good)
-
-    def evidence(self, word: str) -> float:
-        """How much likelier the word is in toxic documents, as a difference of logarithms."""
-        marked, seen, unseen, total = f"^{word}$", self.seen, self.unseen, 0.0
-        for end in range(2, len(marked) + 1):
-            gram = marked[max(0, end - ORDER):end]
-            known = seen.get(gram)
-            total += unseen.get(gram[:-1], 0.0) if known is None else known
-        return math.copysign(max(abs(total) - DOUBT, 0.0), total)
+    classes fall back on the same shared probability, which cancels out.) Each takes 16 bytes."""
+
+    def __init__(self, seen: pa.Table, unseen: pa.Table):
+        self.seen, self.unseen = self._sorted(seen), self._sorted(unseen)
+
+    @staticmethod
+    def _sorted(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+        keys, values = (c.to_numpy() for c in table.columns)
+        order = np.argsort(keys)
+        return np.append(keys[order], np.iinfo(np.int64).max), np.append(values[order], 0.0)
+
+    def evidence(self, words: list[str]) -> list[float]:
+        """How much likelier each word is in toxic documents, as a difference of logarithms."""
+        found = Sequences(words)
+        total = np.zeros(len(words))
+        for size in range(2, ORDER + 1):
+            ends = np.flatnonzero(found.before >= size - 1 if size == ORDER else found.before == size - 1)
+            value = np.zeros(len(ends))
+            unknown = np.ones(len(ends), bool)
+            for (keys, values), wanted in ((self.seen, found.hashes(size, ends)),
+                                           (self.unseen, found.hashes(size - 1, ends - 1))):
+                at = np.searchsorted(keys, wanted[unknown])
+                hit = keys[at] == wanted[unknown]
+                value[unknown] = np.where(hit, values[at], 0.0)
+                unknown[unknown] = ~hit
+            total += np.bincount(found.word[ends], value, len(words))
+        return np.copysign(np.maximum(np.abs(total) - DOUBT, 0.0), total).tolist()
 
 
 class ToxicityModel:
     """A fitted model; ``evidence`` and ``score`` give columns for a text column."""
 
-    def __init__(self, spark: SparkSession, grams: list[tuple[str, int, int]]):
-        self.models = spark.sparkContext.broadcast(LetterModels(grams))
+    def __init__(self, spark: SparkSession, models: LetterModels):
+        self.models = spark.sparkContext.broadcast(models)
         self.slope, self.middle = 2.0, math.log(0.02)
         self.key = uuid.uuid4().hex
 
@@ -144,8 +176,7 @@ class ToxicityModel:
 
         @F.arrow_udf("double")
         def evidence(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            memory = keep_latest(("toxicity", key), lambda: WorkerCache(
-                lambda words: [models.value.evidence(w) for w in words]))
+            memory = keep_latest(("toxicity", key), lambda: WorkerCache(models.value.evidence))
             for batch in batches:
                 found = [np.zeros(0)]
                 for texts in windows(batch, SCORED_CHARS):
@@ -195,16 +226,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     words = (labelled.select("text", "toxic").mapInArrow(_count_words, "word string, toxic long, ordinary long")
              .groupBy("word").agg(F.sum("toxic").alias("toxic"), F.sum("ordinary").alias("ordinary"))
              .filter(F.col("word").rlike(r"^\p{L}+$")))
-    grams = stored(words.mapInArrow(_count_grams, "gram string, toxic long, ordinary long")
-                   .groupBy("gram").agg(F.sum("toxic").alias("toxic"), F.sum("ordinary").alias("ordinary")))
-    n = F.least(F.col("toxic") + F.col("ordinary"), F.lit(100_000))
-    kept, least = 0, 1
-    for row in grams.groupBy(n.alias("n")).count().orderBy(F.desc("n")).toLocalIterator():
-        kept += row["count"]
-        if kept > MAX_GRAMS:
-            least = row.n + 1
-            break
-    model = ToxicityModel(spark, [tuple(r) for r in grams.filter(n >= least).toPandas().itertuples(index=False)])
+    model = ToxicityModel(spark, letter_models(words))
     bins = (labelled.select(F.round(model.evidence("text"), 1).alias("x"), "toxic").groupBy("x")
             .agg(F.sum("toxic").alias("bad"), F.sum(1 - F.col("toxic")).alias("good")).collect())
     if bins:

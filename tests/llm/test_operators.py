@@ -151,6 +151,21 @@ def test_toxicity_on_held_out_rows(spark):
     assert all(0 <= s.score < 0.3 for s in scores if s.doc_id >= 900)
 
 
+def test_toxicity_learns_rare_words_of_large_corpora(spark):
+    r = random.Random(4)
+    made_up = lambda n: ["".join(r.choices("abcdefghijklmnopqrstuvwxyz", k=9)) for _ in range(n)]
+    # The plain words alone have over 400,000 letter sequences; the common ones are in all kinds of text.
+    plain, common, rude = made_up(30_000), made_up(50), made_up(100)
+    rows = [(i, " ".join(plain[i % 300 * 100:][:100]), 0) for i in range(1200)]
+    for i in range(60):  # each made-up insult is in two toxic texts and in one to be scored
+        rows.append((2000 + i, " ".join(common + rude[i % 20 * 5:][:5]), 1 if i < 40 else None))
+        rows.append((3000 + i, " ".join(common), 0 if i < 40 else None))
+    data = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = toxicity.fit_toxicity(data.select("doc_id", "text"), data)
+    scores = data.filter("toxic is null").select("doc_id", model.score("text").alias("score")).collect()
+    assert all((s.score >= 0.3) == (s.doc_id < 3000) for s in scores)
+
+
 def test_url_rules_and_list(spark):
     urls = ["http://a.example.org/es/1", "HTTP://Example.ORG/en/12?q", "https://x.com/fr/", "https://x.com/de/#a",
             "https://www.x.net/bad/?a=1", "https://x.net/good", "notexample.org/es/", None, "", "https://notorg/x"]
