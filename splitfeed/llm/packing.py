@@ -26,6 +26,8 @@ TOKENIZER_FILE = "byte_bpe_50k.json"
 WINDOW_TOKENS = 16_000_000
 #: Branches that the search may try per window before it keeps the best solution so far.
 SEARCH_STEPS = 400
+#: Partial fillings that it may look at per such branch, on average over a window.
+FILLING_STEPS = 50
 
 Solution = list[tuple[tuple[int, ...], int]]  # lengths that share a sequence, and how many such sequences
 
@@ -61,19 +63,27 @@ def _dominated(filling: tuple[int, ...], waste: int, others: int) -> bool:
         one |= 1 << length
     if more & others:
         return True
-    sums = (one | more) & ~1
-    return any((sums << extra) & others for extra in range(1, waste + 1))
-
-
-def _fillings(counts: dict[int, int], lengths: list[int], gap: int, waste: int) -> Iterator[tuple[int, ...]]:
-    """Undominated ways to fill ``gap`` that leave at most ``waste``, longest pieces first."""
+    reach, width = ((one | more) & ~1) << 1, 1  # sums and 1 to ``width`` of the waste
+    while width < waste:
+        step = min(width, waste - width)
+        reach |= reach << step
+        width += step
+    return waste > 0 and bool(reach & others)
+
+
+def _fillings(counts: dict[int, int], lengths: list[int], gap: int, waste: int,
+              looks: Iterator[int]) -> Iterator[tuple[int, ...]]:
+    """Undominated ways to fill ``gap`` that leave at most ``waste`` and no room for another piece,
+    longest pieces first, until ``looks`` runs out."""
     present = sum(1 << n for n in lengths if counts[n])
     stack = [((), gap, 0)]
-    while stack:
+    while stack and next(looks, None) is not None:
         filling, left, at = stack.pop()
         usable = [i for i in range(at, len(lengths))
                   if lengths[i] <= left and counts[lengths[i]] > filling.count(lengths[i])]
-        if left <= waste and not _dominated(filling, left, present & ~sum(1 << n for n in set(filling))):
+        shortest = next((n for n in reversed(lengths) if counts[n] > filling.count(n)), gap + 1)
+        others = present & ~sum(1 << n for n in set(filling))
+        if left <= min(waste, shortest - 1) and not _dominated(filling, left, others):
             yield filling
         stack += [(filling + (lengths[i],), left - lengths[i], i) for i in reversed(usable[:40])]
 
@@ -84,6 +94,7 @@ def pack_lengths(counts: dict[int, int], capacity: int, steps: int = SEARCH_STEP
     used = sum(times for _, times in best)
     total = sum(n * c for n, c in counts.items())
     least = max(-(-total // capacity), sum(c for n, c in counts.items() if 2 * n > capacity))
+    looks = iter(range(steps * FILLING_STEPS))
     stack = [(dict(counts), [], 0, 0)]
     while stack and used > least and steps > 0:
         left, chosen, made, wasted = stack.pop()
@@ -93,13 +104,18 @@ def pack_lengths(counts: dict[int, int], capacity: int, steps: int = SEARCH_STEP
             if made < used:
                 best, used = chosen, made
             continue
+        if next(looks, None) is None:  # best fit places what the search has not come to
+            rest = best_fit(left, capacity)
+            if made + sum(times for _, times in rest) < used:
+                best = chosen + rest
+            break
         spare = (used - 1) * capacity - total - wasted
         if spare < 0:
             continue
         longest = lengths[0]
         left[longest] -= 1
         found = []
-        for i, filling in enumerate(_fillings(left, lengths, capacity - longest, min(spare, capacity // 8))):
+        for i, filling in enumerate(_fillings(left, lengths, capacity - longest, spare, looks)):
             found.append(filling)
             if len(found) == 3 or i > 50:
                 break

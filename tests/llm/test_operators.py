@@ -82,6 +82,8 @@ def test_packing_finds_the_fewest_sequences():
         items = sorted((r.randint(10, 60) for _ in range(r.randint(1, 8))), reverse=True)
         counts = {n: items.count(n) for n in items}
         assert sum(times for _, times in packing.pack_lengths(counts, 100)) == fewest(items)
+    # 1741 | 1024 + 614 + 410 | 819 + 614 + 614: one sequence stays 15 % empty
+    assert sum(times for _, times in packing.pack_lengths({1741: 1, 1024: 1, 819: 1, 614: 3, 410: 1}, 2048)) == 3
 
 
 def jaccard_classes(texts):
