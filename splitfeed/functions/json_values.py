@@ -31,6 +31,33 @@ def parse_json(text: Column) -> Column:
     return F.variant_get(F.get(whole, F.lit(0)), "$[0]", "variant")
 
 
+def parse_members(text: Column, *paths: str) -> Column:
+    """The VARIANT of a text that is one JSON value, also if objects in it repeat a member name.
+
+    VARIANT itself refuses repeated names. Such a text keeps only the members at ``paths`` (names separated by
+    dots), each with its last value.
+    """
+    tree: dict = {}
+    for path in sorted(paths, key=len):
+        node, names = tree, path.split(".")
+        for name in names[:-1]:
+            node = node.setdefault(name, {})
+            if node is None:
+                break
+        if node is not None:
+            node.setdefault(names[-1], None)
+
+    def declared(node: dict) -> str:
+        return ", ".join(f"`{name.replace('`', '``')}`: {'variant' if below is None else f'struct<{declared(below)}>'}"
+                         for name, below in node.items())
+
+    strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    wrapped = F.from_json(F.concat(F.lit("["), text, F.lit(f',{{"{_END}":true}}]')),
+                          f"array<struct<{declared(tree)}, `{_END}`: boolean>>", strict)
+    whole = F.filter(F.array(wrapped), lambda w: (F.size(w) == 2) & F.get(w, F.lit(1))[_END])
+    return F.coalesce(parse_json(text), F.to_variant_object(F.get(F.get(whole, F.lit(0)), F.lit(0))))
+
+
 def member_path(*names: str) -> str:
     """Variant path that reads nested members by exact name, e.g. ``$["a"]["$date"]``."""
     parts = []
@@ -182,14 +209,14 @@ def epoch_millis_to_local(ms: Column, offset_minutes: int = 480) -> Column:
     Uses plain arithmetic on TIMESTAMP_NTZ, so the session time zone has no influence.
     Values that a TIMESTAMP_NTZ cannot hold give NULL.
     """
-    shifted = ms + F.lit(offset_minutes * 60000).cast("bigint")
+    shifted = F.try_add(ms, F.lit(offset_minutes * 60000).cast("bigint"))
     return F.when(shifted.between(_MIN_MS, _MAX_MS),
                   F.timestamp_add("MILLISECOND", shifted, F.expr(_EPOCH_NTZ)))
 
 
 def epoch_millis_to_local_text(ms: Column, offset_minutes: int = 480) -> Column:
     """Epoch milliseconds rounded down to whole seconds, as ``yyyy-MM-dd HH:mm:ss`` local text."""
-    seconds_ms = ms - F.pmod(ms, F.lit(1000).cast("bigint"))
+    seconds_ms = F.try_subtract(ms, F.pmod(ms, F.lit(1000).cast("bigint")))
     return local_seconds_text(epoch_millis_to_local(seconds_ms, offset_minutes))
 
 

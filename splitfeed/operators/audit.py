@@ -88,7 +88,8 @@ def coercion_anomalies(upserts: DataFrame, spec: CollectionSpec = DEFAULT_SPEC)
 
     Kinds: ``null_as_text`` and ``container_as_text`` for text columns, ``date_default``
     and ``version_default`` when a number was needed but the member is neither a number of 64
-    bits, a boolean nor such a number as text, ``version_overflow`` when the version does not fit a tinyint,
+    bits, a boolean nor such a number as text, or when the date lies beyond what its column holds,
+    ``version_overflow`` when the version does not fit a tinyint,
     and ``boolean_default`` when the flag is none of a boolean, an integer or a string that
     trims to true or false.
     """
@@ -109,7 +110,8 @@ def coercion_anomalies(upserts: DataFrame, spec: CollectionSpec = DEFAULT_SPEC)
         cases.append((column, kind, v))
     for column, _ in spec.date_columns:
         v, t = m(column)
-        cases.append((column, F.when(~numeric(v, t), "date_default"), v))
+        date = J.epoch_millis_to_local(J.lenient_long(v, t), spec.utc_offset_minutes)
+        cases.append((column, F.when(~numeric(v, t) | date.isNull(), "date_default"), v))
     if spec.version_column:
         vcol, _ = spec.version_column
         v, t = m(vcol)

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from splitfeed.functions.json_values import json_type, member, parse_json, with_types
+from splitfeed.functions.json_values import json_type, member, parse_json, parse_members, with_types
 from splitfeed.spec import (BAD_DOCUMENT, DEFAULT_SPEC, MALFORMED_ENVELOPE, MISSING_FIELD,
                             MISSING_KEY, UNSUPPORTED_OPERATION, CollectionSpec)
 
@@ -37,10 +37,12 @@ def decode_envelopes(messages: DataFrame, spec: CollectionSpec = DEFAULT_SPEC) -
     ``op``, ``oid``, ``db``, ``coll``, ``key_doc`` (the parsed full document of an upsert
     or key document of a delete), ``doc`` (the document of an accepted upsert, else NULL)
     and ``reason``. The first failing test gives the reason: malformed envelope,
-    unsupported operation, bad document, missing key, missing projected field.
+    unsupported operation, bad document, missing key, missing projected field. Repeated member
+    names make a document bad, but not an envelope or a key document, where the last value counts.
     """
     base = list(messages.columns)
-    env = messages.select("*", parse_json(F.col("raw")).alias("_env"))
+    env = messages.select("*", parse_members(
+        F.col("raw"), "operationType", "fullDocument", "documentKey", "ns.db", "ns.coll").alias("_env"))
     e = F.col("_env")
     env = with_types(env, {"_op": member(e, "operationType"), "_full": member(e, "fullDocument"),
                            "_key": member(e, "documentKey")})
@@ -52,7 +54,7 @@ def decode_envelopes(messages: DataFrame, spec: CollectionSpec = DEFAULT_SPEC) -
         F.try_variant_get(e, '$["ns"]["db"]', "string").alias("db"),
         F.try_variant_get(e, '$["ns"]["coll"]', "string").alias("coll"),
         F.when(op.isin(*spec.upsert_ops), parse_json(full_text))
-         .when(op.isin(*spec.delete_ops), parse_json(key_text)).alias("key_doc"))
+         .when(op.isin(*spec.delete_ops), parse_members(key_text, f"{spec.key_member}.{spec.key_field}")).alias("key_doc"))
     kdoc = F.col("key_doc")
     present = F.array(*[member(kdoc, name).isNotNull() for name in spec.projected_members])
     staged = with_types(staged, {"_oid": member(kdoc, spec.key_member, spec.key_field)})

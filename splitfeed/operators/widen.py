@@ -36,10 +36,14 @@ def _extracted(spec: CollectionSpec, offset_minutes: int | None = None) -> list[
     return cols
 
 
+def _parsed(spec: CollectionSpec) -> Column:
+    return J.parse_members(F.col("value"), *(ex.path for ex in spec.extractions))
+
+
 def extract_members(detail: DataFrame, spec: CollectionSpec = DEFAULT_SPEC,
                     offset_minutes: int | None = None) -> DataFrame:
     """The detail table with its value parsed once and the configured members extracted."""
-    parsed = detail.select("*", F.try_parse_json(F.col("value")).alias("_v"))
+    parsed = detail.select("*", _parsed(spec).alias("_v"))
     cols = [c.alias(ex.column) for c, ex in zip(_extracted(spec, offset_minutes), spec.extractions)]
     return parsed.select(*detail.columns, *cols)
 
@@ -66,7 +70,7 @@ def wide_view(main: DataFrame, detail: DataFrame, spec: CollectionSpec = DEFAULT
     """
     main_cols, extracted = spec.main_columns, _extracted(spec)
     left = unnest_ref_keys(main).select(*[F.col(c).alias(f"_m{i}") for i, c in enumerate(main_cols)], "_key")
-    right = (detail.select("id", "name", F.try_parse_json(F.col("value")).alias("_v"))
+    right = (detail.select("id", "name", _parsed(spec).alias("_v"))
              .select(F.col("id").alias("_id"), F.col("name").alias("_name"),
                      *[c.alias(f"_x{i}") for i, c in enumerate(extracted)]))
     joined = salted_left_join(left, right, "_key", "_id", max_hot_keys, min_rows)

@@ -307,7 +307,7 @@ def json_nested_bigint(spark: SparkSession, folder: str) -> DataFrame:
     """Epoch milliseconds at onBoardingDate.$date and probationDate.$date of each detail value."""
     from splitfeed.functions import json_values as J
     d = Tables(spark, folder).org_history_detail()
-    v = F.try_parse_json(F.col("value"))
+    v = J.parse_members(F.col("value"), "onBoardingDate.$date", "probationDate.$date")
     return d.select("id", J.member_millis(J.member(v, "onBoardingDate", "$date")).alias("onboarding_ms"),
                     J.member_millis(J.member(v, "probationDate", "$date")).alias("probation_ms"))
 
