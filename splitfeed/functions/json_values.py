@@ -15,6 +15,7 @@ _INTEGRAL = ("BIGINT", "INT", "SMALLINT", "TINYINT")
 # Epoch milliseconds that a TIMESTAMP_NTZ, which counts microseconds in 64 bits, can hold.
 _MIN_MS = -9223372036854775
 _MAX_MS = 9223372036854775
+_DAY_MS = 86_400_000
 # Ends the array that ``parse_json`` wraps around a text; no text is expected to hold it.
 _END = "end of text 5f1c0e7a"
 _EPOCH_NTZ = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
@@ -203,21 +204,25 @@ def small_int(n: Column, bits: int = 8) -> Column:
     return F.when(n.between(lo, hi), n.cast(target))
 
 
-def epoch_millis_to_local(ms: Column, offset_minutes: int = 480) -> Column:
+def epoch_millis_to_local(ms: Column, zone: int | str = 480) -> Column:
     """Epoch milliseconds as a zone-less local date-time, exact to the millisecond.
 
-    Uses plain arithmetic on TIMESTAMP_NTZ, so the session time zone has no influence.
-    Values that a TIMESTAMP_NTZ cannot hold give NULL.
+    ``zone`` is a number of minutes ahead of UTC or the name of a region, whose offset at that instant counts; past
+    the last change that is listed for a region, its standing rule goes on. The session time zone has no
+    influence. Values that a TIMESTAMP_NTZ cannot hold give NULL, in a region also those within a day of its ends.
     """
-    shifted = F.try_add(ms, F.lit(offset_minutes * 60000).cast("bigint"))
+    if isinstance(zone, str):
+        utc = F.when(ms.between(_MIN_MS + _DAY_MS, _MAX_MS - _DAY_MS), F.timestamp_add("MILLISECOND", ms, F.expr(_EPOCH_NTZ)))
+        return F.convert_timezone(F.lit("UTC"), F.lit(zone), utc)
+    shifted = F.try_add(ms, F.lit(zone * 60000).cast("bigint"))
     return F.when(shifted.between(_MIN_MS, _MAX_MS),
                   F.timestamp_add("MILLISECOND", shifted, F.expr(_EPOCH_NTZ)))
 
 
-def epoch_millis_to_local_text(ms: Column, offset_minutes: int = 480) -> Column:
+def epoch_millis_to_local_text(ms: Column, zone: int | str = 480) -> Column:
     """Epoch milliseconds rounded down to whole seconds, as ``yyyy-MM-dd HH:mm:ss`` local text."""
     seconds_ms = F.try_subtract(ms, F.pmod(ms, F.lit(1000).cast("bigint")))
-    return local_seconds_text(epoch_millis_to_local(seconds_ms, offset_minutes))
+    return local_seconds_text(epoch_millis_to_local(seconds_ms, zone))
 
 
 def local_seconds_text(ts: Column) -> Column:

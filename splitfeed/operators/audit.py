@@ -110,7 +110,7 @@ def coercion_anomalies(upserts: DataFrame, spec: CollectionSpec = DEFAULT_SPEC)
         cases.append((column, kind, v))
     for column, _ in spec.date_columns:
         v, t = m(column)
-        date = J.epoch_millis_to_local(J.lenient_long(v, t), spec.utc_offset_minutes)
+        date = J.epoch_millis_to_local(J.lenient_long(v, t), spec.zone)
         cases.append((column, F.when(~numeric(v, t) | date.isNull(), "date_default"), v))
     if spec.version_column:
         vcol, _ = spec.version_column

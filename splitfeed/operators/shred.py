@@ -58,7 +58,7 @@ def main_columns(spec: CollectionSpec = DEFAULT_SPEC, coercion: str = LENIENT) -
     for column, _ in spec.text_columns:
         exprs[column] = text(*m(column))
     for column, _ in spec.date_columns:
-        exprs[column] = J.epoch_millis_to_local(to_long(*m(column)), spec.utc_offset_minutes)
+        exprs[column] = J.epoch_millis_to_local(to_long(*m(column)), spec.zone)
     if spec.version_column:
         vcol, _ = spec.version_column
         version_int = to_long(*m(vcol))

@@ -21,14 +21,13 @@ def unnest_ref_keys(main: DataFrame) -> DataFrame:
     return main.select("*", F.explode("refKey").alias("_key"))
 
 
-def _extracted(spec: CollectionSpec, offset_minutes: int | None = None) -> list[Column]:
-    """The configured members of the parsed value ``_v``, unnamed, in order."""
+def extracted(spec: CollectionSpec, value: Column) -> list[Column]:
+    """The configured members of a parsed detail value, unnamed, in order."""
     cols = []
     for ex in spec.extractions:
-        v = J.member(F.col("_v"), *ex.path.split("."))
+        v = J.member(value, *ex.path.split("."))
         if ex.kind == "time":
-            offset = spec.utc_offset_minutes if offset_minutes is None else offset_minutes
-            cols.append(J.epoch_millis_to_local_text(J.member_millis(v), offset))
+            cols.append(J.epoch_millis_to_local_text(J.member_millis(v), spec.zone))
         elif ex.kind == "text":
             cols.append(J.member_text(v))
         else:
@@ -40,11 +39,10 @@ def _parsed(spec: CollectionSpec) -> Column:
     return J.parse_members(F.col("value"), *(ex.path for ex in spec.extractions))
 
 
-def extract_members(detail: DataFrame, spec: CollectionSpec = DEFAULT_SPEC,
-                    offset_minutes: int | None = None) -> DataFrame:
+def extract_members(detail: DataFrame, spec: CollectionSpec = DEFAULT_SPEC) -> DataFrame:
     """The detail table with its value parsed once and the configured members extracted."""
     parsed = detail.select("*", _parsed(spec).alias("_v"))
-    cols = [c.alias(ex.column) for c, ex in zip(_extracted(spec, offset_minutes), spec.extractions)]
+    cols = [c.alias(ex.column) for c, ex in zip(extracted(spec, F.col("_v")), spec.extractions)]
     return parsed.select(*detail.columns, *cols)
 
 
@@ -68,11 +66,11 @@ def wide_view(main: DataFrame, detail: DataFrame, spec: CollectionSpec = DEFAULT
     Columns: the layout's main columns other than ``refKey``, ``name``, then one column per
     configured extraction, in order. Extractions may bear any name, also that of another column.
     """
-    main_cols, extracted = spec.main_columns, _extracted(spec)
+    main_cols, members = spec.main_columns, extracted(spec, F.col("_v"))
     left = unnest_ref_keys(main).select(*[F.col(c).alias(f"_m{i}") for i, c in enumerate(main_cols)], "_key")
     right = (detail.select("id", "name", _parsed(spec).alias("_v"))
              .select(F.col("id").alias("_id"), F.col("name").alias("_name"),
-                     *[c.alias(f"_x{i}") for i, c in enumerate(extracted)]))
+                     *[c.alias(f"_x{i}") for i, c in enumerate(members)]))
     joined = salted_left_join(left, right, "_key", "_id", max_hot_keys, min_rows)
     return joined.select(*[F.col(f"_m{i}").alias(c) for i, c in enumerate(main_cols)], F.col("_name").alias("name"),
                          *[F.col(f"_x{i}").alias(ex.column) for i, ex in enumerate(spec.extractions)])

@@ -247,6 +247,15 @@ def cdc_wide_view_current(spark: SparkSession, folder: str) -> DataFrame:
     return widen.wide_view(spark.read.parquet(replica.main), current)
 
 
+def regional_wide_view(spark: SparkSession, folder: str, zone: str = "America/New_York") -> DataFrame:
+    """Replicate and widen with all dates as wall-clock time of a named region, daylight saving included."""
+    if not spark.sparkContext._jvm.java.time.ZoneId.getAvailableZoneIds().contains(zone):
+        raise ValueError(f"unknown time zone region {zone!r}")
+    layout = DEFAULT_SPEC.in_zone(zone)
+    replica = _replicate(spark, folder, "regional_wide_view", spec=layout)
+    return widen.wide_view(spark.read.parquet(replica.main), spark.read.parquet(replica.detail), layout)
+
+
 def merge_into_main(spark: SparkSession, folder: str) -> DataFrame:
     """The warehouse main table with the change log merged in."""
     tables = Tables(spark, folder)
@@ -342,6 +351,27 @@ def dangling_ref_keys(spark: SparkSession, folder: str) -> DataFrame:
     return refs.join(ids, "ref_key", "left_anti").select("oid", "ref_key")
 
 
+# ---- document history -----------------------------------------------------------------------
+
+def document_versions(spark: SparkSession, folder: str) -> DataFrame:
+    """Every version of every document with the log range in which it was valid, as a stored table."""
+    from splitfeed.operators.history import write_versions
+    with staged_table(rep.stage_messages(_decoded(spark, folder))) as messages:
+        return write_versions(messages, new_run_dir(spark, "document_versions"))
+
+
+def document_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """One complete row per current document, its dynamic fields merged into columns."""
+    from splitfeed.operators.history import current_profiles
+    return current_profiles(_accepted(spark, folder))
+
+
+def department_movements(spark: SparkSession, folder: str) -> DataFrame:
+    """How many documents joined and left each department over the log, and how many are in it now."""
+    from splitfeed.operators.history import write_movements
+    return write_movements(_accepted(spark, folder), new_run_dir(spark, "department_movements"), "department").withColumnRenamed("group", "department")
+
+
 # ---- collection export ----------------------------------------------------------------------
 
 def snapshot_scan(spark: SparkSession, folder: str) -> DataFrame:

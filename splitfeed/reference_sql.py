@@ -638,6 +638,38 @@ FIELD_VALUE_HISTORY = f"""WITH {_DECODED},
   )
 SELECT oid, name, seq, value, prev_value FROM paired WHERE value IS DISTINCT FROM prev_value"""
 
+# Every accepted upsert with the seq of its key's next change and its number among the key's upserts.
+DOCUMENT_VERSIONS = f"""WITH {_DECODED},
+  field_maps AS (SELECT seq, map_from_entries(list({{'k': name, 'v': value}})) AS fields FROM details GROUP BY seq),
+  spans AS (SELECT seq, __op, lead(seq) OVER w AS to_seq, CAST(sum(1 - __op) OVER w AS BIGINT) AS version
+            FROM changes WINDOW w AS (PARTITION BY oid ORDER BY seq))
+SELECT u.oid, u.seq AS from_seq, s.to_seq, s.version, {_APPLIED_COLUMNS},
+       coalesce(m.fields, MAP {{}}::MAP(VARCHAR, VARCHAR)) AS fields
+FROM ups u JOIN spans s ON s.seq = u.seq AND s.__op = 0 LEFT JOIN field_maps m ON m.seq = u.seq"""
+
+# Members of the deciding document's dynamic fields; of several values that of the first field name counts.
+DOCUMENT_PROFILE = f"""WITH {_DECODED}, {_DETAIL_MEMBERS.replace("oid AS detail_oid", "seq AS detail_seq").replace("org_history_detail", "details")},
+  merged AS (SELECT detail_seq, {', '.join(f"arg_min({c}, name) FILTER (WHERE {c} IS NOT NULL) AS {c}" for c in (
+      "employeeStatus", "employeeType", "onBoardingDate", "probationDate", "department", "mainDepartment"))}
+             FROM t GROUP BY detail_seq)
+SELECT c.* EXCLUDE (refKey), merged.* EXCLUDE (detail_seq) FROM current_main c LEFT JOIN merged ON detail_seq = c.seq"""
+
+# Department sets of a key's neighbouring changes, compared text by text.
+DEPARTMENT_MOVEMENTS = f"""WITH {_DECODED},
+  named AS (SELECT seq, json_extract(CASE WHEN json_type(value::JSON) = 'OBJECT' THEN value::JSON END, '$.department') AS v FROM details),
+  texts AS (SELECT seq, unnest(CASE json_type(v) WHEN 'VARCHAR' THEN [v] WHEN 'ARRAY' THEN v::JSON[] END) AS v FROM named),
+  held AS (SELECT DISTINCT seq, json_extract_string(v, '$') AS department FROM texts WHERE json_type(v) = 'VARCHAR'),
+  steps AS (SELECT seq, oid, lag(seq) OVER w AS before, lead(seq) OVER w AS after FROM changes WINDOW w AS (PARTITION BY oid ORDER BY seq)),
+  moves AS (
+    SELECT s.oid, h.department, before IS NULL OR (before, department) NOT IN (SELECT (seq, department) FROM held) AS entry,
+           FALSE AS "exit", after IS NULL AS now FROM steps s JOIN held h ON h.seq = s.seq
+    UNION ALL
+    SELECT s.oid, h.department, FALSE, (s.seq, department) NOT IN (SELECT (seq, department) FROM held), FALSE
+    FROM steps s JOIN held h ON h.seq = s.before
+  )
+SELECT department, count(*) FILTER (WHERE entry) AS entries, count(*) FILTER (WHERE "exit") AS exits,
+       count(*) FILTER (WHERE now) AS headcount, count(DISTINCT oid) AS documents FROM moves GROUP BY department"""
+
 ALL.update({
     "decode_envelopes": DECODE_ENVELOPES,
     "malformed_records": MALFORMED_RECORDS,
@@ -685,4 +717,7 @@ ALL.update({
     "split_dynamic_fields": SPLIT_DYNAMIC_FIELDS,
     "snapshot_scan": SNAPSHOT_SCAN,
     "field_value_history": FIELD_VALUE_HISTORY,
+    "document_versions": DOCUMENT_VERSIONS,
+    "document_profile": DOCUMENT_PROFILE,
+    "department_movements": DEPARTMENT_MOVEMENTS,
 })

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 
 @dataclass(frozen=True)
@@ -52,8 +52,8 @@ class CollectionSpec:
     flag_column: tuple[str, str] | None = ("syncDingTalk", "syncDingTalk")
     # known members that are neither projected nor dynamic
     ignored: tuple[str, ...] = ("_id_$oid",)
-    # local time = UTC + this many minutes (fixed offset, independent of the session zone)
-    utc_offset_minutes: int = 480
+    # local time of all dates: minutes ahead of UTC, or the name of a region with its own rules
+    zone: int | str = 480
     upsert_ops: tuple[str, ...] = ("insert", "update")
     delete_ops: tuple[str, ...] = ("delete",)
     extractions: tuple[Extraction, ...] = (
@@ -91,6 +91,10 @@ class CollectionSpec:
         ordered += [c for c in declared if c not in ordered]
         return ["oid", *ordered]
 
+    def in_zone(self, zone: int | str) -> "CollectionSpec":
+        """A copy that shows all dates in another zone."""
+        return replace(self, zone=zone)
+
     def with_ops(self, upsert_ops: tuple[str, ...]) -> "CollectionSpec":
         """A copy that accepts other operation names as upserts (such as ``replace``)."""
         return CollectionSpec(**{**self.__dict__, "upsert_ops": tuple(upsert_ops)})

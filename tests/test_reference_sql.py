@@ -23,6 +23,8 @@ JSON_COLUMNS = {
     "coercion_anomalies": ("raw_value",),
     "json_load_export": ("line",),
     "split_dynamic_fields": ("fields",),
+    "document_versions": ("fields",),
+    "document_profile": ("department",),
     "field_value_history": ("value", "prev_value"),
 }
 
