@@ -105,15 +105,23 @@ def compact_json(v: Column) -> Column:
     return F.to_json(v)
 
 
+def json_key(text: Column) -> Column:
+    """A text that two compact JSON texts share if and only if they state the same value: 7, 7.0 and 7e0
+    are one number, strings count as they stand."""
+    return F.array_join(_pieces(text), "")
+
+
 def same_json(a: Column, b: Column) -> Column:
-    """Whether two compact JSON texts state the same value: 7, 7.0 and 7e0 are one number, and two
-    SQL NULLs are equal. Texts that differ are compared piece by piece, strings as they stand."""
-    def pieces(text):
-        found = F.regexp_extract_all(text, F.lit(r'("[^"\\]*+(?:\\.[^"\\]*+)*+"|-?[0-9][0-9.eE+-]*+|[^"0-9-]++)'), F.lit(1))
-        # Decimals tell long integers apart, doubles numbers beyond the reach of decimals.
-        return F.transform(found, lambda p: F.when(p.rlike("^-?[0-9]"), F.concat_ws(
-            " ", p.try_cast("decimal(38,10)").cast("string"), (p.try_cast("double") + F.lit(0.0)).cast("string"))).otherwise(p))
-    return a.eqNullSafe(b) | F.coalesce(pieces(a) == pieces(b), F.lit(False))
+    """Whether two compact JSON texts state the same value (see ``json_key``); two SQL NULLs are equal."""
+    return a.eqNullSafe(b) | F.coalesce(_pieces(a) == _pieces(b), F.lit(False))
+
+
+def _pieces(text: Column) -> Column:
+    """Strings, numbers and signs of a JSON text, numbers in one spelling."""
+    found = F.regexp_extract_all(text, F.lit(r'("[^"\\]*+(?:\\.[^"\\]*+)*+"|-?[0-9][0-9.eE+-]*+|[^"0-9-]++)'), F.lit(1))
+    # Decimals tell long integers apart, doubles numbers beyond the reach of decimals.
+    return F.transform(found, lambda p: F.when(p.rlike("^-?[0-9]"), F.concat_ws(
+        " ", p.try_cast("decimal(38,10)").cast("string"), (p.try_cast("double") + F.lit(0.0)).cast("string"))).otherwise(p))
 
 
 def lenient_text(v: Column, t: Column | None = None) -> Column:

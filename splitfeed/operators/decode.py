@@ -57,7 +57,11 @@ def decode_envelopes(messages: DataFrame, spec: CollectionSpec = DEFAULT_SPEC) -
          .when(op.isin(*spec.delete_ops), parse_members(key_text, f"{spec.key_member}.{spec.key_field}")).alias("key_doc"))
     kdoc = F.col("key_doc")
     present = F.array(*[member(kdoc, name).isNotNull() for name in spec.projected_members])
-    staged = with_types(staged, {"_oid": member(kdoc, spec.key_member, spec.key_field)})
+    key = member(kdoc, spec.key_member, spec.key_field)
+    if spec.plain_keys:
+        plain = member(kdoc, spec.key_member)
+        key = F.when(json_type(plain) == "string", plain).otherwise(key)
+    staged = with_types(staged, {"_oid": key})
     staged = staged.select("*", json_type(kdoc).alias("_kdoc_t"),
                            F.array_contains(present, False).alias("_missing"))
     opc = F.col("op")
@@ -67,7 +71,7 @@ def decode_envelopes(messages: DataFrame, spec: CollectionSpec = DEFAULT_SPEC) -
               .when(~opc.isin(*spec.upsert_ops, *spec.delete_ops), F.lit(UNSUPPORTED_OPERATION))
               .when(kdoc.isNull() | (F.col("_kdoc_t") != "object"), F.lit(BAD_DOCUMENT))
               .when(~has_key, F.lit(MISSING_KEY))
-              .when(is_upsert & F.col("_missing"), F.lit(MISSING_FIELD)))
+              .when(is_upsert & F.col("_missing") & F.lit(spec.require_members), F.lit(MISSING_FIELD)))
     out = staged.select(
         *base, "op",
         F.when(has_key, F.try_variant_get(F.col("_oid"), "$", "string")).alias("oid"),

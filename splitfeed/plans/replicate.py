@@ -150,20 +150,25 @@ def write_outputs(staged: DataFrame, replica: Replica, spec: CollectionSpec = DE
                   lines: DataFrame | None = None) -> None:
     """Write the message index, rejects, detail rows and change rows of a staged log, and of the
     staged export ``lines`` if there are any."""
+    tables = output_tables(staged, spec)
+    if lines is not None:
+        tables = {name: tables[name].unionByName(rows) for name, rows in line_tables(lines, spec).items()}
+    (staged.select("seq", "received_at", "status", "op", "oid", "db", "coll", "reason")
+     .write.mode("overwrite").parquet(replica.messages))
+    for name, rows in tables.items():
+        rows.write.mode("overwrite").parquet(getattr(replica, name))
+
+
+def output_tables(staged: DataFrame, spec: CollectionSpec = DEFAULT_SPEC) -> dict[str, DataFrame]:
+    """Rejects, detail rows and change rows of a staged log, in the order to write them."""
     no_line = F.lit(None).cast("bigint").alias("line_no")
-    tables = {
+    return {
         "rejects": staged.filter(F.col("status") == "rejected").select("seq", no_line, "raw", "reason"),
         "detail": (staged.filter((F.col("status") == "accepted") & (F.col("__op") == 0))
                    .select("seq", "oid", F.explode("details").alias("d"))
                    .select("seq", "d.id", "oid", "d.name", "d.value")),
         "changes": tagged_changes(staged, spec).select("*", no_line),
     }
-    if lines is not None:
-        tables = {name: tables[name].unionByName(rows) for name, rows in line_tables(lines, spec).items()}
-    (staged.select("seq", "received_at", "status", "op", "oid", "db", "coll", "reason")
-     .write.mode("overwrite").parquet(replica.messages))
-    for name, rows in tables.items():
-        rows.write.mode("overwrite").parquet(getattr(replica, name))
 
 
 def stage_lines(lines: DataFrame, spec: CollectionSpec = DEFAULT_SPEC,

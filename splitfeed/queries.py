@@ -372,6 +372,33 @@ def department_movements(spark: SparkSession, folder: str) -> DataFrame:
     return write_movements(_accepted(spark, folder), new_run_dir(spark, "department_movements"), "department").withColumnRenamed("group", "department")
 
 
+# ---- repairs ------------------------------------------------------------------------------------
+
+def replay_rejects(spark: SparkSession, folder: str) -> DataFrame:
+    """Replicate, then apply the quarantined messages that pass under repaired rules; returns the main table."""
+    from splitfeed.plans import repair
+    replica = _replicate(spark, folder, "replay_rejects")
+    repair.replay_rejects(spark, replica, repair.repaired_rules())
+    return spark.read.parquet(replica.main).select(*MAIN_OUT)
+
+
+def warehouse_resync(spark: SparkSession, folder: str) -> DataFrame:
+    """The fewest upserts and deletes that level the warehouse main table with its source; the missing detail rows
+    are written beside them."""
+    from splitfeed.plans.repair import write_resync
+    tables = Tables(spark, folder)
+    repairs = write_resync(spark, tables.snapshot_docs(), tables.change_events(), tables.org_history(),
+                           tables.org_history_detail(), new_run_dir(spark, "warehouse_resync"))
+    return spark.read.parquet(repairs.main).select("__op", *MAIN_OUT[1:])
+
+
+def erase_deleted_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The change log rewritten without the content of deleted documents, and its detail and rejects tables."""
+    from splitfeed.plans.repair import write_erased
+    out = write_erased(spark, Tables(spark, folder).change_events(), new_run_dir(spark, "erase_deleted_documents"))
+    return spark.read.parquet(out.messages)
+
+
 # ---- collection export ----------------------------------------------------------------------
 
 def snapshot_scan(spark: SparkSession, folder: str) -> DataFrame:

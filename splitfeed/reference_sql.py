@@ -181,7 +181,7 @@ def _lenient_long(name: str) -> str:
             f"WHEN 'DOUBLE' THEN TRY_CAST(trunc({m}::DOUBLE) AS BIGINT) "
             f"WHEN 'VARCHAR' THEN coalesce(TRY_CAST({s} AS BIGINT), TRY_CAST(trunc(TRY_CAST({s} AS DOUBLE)) AS BIGINT), 0) "
             f"WHEN 'BOOLEAN' THEN CASE WHEN {m}::VARCHAR = 'true' THEN 1 ELSE 0 END "
-            f"ELSE 0 END")
+            f"ELSE CASE WHEN {m} IS NOT NULL THEN 0 END END")
 
 
 def _local_time(name: str) -> str:
@@ -193,7 +193,8 @@ def _flag(name: str) -> str:
     trimmed = f"regexp_replace(json_extract_string({m}, '$'), '^[\\x00-\\x20]+|[\\x00-\\x20]+$', '', 'g')"
     return (f"CASE json_type({m}) WHEN 'BOOLEAN' THEN {m}::VARCHAR = 'true' "
             f"WHEN 'VARCHAR' THEN coalesce({trimmed} = 'true', false) "
-            f"WHEN 'UBIGINT' THEN {m}::VARCHAR <> '0' WHEN 'BIGINT' THEN {m}::VARCHAR <> '0' ELSE false END")
+            f"WHEN 'UBIGINT' THEN {m}::VARCHAR <> '0' WHEN 'BIGINT' THEN {m}::VARCHAR <> '0' "
+            f"ELSE CASE WHEN {m} IS NOT NULL THEN false END END")
 
 
 _VERSION_INT = f"""CASE WHEN ({_lenient_long('effectVersion')}) BETWEEN -2147483648 AND 2147483647
@@ -670,6 +671,38 @@ DEPARTMENT_MOVEMENTS = f"""WITH {_DECODED},
 SELECT department, count(*) FILTER (WHERE entry) AS entries, count(*) FILTER (WHERE "exit") AS exits,
        count(*) FILTER (WHERE now) AS headcount, count(DISTINCT oid) AS documents FROM moves GROUP BY department"""
 
+# A full run that takes replace as update, plain text _id as key, and NULL for missing members.
+_REPAIRED = _DECODED_WITH_REPLACE
+for _old, _new in (
+    ("""CASE WHEN json_type(json_extract(d, '$._id')) = 'OBJECT'""",
+     """CASE WHEN json_type(json_extract(d, '$._id')) = 'VARCHAR' THEN json_extract_string(d, '$._id')
+           WHEN json_type(json_extract(d, '$._id')) = 'OBJECT'"""),
+    ("""WHEN coalesce(json_type(json_extract(d, '$._id')), '') <> 'OBJECT'
+             OR coalesce(json_type(json_extract(d, '$._id."$oid"')), '') <> 'VARCHAR'""",
+     """WHEN coalesce(json_type(json_extract(d, '$._id')), '') <> 'VARCHAR'
+             AND coalesce(json_type(json_extract(d, '$._id."$oid"')), '') <> 'VARCHAR'"""),
+    (f"({' OR '.join(f'{_member(n)} IS NULL' for n in _PROJECTED)})", "FALSE"),
+):
+    assert _old in _REPAIRED
+    _REPAIRED = _REPAIRED.replace(_old, _new)
+REPLAY_REJECTS = f"WITH {_REPAIRED} SELECT * FROM current_main"
+
+# Rows of the warehouse that differ from the state after the export and the log.
+WAREHOUSE_RESYNC = f"""WITH wanted AS ({SNAPSHOT_BACKFILL})
+SELECT CASE WHEN w.oid IS NULL THEN 1 ELSE 0 END AS __op, coalesce(w.oid, o.oid) AS oid,
+       {', '.join(f'w.{c}' for c in _APPLIED_COLUMNS.split(', '))}
+FROM wanted w FULL JOIN org_history o ON w.oid = o.oid
+WHERE w.oid IS NULL OR o.oid IS NULL OR list_sort(w.refKey) IS DISTINCT FROM list_sort(o.refKey)
+   OR {' OR '.join(f'w.{c} IS DISTINCT FROM o.{c}' for c in _APPLIED_COLUMNS.split(', ')[:-1])}"""
+
+# Kept messages: no upserts of keys whose last change is a delete, and no rejects that name such a key.
+ERASE_DELETED_DOCUMENTS = f"""WITH {_DECODED},
+  erased AS (SELECT oid FROM ranked WHERE rn = 1 AND __op = 1),
+  words AS (SELECT seq, unnest(regexp_extract_all(raw, '[0-9A-Za-z]+')) AS word FROM decoded WHERE status = 'rejected')
+SELECT seq, received_at, raw FROM decoded
+WHERE seq NOT IN (SELECT seq FROM ups WHERE oid IN (SELECT oid FROM erased))
+  AND seq NOT IN (SELECT seq FROM words WHERE word IN (SELECT oid FROM erased))"""
+
 ALL.update({
     "decode_envelopes": DECODE_ENVELOPES,
     "malformed_records": MALFORMED_RECORDS,
@@ -717,6 +750,9 @@ ALL.update({
     "split_dynamic_fields": SPLIT_DYNAMIC_FIELDS,
     "snapshot_scan": SNAPSHOT_SCAN,
     "field_value_history": FIELD_VALUE_HISTORY,
+    "replay_rejects": REPLAY_REJECTS,
+    "warehouse_resync": WAREHOUSE_RESYNC,
+    "erase_deleted_documents": ERASE_DELETED_DOCUMENTS,
     "document_versions": DOCUMENT_VERSIONS,
     "document_profile": DOCUMENT_PROFILE,
     "department_movements": DEPARTMENT_MOVEMENTS,

@@ -56,6 +56,10 @@ class CollectionSpec:
     zone: int | str = 480
     upsert_ops: tuple[str, ...] = ("insert", "update")
     delete_ops: tuple[str, ...] = ("delete",)
+    # whether a key member that is plain text counts as the key itself
+    plain_keys: bool = False
+    # whether an upsert must carry every projected member; if not, a missing one gives NULL
+    require_members: bool = True
     extractions: tuple[Extraction, ...] = (
         Extraction("employeeStatus", "employeeStatus", "text"),
         Extraction("employeeType", "employeeType", "text"),
