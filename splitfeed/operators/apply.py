@@ -12,12 +12,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def latest_per_key(rows: DataFrame, key: str, order: list[str]) -> DataFrame:
-    """For every ``key``, the row with the greatest ``order`` tuple (compared left to right,
+def latest_per_key(rows: DataFrame, key: str | tuple[str, ...], order: list[str]) -> DataFrame:
+    """For every ``key`` (one or more columns), the row with the greatest ``order`` tuple (compared left to right,
     NULL lowest). Other columns come from that row."""
-    rest = [c for c in rows.columns if c != key and c not in order]
+    keys = [key] if isinstance(key, str) else list(key)
+    rest = [c for c in rows.columns if c not in keys and c not in order]
     winner = F.max(F.struct(*order, *rest)).alias("_w")
-    return rows.groupBy(key).agg(winner).select(key, *[F.col(f"_w.{c}").alias(c) for c in order + rest])
+    return rows.groupBy(*keys).agg(winner).select(*keys, *[F.col(f"_w.{c}").alias(c) for c in order + rest])
 
 
 def current_main(changes: DataFrame) -> DataFrame:

@@ -51,8 +51,8 @@ def decode_envelopes(messages: DataFrame, spec: CollectionSpec = DEFAULT_SPEC) -
     key_text = F.when(F.col("_key_t") == "string", F.try_variant_get(F.col("_key"), "$", "string"))
     staged = env.select(
         *base, op.alias("op"),
-        F.try_variant_get(e, '$["ns"]["db"]', "string").alias("db"),
-        F.try_variant_get(e, '$["ns"]["coll"]', "string").alias("coll"),
+        *[F.when(F.schema_of_variant(member(e, "ns", c)) == "STRING", F.try_variant_get(member(e, "ns", c), "$", "string")).alias(c)
+          for c in ("db", "coll")],
         F.when(op.isin(*spec.upsert_ops), parse_json(full_text))
          .when(op.isin(*spec.delete_ops), parse_members(key_text, f"{spec.key_member}.{spec.key_field}")).alias("key_doc"))
     kdoc = F.col("key_doc")
@@ -92,7 +92,9 @@ def evaluate_once(df: DataFrame) -> DataFrame:
 
 def in_namespace(spec: CollectionSpec = DEFAULT_SPEC) -> Column:
     """True for messages of the selected database and collection (exact, case-sensitive)."""
-    return F.coalesce((F.col("db") == spec.db) & (F.col("coll") == spec.coll), F.lit(False))
+    def named(column: str, name: str | None) -> Column:
+        return F.col(column).isNotNull() if name is None else F.col(column).eqNullSafe(F.lit(name))
+    return named("db", spec.db) & named("coll", spec.coll)
 
 
 def accepted_changes(decoded: DataFrame, spec: CollectionSpec = DEFAULT_SPEC) -> DataFrame:

@@ -20,7 +20,7 @@ from splitfeed.functions.keys import detail_key
 from splitfeed.operators import apply, decode, shred
 from splitfeed.operators.snapshot import decode_snapshot
 from splitfeed.plans.storage import join_path, staged_table
-from splitfeed.spec import DEFAULT_SPEC, CollectionSpec
+from splitfeed.spec import DEFAULT_SPEC, MISSING_NAMESPACE, CollectionSpec
 
 
 class ReplicationError(RuntimeError):
@@ -75,11 +75,14 @@ def stage_messages(decoded: DataFrame, spec: CollectionSpec = DEFAULT_SPEC,
                    coercion: str = shred.LENIENT, keep_text: bool = False) -> DataFrame:
     """Route every decoded message: status accepted / rejected / filtered; accepted changes
     carry their main-table row (``__op`` 0 or 1) and, for upserts, their detail rows. ``raw`` is
-    kept for rejected messages, or for all with ``keep_text``."""
+    kept for rejected messages, or for all with ``keep_text``. Where every collection is selected, nothing
+    is filtered and a message without a namespace is rejected."""
+    if spec.db is None and spec.coll is None:
+        decoded = decoded.withColumn("reason", F.coalesce("reason", F.when(~decode.in_namespace(spec), F.lit(MISSING_NAMESPACE))))
     r = F.col("reason")
     status = (F.when(r.isNull() & decode.in_namespace(spec), F.lit("accepted"))
               .when(r.isNotNull() & ((r == "malformed_envelope") | decode.in_namespace(spec)), F.lit("rejected"))
-              .otherwise(F.lit("filtered")))
+              .otherwise(F.lit("rejected" if spec.db is None and spec.coll is None else "filtered")))
     staged = decoded.withColumn("status", status)
     upsert = (F.col("status") == "accepted") & F.col("op").isin(*spec.upsert_ops)
     staged = staged.withColumn("doc", F.when(upsert, F.col("doc")))
@@ -95,11 +98,11 @@ def stage_messages(decoded: DataFrame, spec: CollectionSpec = DEFAULT_SPEC,
     )
 
 
-def tagged_changes(staged: DataFrame, spec: CollectionSpec = DEFAULT_SPEC) -> DataFrame:
-    """Main-table change rows (upserts and tombstones) of the accepted messages."""
+def tagged_changes(staged: DataFrame, spec: CollectionSpec = DEFAULT_SPEC, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Main-table change rows (upserts and tombstones) of the accepted messages, and their columns ``keep``."""
     main = [c for c in spec.main_columns if c != "oid"]
     return (staged.filter(F.col("status") == "accepted")
-            .select("seq", "__op", "oid", *[F.when(F.col("__op") == 0, F.col(c)).alias(c) for c in main],
+            .select(*keep, "seq", "__op", "oid", *[F.when(F.col("__op") == 0, F.col(c)).alias(c) for c in main],
                     F.when(F.col("__op") == 0, F.col("refKey")).alias("refKey")))
 
 
@@ -159,15 +162,16 @@ def write_outputs(staged: DataFrame, replica: Replica, spec: CollectionSpec = DE
         rows.write.mode("overwrite").parquet(getattr(replica, name))
 
 
-def output_tables(staged: DataFrame, spec: CollectionSpec = DEFAULT_SPEC) -> dict[str, DataFrame]:
-    """Rejects, detail rows and change rows of a staged log, in the order to write them."""
+def output_tables(staged: DataFrame, spec: CollectionSpec = DEFAULT_SPEC, keep: tuple[str, ...] = ()) -> dict[str, DataFrame]:
+    """Rejects, detail rows and change rows of a staged log, in the order to write them. The latter two get the
+    messages' columns ``keep`` as well."""
     no_line = F.lit(None).cast("bigint").alias("line_no")
     return {
         "rejects": staged.filter(F.col("status") == "rejected").select("seq", no_line, "raw", "reason"),
         "detail": (staged.filter((F.col("status") == "accepted") & (F.col("__op") == 0))
-                   .select("seq", "oid", F.explode("details").alias("d"))
-                   .select("seq", "d.id", "oid", "d.name", "d.value")),
-        "changes": tagged_changes(staged, spec).select("*", no_line),
+                   .select(*keep, "seq", "oid", F.explode("details").alias("d"))
+                   .select(*keep, "seq", "d.id", "oid", "d.name", "d.value")),
+        "changes": tagged_changes(staged, spec, keep).select("*", no_line),
     }
 
 
@@ -195,11 +199,11 @@ def line_tables(staged: DataFrame, spec: CollectionSpec = DEFAULT_SPEC) -> dict[
     }
 
 
-def current_main_rows(changes: DataFrame) -> DataFrame:
+def current_main_rows(changes: DataFrame, key: tuple[str, ...] = ("oid",)) -> DataFrame:
     """Current main table from stored change rows, export lines ordered before every change.
 
     Returns ``seq`` and the main columns; a row decided by an export line has ``seq`` NULL
-    and keeps its ``line_no`` when that column is present.
+    and keeps its ``line_no`` when that column is present. ``key`` tells documents apart.
     """
     has_lines = "line_no" in changes.columns
     cols = [c for c in changes.columns if c not in ("seq", "__op", "line_no")]
@@ -208,5 +212,5 @@ def current_main_rows(changes: DataFrame) -> DataFrame:
     ordered = changes.select(
         F.col("line_no").isNull().cast("int").alias("_src"),
         F.coalesce(F.col("seq"), F.col("line_no")).alias("_pos"), "seq", "line_no", "__op", *cols)
-    latest = apply.latest_per_key(ordered, "oid", ["_src", "_pos"])
+    latest = apply.latest_per_key(ordered, key, ["_src", "_pos"])
     return latest.filter(F.col("__op") == 0).select("line_no", "seq", *cols)

@@ -601,6 +601,14 @@ def stream_resume(spark: SparkSession, folder: str) -> DataFrame:
     return st.current_main(spark, replica).select(*MAIN_OUT)
 
 
+def stream_database(spark: SparkSession, folder: str, database: str = "mongo") -> DataFrame:
+    """Continuous replication of every collection in the log, each into main and detail tables of its own in
+    ``database``; returns the rows of all main tables."""
+    from splitfeed.streaming import database as sd
+    return sd.run_to_end(spark, Tables(spark, folder).path("change_events"), new_run_dir(spark, "stream_database"),
+                         database).select("db", "coll", *MAIN_OUT)
+
+
 def compact_main(spark: SparkSession, folder: str) -> DataFrame:
     """Continuous replication drained, its change batches folded into one keyed main base
     table, and the main table read from that base; returns the main table."""

@@ -703,6 +703,14 @@ SELECT seq, received_at, raw FROM decoded
 WHERE seq NOT IN (SELECT seq FROM ups WHERE oid IN (SELECT oid FROM erased))
   AND seq NOT IN (SELECT seq FROM words WHERE word IN (SELECT oid FROM erased))"""
 
+# The last change of each key within its collection, every collection of the log being selected.
+STREAM_DATABASE = f"""WITH {_DECODED.replace("db = 'test' AND coll = 'collection'", "db IS NOT NULL AND coll IS NOT NULL")},
+  last_changes AS (
+    SELECT d.db, d.coll, c.*, row_number() OVER (PARTITION BY d.db, d.coll, c.oid ORDER BY c.seq DESC) AS n
+    FROM changes c JOIN decoded d ON d.seq = c.seq
+  )
+SELECT db, coll, {_MAIN_OUT} FROM last_changes WHERE n = 1 AND __op = 0"""
+
 ALL.update({
     "decode_envelopes": DECODE_ENVELOPES,
     "malformed_records": MALFORMED_RECORDS,
@@ -753,6 +761,7 @@ ALL.update({
     "replay_rejects": REPLAY_REJECTS,
     "warehouse_resync": WAREHOUSE_RESYNC,
     "erase_deleted_documents": ERASE_DELETED_DOCUMENTS,
+    "stream_database": STREAM_DATABASE,
     "document_versions": DOCUMENT_VERSIONS,
     "document_profile": DOCUMENT_PROFILE,
     "department_movements": DEPARTMENT_MOVEMENTS,

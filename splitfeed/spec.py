@@ -28,8 +28,9 @@ class CollectionSpec:
     those nor in ``ignored`` nor the key member is a dynamic field and becomes a detail row.
     """
 
-    db: str = "test"
-    coll: str = "collection"
+    # no name selects every database and collection that is named by text
+    db: str | None = "test"
+    coll: str | None = "collection"
     key_member: str = "_id"
     key_field: str = "$oid"
     # (column, document member) pairs
@@ -126,5 +127,7 @@ UNSUPPORTED_OPERATION = "unsupported_operation"
 BAD_DOCUMENT = "bad_document"
 MISSING_KEY = "missing_key"
 MISSING_FIELD = "missing_field"
+#: Only where every collection is selected: the message does not say which it belongs to.
+MISSING_NAMESPACE = "missing_namespace"
 REASONS = (MALFORMED_ENVELOPE, UNSUPPORTED_OPERATION, BAD_DOCUMENT, MISSING_KEY, MISSING_FIELD)
 

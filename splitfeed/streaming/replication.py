@@ -26,8 +26,9 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from splitfeed.operators import decode
 from splitfeed.plans import replicate as rep
@@ -62,7 +63,7 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
-def _lost_copies(spark: SparkSession, replica: StreamReplica, after: int = BEFORE_ALL) -> DataFrame:
+def lost_copies(spark: SparkSession, replica: StreamReplica, after: int = BEFORE_ALL) -> DataFrame:
     """``seq, batch_id`` of stored copies that readers leave out: of the batches that hold a message
     with the text received first, the earliest one counts, all others lose.
 
@@ -87,8 +88,13 @@ def _lost_copies(spark: SparkSession, replica: StreamReplica, after: int = BEFOR
 
 def process_batch(batch: DataFrame, batch_id: int, replica: StreamReplica,
                   spec: CollectionSpec = DEFAULT_SPEC, on_error: str = "quarantine",
-                  stop_after: Callable[[str, int], None] | None = None) -> None:
-    """Replicate one micro-batch into ``replica`` (see the module docstring)."""
+                  stop_after: Callable[[str, int], None] | None = None,
+                  split_by: dict[str, Column] | None = None) -> None:
+    """Replicate one micro-batch into ``replica`` (see the module docstring).
+
+    ``split_by`` names one more column, made from those of the messages: detail and change rows are stored
+    apart by its values, with their database and collection.
+    """
     spark = batch.sparkSession
 
     def step(name: str) -> None:
@@ -103,23 +109,18 @@ def process_batch(batch: DataFrame, batch_id: int, replica: StreamReplica,
         (staged.select("seq", "received_at", "status", "op", "oid", "db", "coll", "reason", "raw")
          .write.mode("overwrite").parquet(replica.batch("messages", batch_id)))
         step("messages")
-        (staged.filter(F.col("status") == "rejected")
-         .select("seq", F.lit(None).cast("bigint").alias("line_no"), "raw", "reason")
-         .write.mode("overwrite").parquet(replica.batch("rejects", batch_id)))
-        step("rejects")
-        (staged.filter((F.col("status") == "accepted") & (F.col("__op") == 0))
-         .select("seq", "oid", F.explode("details").alias("d"))
-         .select("seq", "d.id", "oid", "d.name", "d.value")
-         .write.mode("overwrite").parquet(replica.batch("detail", batch_id)))
-        step("detail")
-        (rep.tagged_changes(staged, spec).withColumn("line_no", F.lit(None).cast("bigint"))
-         .write.mode("overwrite").parquet(replica.batch("changes", batch_id)))
-        step("changes")
+        keep = ("db", "coll") if split_by else ()
+        for name, rows in rep.output_tables(staged, spec, keep).items():
+            apart = list(split_by) if split_by and name != "rejects" else []
+            if apart:
+                rows = rows.withColumns(split_by).hint("rebalance", *apart)
+            rows.write.mode("overwrite").partitionBy(*apart).parquet(replica.batch(name, batch_id))
+            step(name)
 
 
 def start_replication(spark: SparkSession, source: DataFrame, root: str, name: str = "splitfeed_replication",
                       spec: CollectionSpec = DEFAULT_SPEC, on_error: str = "quarantine",
-                      trigger: dict | None = None, stop_after=None):
+                      trigger: dict | None = None, stop_after=None, split_by: dict[str, Column] | None = None):
     """Start the named streaming query that replicates ``source`` into ``root``.
 
     ``trigger`` is passed to ``DataStreamWriter.trigger`` (default: every 10 seconds).
@@ -128,7 +129,7 @@ def start_replication(spark: SparkSession, source: DataFrame, root: str, name: s
     replica = StreamReplica(root)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        process_batch(batch, batch_id, replica, spec, on_error, stop_after)
+        process_batch(batch, batch_id, replica, spec, on_error, stop_after, split_by)
 
     writer = (source.writeStream.queryName(name).foreachBatch(handle)
               .option("checkpointLocation", replica.checkpoint)
@@ -221,11 +222,11 @@ def _deciding_changes(spark: SparkSession, replica: StreamReplica, upto: int | N
         changes = changes.filter(F.col("batch_id") <= upto)
     base = _main_base(spark, replica)
     if base is not None:
-        lost = _lost_copies(spark, replica, base[0])
+        lost = lost_copies(spark, replica, base[0])
         if lost.filter(F.col("batch_id") <= base[0]).isEmpty():
             newer = changes.filter(F.col("batch_id") > base[0]).join(lost, ["seq", "batch_id"], "left_anti")
             return spark.read.parquet(base[1]).unionByName(newer.drop("batch_id"))
-    return changes.join(_lost_copies(spark, replica), ["seq", "batch_id"], "left_anti").drop("batch_id")
+    return changes.join(lost_copies(spark, replica), ["seq", "batch_id"], "left_anti").drop("batch_id")
 
 
 def current_main(spark: SparkSession, replica: StreamReplica) -> DataFrame:
@@ -233,10 +234,11 @@ def current_main(spark: SparkSession, replica: StreamReplica) -> DataFrame:
     return rep.current_main_rows(_deciding_changes(spark, replica))
 
 
-def read_table(spark: SparkSession, replica: StreamReplica, table: str) -> DataFrame:
+def read_table(spark: SparkSession, replica: StreamReplica, table: str, schema: StructType | None = None) -> DataFrame:
     """Table ``detail``, ``rejects`` or ``changes`` of a streaming replica, each message once."""
-    rows = spark.read.parquet(join_path(replica.root, table))
-    kept = rows.join(_lost_copies(spark, replica), ["seq", "batch_id"], "left_anti")
+    reader = spark.read if schema is None else spark.read.schema(schema)
+    rows = reader.parquet(join_path(replica.root, table))
+    kept = rows.join(lost_copies(spark, replica), ["seq", "batch_id"], "left_anti")
     return kept.select(*[c for c in rows.columns if c != "batch_id"])
 
 
@@ -257,7 +259,7 @@ def write_batch_load_files(spark: SparkSession, replica: StreamReplica, batch_id
     """JSON load files of one replicated batch, one text folder per target table. Messages that an
     earlier batch has loaded are left out."""
     from splitfeed.operators import export
-    lost = _lost_copies(spark, replica, batch_id - 1).filter(F.col("batch_id") == batch_id).select("seq")
+    lost = lost_copies(spark, replica, batch_id - 1).filter(F.col("batch_id") == batch_id).select("seq")
     changes, details = (spark.read.parquet(replica.batch(table, batch_id)).join(lost, "seq", "left_anti")
                         for table in ("changes", "detail"))
     lines = export.main_lines(changes).unionByName(export.detail_lines(details))
