@@ -10,7 +10,7 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Container, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -48,10 +48,11 @@ def staged_table(df: DataFrame) -> Iterator[DataFrame]:
         df.write.mode("overwrite").parquet(path)
         yield spark.read.parquet(path)
     finally:
-        _remove(spark, path)
+        remove_folder(spark, path)
 
 
-def _remove(spark: SparkSession, path: str) -> None:
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder that this run has made itself."""
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(p, True)
@@ -59,3 +60,38 @@ def _remove(spark: SparkSession, path: str) -> None:
 
 def join_path(*parts: str) -> str:
     return os.path.join(*parts) if "://" not in parts[0] else "/".join(p.strip("/") for p in parts)
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at ``path``."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
+def publish_text(spark: SparkSession, path: str, text: str) -> bool:
+    """Make a small file appear whole at ``path``; False, changing nothing, if there is one already."""
+    jvm = spark.sparkContext._jvm
+    final, partial = (jvm.org.apache.hadoop.fs.Path(p) for p in (path, f"{path}.{uuid.uuid4().hex}.partial"))
+    fs = final.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.exists(final):
+        return False
+    out = fs.create(partial, False)
+    out.write(bytearray(text.encode()))
+    out.close()
+    return fs.rename(partial, final) or fs.delete(partial, False) and False
+
+
+def published_texts(spark: SparkSession, folder: str, skip: Container[str] = ()) -> dict[str, str]:
+    """Name and content of the files that ``publish_text`` has put into ``folder``, but for those named in ``skip``."""
+    jvm = spark.sparkContext._jvm
+    at = jvm.org.apache.hadoop.fs.Path(folder)
+    fs = at.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    names = sorted(s.getPath().getName() for s in fs.listStatus(at)) if fs.exists(at) else []
+
+    def read(name: str) -> str:
+        stream = fs.open(jvm.org.apache.hadoop.fs.Path(at, name))
+        try:
+            return jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+        finally:
+            stream.close()
+    return {name: read(name) for name in names if name not in skip and not name.endswith((".partial", ".crc"))}

@@ -601,6 +601,35 @@ def stream_resume(spark: SparkSession, folder: str) -> DataFrame:
     return st.current_main(spark, replica).select(*MAIN_OUT)
 
 
+def versioned_main_table(spark: SparkSession, folder: str, buckets: int = 8) -> DataFrame:
+    """The main table kept by daily loads, each published as a version; returns every load's net changes.
+
+    A message belongs to the UTC day on which it was received.
+    """
+    from splitfeed.plans.versioned import VersionedTable
+    root = new_run_dir(spark, "versioned_main_table")
+    day = F.date_from_unix_date(F.floor(F.unix_seconds("received_at") / 86400).cast("int"))
+    accepted = rep.stage_messages(_decoded(spark, folder)).filter("status = 'accepted'").withColumn("load_day", day)
+    changes = rep.tagged_changes(accepted, keep=("load_day",))
+    changes.hint("rebalance", "load_day").write.partitionBy("load_day").parquet(root + "/changes")
+    stored = spark.read.schema(changes.schema).parquet(root + "/changes")
+    table = VersionedTable(spark, root + "/table", stored.drop("load_day").schema, buckets)
+    touched = stored.groupBy("load_day").agg(F.collect_set(table.bucket()).alias("buckets"))
+    for day_ in sorted(touched.collect(), key=lambda r: r.load_day):
+        table.load(stored.filter(F.col("load_day") == day_.load_day), str(day_.load_day), day_.buckets)
+    return table.net_changes().select(F.col("load").cast("date").alias("load_day"), "oid", "change", "seq", *MAIN_OUT[2:])
+
+
+def exactly_once_load(spark: SparkSession, folder: str) -> DataFrame:
+    """The change stream as load lines for both warehouse tables, each batch published whole under one label."""
+    from splitfeed.sources.change_stream import read_change_stream
+    from splitfeed.streaming import labelled_load
+    root = new_run_dir(spark, "exactly_once_load")
+    source = read_change_stream(spark, Tables(spark, folder).path("change_events"), max_files_per_trigger=1)
+    labelled_load.start_load(source, root, trigger={"availableNow": True}).awaitTermination()
+    return labelled_load.published_lines(spark, root)
+
+
 def stream_database(spark: SparkSession, folder: str, database: str = "mongo") -> DataFrame:
     """Continuous replication of every collection in the log, each into main and detail tables of its own in
     ``database``; returns the rows of all main tables."""

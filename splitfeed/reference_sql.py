@@ -711,6 +711,18 @@ STREAM_DATABASE = f"""WITH {_DECODED.replace("db = 'test' AND coll = 'collection
   )
 SELECT db, coll, {_MAIN_OUT} FROM last_changes WHERE n = 1 AND __op = 0"""
 
+# State of each key at the end of every day on which it got changes, against the state before that day.
+VERSIONED_MAIN_TABLE = f"""WITH {_DECODED},
+  days AS (SELECT c.oid, CAST(m.received_at AS DATE) AS load_day, max(seq) AS top FROM changes c JOIN msg m USING (seq) GROUP BY ALL),
+  steps AS (
+    SELECT load_day, max(top) OVER w AS now, max(top) OVER (w ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS before
+    FROM days WINDOW w AS (PARTITION BY oid ORDER BY load_day)
+  )
+SELECT load_day, n.oid, CASE WHEN n.__op = 1 THEN 'delete' WHEN b.__op = 0 THEN 'update' ELSE 'insert' END AS change,
+       CASE WHEN n.__op = 0 THEN n.seq END AS seq, {', '.join(f'n.{c}' for c in _APPLIED_COLUMNS.split(', '))}
+FROM steps JOIN changes n ON n.seq = now LEFT JOIN changes b ON b.seq = before
+WHERE now IS DISTINCT FROM before AND (n.__op = 0 OR b.__op = 0)"""
+
 ALL.update({
     "decode_envelopes": DECODE_ENVELOPES,
     "malformed_records": MALFORMED_RECORDS,
@@ -761,6 +773,7 @@ ALL.update({
     "replay_rejects": REPLAY_REJECTS,
     "warehouse_resync": WAREHOUSE_RESYNC,
     "erase_deleted_documents": ERASE_DELETED_DOCUMENTS,
+    "versioned_main_table": VERSIONED_MAIN_TABLE,
     "stream_database": STREAM_DATABASE,
     "document_versions": DOCUMENT_VERSIONS,
     "document_profile": DOCUMENT_PROFILE,

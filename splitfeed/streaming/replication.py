@@ -32,7 +32,7 @@ from pyspark.sql.types import StructType
 
 from splitfeed.operators import decode
 from splitfeed.plans import replicate as rep
-from splitfeed.plans.storage import join_path, staged_table
+from splitfeed.plans.storage import join_path, path_exists, staged_table
 from splitfeed.sources.change_stream import read_change_stream
 from splitfeed.spec import DEFAULT_SPEC, CollectionSpec
 
@@ -57,12 +57,6 @@ class StreamReplica(rep.Replica):
         return join_path(self.root, table, f"batch_id={batch_id}")
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-
 def lost_copies(spark: SparkSession, replica: StreamReplica, after: int = BEFORE_ALL) -> DataFrame:
     """``seq, batch_id`` of stored copies that readers leave out: of the batches that hold a message
     with the text received first, the earliest one counts, all others lose.
@@ -70,7 +64,7 @@ def lost_copies(spark: SparkSession, replica: StreamReplica, after: int = BEFORE
     Only messages that came (again) in a batch later than ``after`` are looked at.
     """
     declared = "seq BIGINT, received_at TIMESTAMP, raw STRING, batch_id INT"
-    if not _exists(spark, replica.messages):
+    if not path_exists(spark, replica.messages):
         return spark.createDataFrame([], declared).select("seq", "batch_id")
     # Declared, as a batch that stopped inside its first write leaves a folder without files.
     seen = spark.read.schema(declared).parquet(replica.messages)

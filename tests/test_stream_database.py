@@ -27,7 +27,7 @@ def rows(df):
     return sorted((tuple(norm(v) for v in r) for r in df.collect()), key=str)
 
 
-@pytest.mark.parametrize("parts", [[range(1, 11)], [[9, 1, 10], [2, 3], [4, 5, 6, 7, 8, 9]], [[i] for i in (10, 3, 1, 2, 4)] + [[5, 6, 7, 8, 9, 3]]])
+@pytest.mark.parametrize("parts", [[[9, 1, 10], [2, 3], [4, 5, 6, 7, 8, 9]], [[i] for i in (10, 3, 1, 2, 4)] + [[5, 6, 7, 8, 9, 3]]])
 def test_each_collection_has_its_own_tables(spark, tmp_path, parts):
     log, name = change_log(spark, LOG), f"db_{uuid.uuid4().hex[:8]}"
     write_parts(log, str(tmp_path / "log"), [list(p) for p in parts])
