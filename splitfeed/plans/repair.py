@@ -1,4 +1,5 @@
-"""Repairs of stored tables: replay quarantined messages, level a warehouse with its source, erase deleted documents."""
+"""Work on stored tables: replay quarantined messages, level a warehouse with its source, make a field a
+column, erase deleted documents."""
 
 from __future__ import annotations
 
@@ -9,7 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from splitfeed.functions import json_values as J
+from splitfeed.functions.keys import detail_key
 from splitfeed.operators import apply, decode
+from splitfeed.operators.history import mentioned_keys
 from splitfeed.plans import replicate as rep
 from splitfeed.plans.storage import staged_table
 from splitfeed.spec import DEFAULT_SPEC, CollectionSpec
@@ -77,6 +80,24 @@ def write_resync(spark: SparkSession, lines: DataFrame, log: DataFrame, main: Da
     return out
 
 
+def promote_field(spark: SparkSession, replica: rep.Replica, field: str, path: str) -> rep.Replica:
+    """Write a replica's main and detail tables to ``path`` with a dynamic field turned into a main column.
+
+    The column holds the field's whole value, as JSON text, in the very document that decided the row; NULL if that one lacks
+    it. The detail table and ``refKey`` lose the field. Only the stored tables are read, and they stay as they
+    are. A field that is a column already changes nothing.
+    """
+    out = rep.Replica(path)
+    main, detail = spark.read.parquet(replica.main), spark.read.parquet(replica.detail)
+    if field not in main.columns:
+        values = detail.filter(F.col("name") == field).select("seq", "oid", F.col("value").alias(field))
+        refs = F.array_remove("refKey", detail_key(F.lit(field), F.col("oid")))
+        main = main.withColumn("refKey", refs).join(values, ["seq", "oid"], "left").select(*main.columns, f"`{field}`")
+    detail.filter(~F.col("name").eqNullSafe(F.lit(field))).write.mode("overwrite").parquet(out.detail)
+    main.write.mode("overwrite").parquet(out.main)
+    return out
+
+
 def write_erased(spark: SparkSession, log: DataFrame, path: str, spec: CollectionSpec = DEFAULT_SPEC) -> rep.Replica:
     """Rewrite a change log, and its detail and rejects tables, without what deleted documents held.
 
@@ -89,7 +110,7 @@ def write_erased(spark: SparkSession, log: DataFrame, path: str, spec: Collectio
         staged = stages.enter_context(staged_table(rep.stage_messages(decode.decode_log(log, spec), spec, keep_text=True)))
         erased = stages.enter_context(staged_table(apply.deleted_keys(rep.tagged_changes(staged, spec)).select("oid")))
         rejected = staged.filter("status = 'rejected'")
-        words = rejected.select("seq", F.explode(F.array_distinct(F.regexp_extract_all("raw", F.lit("[0-9A-Za-z]+"), F.lit(0)))).alias("oid"))
+        words = mentioned_keys(rejected.select("seq", "raw"), "raw")
         held = staged.filter("status = 'accepted' AND __op = 0").select("seq", "oid").unionByName(words)
         dropped = stages.enter_context(staged_table(held.join(erased, "oid", "left_semi").select("seq").distinct()))
         kept = staged.join(dropped, "seq", "left_anti")

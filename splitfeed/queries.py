@@ -372,6 +372,22 @@ def department_movements(spark: SparkSession, folder: str) -> DataFrame:
     return write_movements(_accepted(spark, folder), new_run_dir(spark, "department_movements"), "department").withColumnRenamed("group", "department")
 
 
+def lost_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Changes that contradict their document's state, and whether quarantined messages explain them."""
+    from splitfeed.operators.history import write_contradictions
+    from splitfeed.operators.snapshot import decode_snapshot
+    lines = decode_snapshot(Tables(spark, folder).snapshot_docs()).select("oid", "reason", "raw")
+    with staged_table(rep.stage_messages(_decoded(spark, folder))) as messages, staged_table(lines) as export:
+        return write_contradictions(messages, export, new_run_dir(spark, "lost_changes"))
+
+
+def department_headcount_timeline(spark: SparkSession, folder: str) -> DataFrame:
+    """How many employees each department has at any time, from the validity periods of the current documents."""
+    from splitfeed.operators.history import group_periods, write_headcounts
+    counts = write_headcounts(group_periods(_accepted(spark, folder)), new_run_dir(spark, "department_headcount_timeline"))
+    return counts.withColumnRenamed("group", "department")
+
+
 # ---- repairs ------------------------------------------------------------------------------------
 
 def replay_rejects(spark: SparkSession, folder: str) -> DataFrame:
@@ -392,6 +408,14 @@ def warehouse_resync(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(repairs.main).select("__op", *MAIN_OUT[1:])
 
 
+def promote_field(spark: SparkSession, folder: str, field: str = "workInfo") -> DataFrame:
+    """Replicate, then turn a popular dynamic field into a main-table column; returns the new main table."""
+    from splitfeed.plans import repair
+    replica = _replicate(spark, folder, "promote_field")
+    promoted = repair.promote_field(spark, replica, field, new_run_dir(spark, "promoted_field"))
+    return spark.read.parquet(promoted.main).select(*MAIN_OUT, f"`{field}`")
+
+
 def erase_deleted_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The change log rewritten without the content of deleted documents, and its detail and rejects tables."""
     from splitfeed.plans.repair import write_erased

@@ -723,6 +723,43 @@ SELECT load_day, n.oid, CASE WHEN n.__op = 1 THEN 'delete' WHEN b.__op = 0 THEN
 FROM steps JOIN changes n ON n.seq = now LEFT JOIN changes b ON b.seq = before
 WHERE now IS DISTINCT FROM before AND (n.__op = 0 OR b.__op = 0)"""
 
+# The field's value in the deciding document, and refKey without the field's id.
+PROMOTE_FIELD = f"""WITH {_DECODED}
+SELECT c.* REPLACE (list_filter(c.refKey, lambda k: k <> md5('workInfo' || c.oid)) AS refKey), d.value AS workInfo
+FROM current_main c LEFT JOIN details d ON d.seq = c.seq AND d.name = 'workInfo'"""
+
+# Each change against the state that the key's previous change, or the export, left.
+LOST_CHANGES = f"""WITH {_DECODED},
+  lines AS ({SNAPSHOT_SCAN}),
+  steps AS (SELECT seq, oid, op, lag(seq) OVER w AS prev_seq, lag(op) OVER w AS prev_op FROM acc WINDOW w AS (PARTITION BY oid ORDER BY seq)),
+  states AS (
+    SELECT *, CASE WHEN prev_seq IS NULL THEN oid IN (SELECT oid FROM lines WHERE reason IS NULL) ELSE prev_op <> 'delete' END AS there FROM steps
+  ),
+  words AS (SELECT seq, unnest(regexp_extract_all(raw, '[0-9A-Za-z]+')) AS word FROM decoded WHERE status = 'rejected'),
+  line_words AS (SELECT unnest(regexp_extract_all(doc, '[0-9A-Za-z]+')) AS word FROM snapshot_docs JOIN lines USING (line_no) WHERE reason IS NOT NULL)
+SELECT seq, oid, CASE op WHEN 'insert' THEN 'insert_existing' WHEN 'update' THEN 'update_missing' ELSE 'delete_missing' END AS kind, prev_seq,
+       CASE WHEN EXISTS (SELECT 1 FROM words w WHERE w.word = s.oid AND w.seq < s.seq AND w.seq > coalesce(s.prev_seq, -9223372036854775808))
+              OR (prev_seq IS NULL AND oid IN (SELECT word FROM line_words WHERE word IS NOT NULL)) THEN 'quarantined' ELSE 'lost' END AS cause
+FROM states s WHERE there = (op = 'insert')"""
+
+# Distinct employees between each two neighbouring times of a department, equal neighbours joined.
+DEPARTMENT_HEADCOUNT_TIMELINE = f"""WITH {_DECODED},
+  strict AS ({STRICT_COERCION}),
+  named AS (SELECT seq, json_extract(CASE WHEN json_type(value::JSON) = 'OBJECT' THEN value::JSON END, '$.department') AS v FROM details),
+  texts AS (SELECT seq, unnest(CASE json_type(v) WHEN 'VARCHAR' THEN [v] WHEN 'ARRAY' THEN v::JSON[] END) AS v FROM named),
+  held AS (SELECT DISTINCT seq, json_extract_string(v, '$') AS department FROM texts WHERE json_type(v) = 'VARCHAR'),
+  periods AS (
+    SELECT department, s.empId, s.effectDate AS a, s.invalidDate AS b
+    FROM current_main c JOIN strict s ON s.seq = c.seq JOIN held h ON h.seq = c.seq WHERE s.empId IS NOT NULL AND s.effectDate < s.invalidDate
+  ),
+  times AS (SELECT department, a AS t FROM periods UNION SELECT department, b FROM periods),
+  slots AS (SELECT department, t, lead(t) OVER (PARTITION BY department ORDER BY t) AS u FROM times),
+  counted AS (SELECT s.department, t, u, count(DISTINCT empId) AS n FROM slots s LEFT JOIN periods p
+                ON p.department = s.department AND p.a <= t AND p.b > t WHERE u IS NOT NULL GROUP BY ALL),
+  marked AS (SELECT *, n IS DISTINCT FROM lag(n) OVER (PARTITION BY department ORDER BY t) AS fresh FROM counted),
+  runs AS (SELECT *, count(*) FILTER (WHERE fresh) OVER (PARTITION BY department ORDER BY t) AS run FROM marked)
+SELECT department, min(t) AS from_time, max(u) AS to_time, any_value(n) AS headcount FROM runs WHERE n > 0 GROUP BY department, run"""
+
 ALL.update({
     "decode_envelopes": DECODE_ENVELOPES,
     "malformed_records": MALFORMED_RECORDS,
@@ -774,6 +811,9 @@ ALL.update({
     "warehouse_resync": WAREHOUSE_RESYNC,
     "erase_deleted_documents": ERASE_DELETED_DOCUMENTS,
     "versioned_main_table": VERSIONED_MAIN_TABLE,
+    "promote_field": PROMOTE_FIELD,
+    "lost_changes": LOST_CHANGES,
+    "department_headcount_timeline": DEPARTMENT_HEADCOUNT_TIMELINE,
     "stream_database": STREAM_DATABASE,
     "document_versions": DOCUMENT_VERSIONS,
     "document_profile": DOCUMENT_PROFILE,

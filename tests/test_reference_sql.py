@@ -23,6 +23,7 @@ JSON_COLUMNS = {
     "coercion_anomalies": ("raw_value",),
     "json_load_export": ("line",),
     "split_dynamic_fields": ("fields",),
+    "promote_field": ("workInfo",),
     "document_versions": ("fields",),
     "document_profile": ("department",),
     "field_value_history": ("value", "prev_value"),
