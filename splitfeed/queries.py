@@ -644,6 +644,16 @@ def versioned_main_table(spark: SparkSession, folder: str, buckets: int = 8) ->
     return table.net_changes().select(F.col("load").cast("date").alias("load_day"), "oid", "change", "seq", *MAIN_OUT[2:])
 
 
+def replication_freshness(spark: SparkSession, folder: str) -> DataFrame:
+    """Continuous replication, drained, and per hour of source time how long changes took to arrive."""
+    from splitfeed.operators.freshness import write_freshness
+    from splitfeed.streaming import replication as st
+    root = new_run_dir(spark, "replication_freshness")
+    replica = st.run_to_end(spark, Tables(spark, folder).path("change_events"), root, name="replication_freshness", max_files_per_trigger=1)
+    accepted = st.read_table(spark, replica, "messages").filter("status = 'accepted'")
+    return write_freshness(accepted, root + "/freshness")
+
+
 def exactly_once_load(spark: SparkSession, folder: str) -> DataFrame:
     """The change stream as load lines for both warehouse tables, each batch published whole under one label."""
     from splitfeed.sources.change_stream import read_change_stream

@@ -760,6 +760,19 @@ DEPARTMENT_HEADCOUNT_TIMELINE = f"""WITH {_DECODED},
   runs AS (SELECT *, count(*) FILTER (WHERE fresh) OVER (PARTITION BY department ORDER BY t) AS run FROM marked)
 SELECT department, min(t) AS from_time, max(u) AS to_time, any_value(n) AS headcount FROM runs WHERE n > 0 GROUP BY department, run"""
 
+# Delays between source time and delivery, per UTC hour of source time.
+REPLICATION_FRESHNESS = f"""WITH {_DECODED},
+  sent AS (
+    SELECT acc.seq, epoch_ms(acc.received_at) AS arrived, CASE WHEN json_type(json_extract(e, '$.source.ts_ms')) IN ('BIGINT', 'UBIGINT')
+             THEN CAST(json_extract(e, '$.source.ts_ms') AS BIGINT) END AS ms
+    FROM acc JOIN env USING (seq)
+  ),
+  delays AS (SELECT seq, date_trunc('hour', epoch_ms(ms)) AS hour, arrived - ms AS delay FROM sent),
+  late AS ({LATE_CHANGES})
+SELECT hour, count(*) AS changes, count(late.seq) AS overtaken, quantile_disc(delay, 0.5) AS median_ms,
+       quantile_disc(delay, 0.95) AS p95_ms, max(delay) AS max_ms
+FROM delays LEFT JOIN late ON late.seq = delays.seq GROUP BY hour"""
+
 ALL.update({
     "decode_envelopes": DECODE_ENVELOPES,
     "malformed_records": MALFORMED_RECORDS,
@@ -811,6 +824,7 @@ ALL.update({
     "warehouse_resync": WAREHOUSE_RESYNC,
     "erase_deleted_documents": ERASE_DELETED_DOCUMENTS,
     "versioned_main_table": VERSIONED_MAIN_TABLE,
+    "replication_freshness": REPLICATION_FRESHNESS,
     "promote_field": PROMOTE_FIELD,
     "lost_changes": LOST_CHANGES,
     "department_headcount_timeline": DEPARTMENT_HEADCOUNT_TIMELINE,

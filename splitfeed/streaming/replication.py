@@ -229,7 +229,7 @@ def current_main(spark: SparkSession, replica: StreamReplica) -> DataFrame:
 
 
 def read_table(spark: SparkSession, replica: StreamReplica, table: str, schema: StructType | None = None) -> DataFrame:
-    """Table ``detail``, ``rejects`` or ``changes`` of a streaming replica, each message once."""
+    """Table ``messages``, ``detail``, ``rejects`` or ``changes`` of a streaming replica, each message once."""
     reader = spark.read if schema is None else spark.read.schema(schema)
     rows = reader.parquet(join_path(replica.root, table))
     kept = rows.join(lost_copies(spark, replica), ["seq", "batch_id"], "left_anti")

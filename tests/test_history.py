@@ -75,3 +75,24 @@ def test_regional_view_at_a_fixed_offset_is_the_plain_one(spark, odd):
     assert rows[0] == rows[1]
     with pytest.raises(ValueError):
         q.regional_wide_view(spark, odd, "Mars/Olympus")
+
+
+def test_headcounts_of_overlapping_periods(spark, tmp_path):
+    """A busy group and a busy member; periods that touch, overlap, repeat, run backwards or lack an end."""
+    rng = random.Random(4)
+    day = lambda n: dt.datetime(2026, 1, 1) + dt.timedelta(days=n)
+    periods = [("big" if rng.random() < 0.5 else f"g{rng.randrange(5)}", "busy" if rng.random() < 0.4 else f"m{rng.randrange(20)}", a, a + rng.randrange(-2, 9))
+               for a in (rng.randrange(60) for _ in range(400))]
+    periods += [("swap", "a", 1, 5), ("swap", "b", 5, 9), ("gap", "a", 1, 2), ("gap", "a", 3, 4), ("big", None, 0, 99)]
+    rows = [(g, m, day(a), day(b)) for g, m, a, b in periods] + [("big", "x", day(1), None)]
+    df = spark.createDataFrame(rows, "group string, member string, from_time timestamp_ntz, to_time timestamp_ntz")
+    got = {}
+    for r in history.write_headcounts(df, str(tmp_path / "counts")).collect():
+        got.setdefault(r.group, []).append(((r.from_time - day(0)).days, (r.to_time - day(0)).days, r.headcount))
+    for group in {p[0] for p in periods}:
+        counts = [len({m for g, m, a, b in periods if g == group and m and a <= t < b}) for t in range(-1, 101)]
+        spans, begin = [], 0
+        for i in range(1, len(counts)):
+            if counts[i] != counts[i - 1]:
+                spans, begin = spans + [(begin - 1, i - 1, counts[i - 1])] * (counts[i - 1] > 0), i
+        assert sorted(got.get(group, [])) == spans

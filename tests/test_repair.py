@@ -1,6 +1,7 @@
 """Repairs: each equals a full run, and a second one changes nothing. Changes in these tests are made up."""
 
 import json
+from dataclasses import replace
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from splitfeed.operators import apply
 from splitfeed.plans import repair
 from splitfeed.plans import replicate as rep
 from splitfeed.sources.tables import Tables
+from splitfeed.spec import DEFAULT_SPEC
 from tests.compare import norm, utc_naive
 from tests.feed import change_log, document, envelope
 
@@ -80,3 +82,16 @@ def test_erased_log_replays_to_the_same_tables(spark, odd, tmp_path):
     assert rows(spark.read.parquet(after.detail)) == rows(spark.read.parquet(out.detail))
     assert rows(spark.read.parquet(after.rejects)) == rows(spark.read.parquet(out.rejects))
     assert rows(spark.read.parquet(repair.write_erased(spark, kept, str(tmp_path / "twice")).messages)) == rows(kept)
+
+
+def test_promoted_field_equals_a_column_from_the_start(spark, odd, tmp_path):
+    replica = rep.replicate(spark, Tables(spark, odd).change_events(), str(tmp_path / "r"))
+    promoted = repair.promote_field(spark, replica, "workInfo", str(tmp_path / "p"))
+    known = replace(DEFAULT_SPEC, ignored=(*DEFAULT_SPEC.ignored, "workInfo"))
+    full = rep.replicate(spark, Tables(spark, odd).change_events(), str(tmp_path / "full"), known)
+    new, columns = spark.read.parquet(promoted.main), spark.read.parquet(full.main).columns
+    assert rows(new.select(columns)) == rows(spark.read.parquet(full.main))
+    assert rows(spark.read.parquet(promoted.detail)) == rows(spark.read.parquet(full.detail))
+    assert new.filter("workInfo IS NOT NULL").count() and new.filter("workInfo IS NULL").count()
+    again = repair.promote_field(spark, promoted, "workInfo", str(tmp_path / "again"))
+    assert rows(spark.read.parquet(again.main)) == rows(new)
