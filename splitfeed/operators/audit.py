@@ -153,10 +153,17 @@ def field_value_history(upserts: DataFrame, spec: CollectionSpec = DEFAULT_SPEC,
     Values are compact JSON of the parsed value (object members sorted), and numbers compare by
     value, so equal JSON compares equal whatever its spelling. An absent field counts as NULL.
     """
-    fields = shred.split_dynamic_fields(upserts, spec)
-    prev = ordered.previous_value(fields, "oid", "seq", buckets)
+    return field_changes(shred.split_dynamic_fields(upserts, spec), buckets)
+
+
+def field_changes(fields: DataFrame, buckets: int = 4096) -> DataFrame:
+    """``field_value_history`` from each upsert's map of fields (``seq, oid, fields``), which is read several times.
+
+    Only keys pass through the windows; the maps are joined to them afterwards, on ``seq``.
+    """
+    prev = ordered.previous_value(fields.select("oid", "seq"), "oid", "seq", buckets)
     earlier = fields.select("oid", F.col("seq").alias("_prev"), F.col("fields").alias("_prev_fields"))
-    pairs = prev.join(earlier, ["oid", "_prev"], "left")
+    pairs = prev.join(fields.select("seq", "fields"), "seq").join(earlier, ["oid", "_prev"], "left")
     names = F.array_distinct(F.concat(F.map_keys("fields"),
                                       F.coalesce(F.map_keys("_prev_fields"), F.array().cast("array<string>"))))
     exploded = pairs.select("oid", "seq", "fields", "_prev_fields", F.explode(names).alias("name"))

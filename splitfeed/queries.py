@@ -37,6 +37,13 @@ def _deletes(spark: SparkSession, folder: str, spec=DEFAULT_SPEC) -> DataFrame:
     return _accepted(spark, folder, spec).filter(F.col("op").isin(*spec.delete_ops))
 
 
+def _written(df: DataFrame, job: str) -> DataFrame:
+    """``df`` written as the output table of ``job`` and read back."""
+    out = new_run_dir(df.sparkSession, job)
+    df.write.parquet(out)
+    return df.sparkSession.read.schema(df.schema).parquet(out)
+
+
 # ---- decoding and validation -------------------------------------------------------------
 
 def dedupe_redeliveries(spark: SparkSession, folder: str) -> DataFrame:
@@ -523,13 +530,15 @@ def coercion_anomalies(spark: SparkSession, folder: str) -> DataFrame:
 def late_changes(spark: SparkSession, folder: str) -> DataFrame:
     """Accepted changes that arrived after a newer change of the same key."""
     from splitfeed.operators import audit
-    return audit.late_changes(_accepted(spark, folder))
+    with staged_table(_accepted(spark, folder).select("seq", "oid", "op", "received_at")) as accepted:
+        return _written(audit.late_changes(accepted), "late_changes")
 
 
 def field_value_history(spark: SparkSession, folder: str) -> DataFrame:
     """Every change of each dynamic field value per document."""
     from splitfeed.operators import audit
-    return audit.field_value_history(_upserts(spark, folder))
+    with staged_table(shred.split_dynamic_fields(_upserts(spark, folder))) as fields:
+        return _written(audit.field_changes(fields), "field_value_history")
 
 
 def redelivery_latency(spark: SparkSession, folder: str) -> DataFrame:
