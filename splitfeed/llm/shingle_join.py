@@ -8,8 +8,8 @@
    sharing partial overlaps, and leaves out subtrees whose remaining length cannot reach the
    threshold or that hang together with it already.
 
-Links are decided on whole sets. Equal 64-bit hashes are taken for equal shingles and sets, and about
-3 in a million pairs at the very threshold can be missed by their sketches.
+Links are decided on whole sets. Equal 64-bit hashes are taken for equal shingles and sets, and a pair at the
+very threshold is missed by its sketches with a chance of about 2 in 100 billion.
 """
 
 from __future__ import annotations
@@ -146,8 +146,8 @@ def sketch(values: np.ndarray, top: int) -> int:
 
 
 _ORDERS = _mixed(np.arange(1, 65, dtype=np.uint64) * _STEP)
-#: Similar sets agree in at least this many bits, but for about 3 pairs in a million at exactly 0.8.
-AGREE = 44
+#: Similar sets agree in at least this many bits, but for about 2 pairs in 100 billion at exactly 0.8.
+AGREE = 38
 
 
 def _roots(n: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
