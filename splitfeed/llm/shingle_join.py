@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from .components import connected_components, small_side, stored
 from .pretokens import windows
+from .worker_cache import keep_latest
 
 WORDS = 5
 #: The similarity as a fraction of whole numbers, so that the comparison is exact.
@@ -126,6 +127,7 @@ def meeting_keys(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    keep_latest("shingles", dict)  # lets go of what an earlier operator kept in this worker
     for batch in batches:
         sets = list(shingle_sets(batch.column("text")))
         yield pa.RecordBatch.from_arrays(
