@@ -10,7 +10,7 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
-from collections.abc import Container, Iterator
+from collections.abc import Container, Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -35,9 +35,9 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
 
 
 @contextmanager
-def staged_table(df: DataFrame) -> Iterator[DataFrame]:
-    """Write ``df`` once as Parquet to a new folder under the shared folder and yield it
-    read back; the folder is removed when the block ends, whether or not it succeeds.
+def staged_table(df: DataFrame, partition_by: Sequence[str] = ()) -> Iterator[DataFrame]:
+    """Write ``df`` once as Parquet to a new folder under the shared folder, with a subfolder per value of
+    ``partition_by``, and yield it read back; the folder is removed when the block ends, whether or not it succeeds.
 
     This cuts lineage like a checkpoint and survives the loss of any executor, but the
     copy is columnar and compressed, so each later projection reads only its columns.
@@ -45,8 +45,8 @@ def staged_table(df: DataFrame) -> Iterator[DataFrame]:
     spark = df.sparkSession
     path = f"{shared_dir(spark)}/splitfeed/_staging/{uuid.uuid4().hex}"
     try:
-        df.write.mode("overwrite").parquet(path)
-        yield spark.read.parquet(path)
+        df.write.mode("overwrite").partitionBy(*partition_by).parquet(path)
+        yield spark.read.schema(df.schema).parquet(path)
     finally:
         remove_folder(spark, path)
 

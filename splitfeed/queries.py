@@ -423,6 +423,14 @@ def promote_field(spark: SparkSession, folder: str, field: str = "workInfo") ->
     return spark.read.parquet(promoted.main).select(*MAIN_OUT, f"`{field}`")
 
 
+def typed_field_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """Replicate, then publish each dynamic field of the current documents as a typed table; returns all their cells."""
+    from splitfeed.plans import field_tables
+    root = new_run_dir(spark, "field_tables")
+    field_tables.write_field_tables(spark, _replicate(spark, folder, "typed_field_tables"), root)
+    return field_tables.read_cells(spark, root)
+
+
 def erase_deleted_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The change log rewritten without the content of deleted documents, and its detail and rejects tables."""
     from splitfeed.plans.repair import write_erased
