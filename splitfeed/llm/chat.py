@@ -15,12 +15,18 @@ BLOCK_TURNS = 64
 SYSTEM = "system"
 
 
+def _escaped(text: Column) -> Column:
+    """A text in which nothing reads as a mark: ``<|`` becomes ``<\\|``, and one more backslash is put where there are
+    some already, so that taking one away gives the text back."""
+    return F.regexp_replace(text, r"<(\\*)\|", r"<\\$1|")
+
+
 def _segment(turn: Column, view: Column) -> Column:
     """The text of a turn, and where in it the words to train on begin (its length if nowhere)."""
     own = turn["role"] == view
     head = (F.when(own, "<|assistant|>\n").when(turn["role"] == SYSTEM, "<|system|>\n")
-            .otherwise(F.concat(F.lit("<|user name="), turn["role"], F.lit("|>\n"))))
-    text = F.concat(head, turn["text"], F.lit("<|end|>\n"))
+            .otherwise(F.concat(F.lit("<|user name="), F.regexp_replace(_escaped(turn["role"]), r"\|(\\*)>", r"|\\$1>"), F.lit("|>\n"))))
+    text = F.concat(head, _escaped(turn["text"]), F.lit("<|end|>\n"))
     return F.struct(text.alias("text"), F.char_length(text).alias("n"),
                     F.when(own, F.char_length(head)).alias("begin"))
 
@@ -28,7 +34,8 @@ def _segment(turn: Column, view: Column) -> Column:
 def rotate_perspectives(conversations: DataFrame) -> DataFrame:
     """``conv_id, assistant, block, n_turns, text, mask`` from rows ``conv_id, turn, role, text``.
 
-    ``mask`` lists the character ranges of ``text`` to train on: the assistant's words and end marks. System
+    ``mask`` lists the character ranges of ``text`` to train on: the assistant's words and end marks. Marks that
+    stand in texts or names themselves are escaped with a backslash, so no text can forge a turn. System
     turns belong to no participant. Turns go by number, then role and text; exact repeats of a turn count
     once; null roles speak as "unknown", null texts are empty, null turn numbers come first, and null
     conversation ids form one conversation. An empty table gives no rows; other columns are not read.

@@ -40,6 +40,10 @@ def _weight(level: Column, weights: dict[str, float]) -> Column:
     return F.coalesce(F.element_at(F.create_map(*[F.lit(x) for kv in weights.items() for x in kv]), level), F.lit(1.0))
 
 
+def _node_weight(level: str, weights: dict[str, dict[str, float]]) -> Column:
+    return _weight(F.coalesce(F.col(level), F.lit("")), weights.get(level, {}))
+
+
 def _attach(left: DataFrame, right: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
     """Join on ``keys``, of which nulls are equal, and keep them once."""
     renamed = right.withColumnsRenamed({k: f"other_{k}" for k in keys})
@@ -51,17 +55,19 @@ def leaf_budgets(leaves: DataFrame, levels: tuple[str, ...], weights: dict[str,
                  share: float, max_epochs: int) -> DataFrame:
     """Add ``budget`` to ``leaves`` (the level columns, ``tokens``): how many tokens each may give.
 
-    ``share`` is the size of the mixture as a part of all tokens.
+    ``share`` is the size of the mixture as a part of all tokens. Leaves on or under a node whose weight
+    is not above 0 are left out; their siblings take their share.
     """
     room = F.col("tokens") * F.lit(float(max_epochs))
-    nodes = leaves.select(*levels, "tokens", room.alias("room"))
-    budget = nodes.agg(F.least(F.sum("tokens") * F.lit(share), F.sum("room")).alias("budget"))
+    used = reduce(lambda a, b: a & b, [_node_weight(level, weights) > 0 for level in levels])
+    nodes = leaves.filter(used).select(*levels, room.alias("room"))
+    budget = leaves.agg(F.least(F.sum("tokens") * F.lit(share), F.sum(F.when(used, room))).alias("budget"))
     above: tuple[str, ...] = ()
     for i, level in enumerate(levels):
         path = levels[:i + 1]
         children = nodes.groupBy(*path).agg(F.sum("room").alias("room"))
         children = _attach(children, budget, list(above)) if above else children.join(F.broadcast(budget))
-        children = children.withColumn("weight", _weight(F.coalesce(F.col(level), F.lit("")), weights.get(level, {})))
+        children = children.withColumn("weight", _node_weight(level, weights))
         order = W.partitionBy(*above).orderBy(F.col("room") / F.col("weight"), level)
         before = F.coalesce(F.sum("room").over(order.rowsBetween(W.unboundedPreceding, -1)), F.lit(0.0))
         rest = F.sum("weight").over(order.rowsBetween(0, W.unboundedFollowing))
@@ -76,17 +82,18 @@ def leaf_budgets(leaves: DataFrame, levels: tuple[str, ...], weights: dict[str,
 
 
 def mix_documents(docs: DataFrame, levels: dict[str, Column], weights: dict[str, dict[str, float]],
-                  share: float = 1.0, max_epochs: int = MAX_EPOCHS, seed: int = 0) -> DataFrame:
+                  share: float = 1.0, max_epochs: int = MAX_EPOCHS, seed: int = 0, tokens: Column | None = None) -> DataFrame:
     """The rows of ``docs`` that make up the mixture, each as often as it is used, with ``epoch``.
 
-    ``levels`` names the tree's levels from the root down, as columns over ``docs``. A document's tokens
-    are its words plus one, so null and empty texts count too. Null level values form nodes of their own;
+    ``levels`` names the tree's levels from the root down, as columns over ``docs``. ``tokens``
+    counts a document's tokens, nulls and less than 1 as 1; by default they are its words plus one. Sources that weigh 0 are left out. Null level values form nodes of their own;
     documents with equal ids are taken together; an empty table gives no rows. A column of ``docs`` called
     ``epoch`` is replaced; all others are kept.
     """
     names = [f"level_{i}" for i in range(len(levels))]
     leaf = [c.alias(n) for n, c in zip(names, levels.values())]
-    tokens = F.coalesce(F.regexp_count("text", F.lit(r"\S+")), F.lit(0)) + 1
+    tokens = F.regexp_count("text", F.lit(r"\S+")) + 1 if tokens is None else tokens
+    tokens = F.greatest(tokens, F.lit(1))
     place = F.xxhash64("doc_id", F.lit(seed))
     sizes = stored(docs.select(*leaf, tokens.cast("long").alias("tokens"), place.alias("place")))
     leaves = sizes.groupBy(*names).agg(F.sum("tokens").alias("tokens"), F.count("*").alias("n"))

@@ -28,9 +28,14 @@ from .worker_cache import WorkerCache, keep_latest
 
 ORDER = 8
 DISCOUNT = 0.9
-#: A word whose log-likelihoods differ by less says nothing; this much is taken off the others.
+#: A word whose log-likelihoods differ by less says nothing; this much is taken off the others. Like the order, it
+#: did best in cross-validation within the rows to learn from.
 DOUBT = 4.0
 THRESHOLD = 0.3
+#: Labelled documents that are learned from, about: more would make the models too large for a worker.
+LABELLED_ROWS = 1_000_000
+#: The curve that turns evidence into a score is set by one in so many of them, with trial models of the others.
+CURVE_SHARE = 5
 #: Characters scored at once. The models take much of a worker's memory, so this is kept small.
 SCORED_CHARS = 1_000_000
 
@@ -135,6 +140,8 @@ class LetterModels:
     its log-probabilities, and for each context the difference for letters not seen there. (Both
     classes fall back on the same shared probability, which cancels out.) Each takes 16 bytes."""
 
+    doubt = DOUBT
+
     def __init__(self, seen: pa.Table, unseen: pa.Table):
         self.seen, self.unseen = self._sorted(seen), self._sorted(unseen)
 
@@ -159,7 +166,7 @@ class LetterModels:
                 value[unknown] = np.where(hit, values[at], 0.0)
                 unknown[unknown] = ~hit
             total += np.bincount(found.word[ends], value, len(words))
-        return np.copysign(np.maximum(np.abs(total) - DOUBT, 0.0), total).tolist()
+        return np.copysign(np.maximum(np.abs(total) - self.doubt, 0.0), total).tolist()
 
 
 class ToxicityModel:
@@ -215,25 +222,37 @@ class ToxicityModel:
             self.slope, self.middle = float(w[0]), float(-w[1] / w[0])
 
 
-def fit_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
-    """Fit on all rows of ``docs`` (``doc_id, text``) that ``labels`` (``doc_id, toxic`` 0 or 1) marks.
+def fit_toxicity(docs: DataFrame, labels: DataFrame, max_rows: int = LABELLED_ROWS) -> ToxicityModel:
+    """Fit on the rows of ``docs`` (``doc_id, text``) that ``labels`` (``doc_id, toxic`` 0 or 1) marks.
 
-    Null labels and ids are ignored. Without any labelled rows every text gets the same low score.
+    If there are more than ``max_rows`` labels, a sample of about that size is used, which hashes of the ids decide. Null
+    labels and ids are ignored. Without any labelled rows every text gets the same low score.
     """
     spark = docs.sparkSession
-    labels = small_side(stored(labels.select("doc_id", "toxic").filter("toxic in (0, 1)").dropDuplicates(["doc_id"])))
+    labels = stored(labels.select("doc_id", "toxic").filter("toxic in (0, 1)").dropDuplicates(["doc_id"]))
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(max(labels.count(), max_rows)))
+    labels = small_side(labels.filter(place < max_rows), max_rows)
     labelled = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).join(labels, "doc_id")
-    words = (labelled.select("text", "toxic").mapInArrow(_count_words, "word string, toxic long, ordinary long")
-             .groupBy("word").agg(F.sum("toxic").alias("toxic"), F.sum("ordinary").alias("ordinary"))
-             .filter(F.col("word").rlike(r"^\p{L}+$")))
-    model = ToxicityModel(spark, letter_models(words))
-    bins = (labelled.select(F.round(model.evidence("text"), 1).alias("x"), "toxic").groupBy("x")
+    for_curve = F.pmod(F.xxhash64("doc_id", F.lit("curve")), F.lit(CURVE_SHARE)) == 0
+    unseen = labelled.filter(for_curve)
+    words = stored(_word_counts(labelled.filter(~for_curve)))
+    trial = ToxicityModel(spark, letter_models(words))
+    bins = (unseen.select(F.round(trial.evidence("text"), 1).alias("x"), "toxic").groupBy("x")
             .agg(F.sum("toxic").alias("bad"), F.sum(1 - F.col("toxic")).alias("good")).collect())
+    trial.models.destroy()
+    model = ToxicityModel(spark, letter_models(words.union(_word_counts(unseen))))
     if bins:
         model.calibrate([tuple(r) for r in bins])
     return model
 
 
+def _word_counts(labelled: DataFrame) -> DataFrame:
+    """``word, toxic, ordinary``: how often each word of letters occurs in documents of either class."""
+    return (labelled.select("text", "toxic").mapInArrow(_count_words, "word string, toxic long, ordinary long")
+            .groupBy("word").agg(F.sum("toxic").alias("toxic"), F.sum("ordinary").alias("ordinary"))
+            .filter(F.col("word").rlike(r"^\p{L}+$")))
+
+
 def training_rows(labels: DataFrame) -> DataFrame:
     """Labels that a model may learn from: a fixed quarter of all ids is held out."""
     return labels.filter(~held_out("doc_id"))
