@@ -15,6 +15,7 @@ import functools
 import math
 import uuid
 from collections.abc import Iterator
+from contextlib import ExitStack
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +23,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from splitfeed.plans.storage import staged_table
+
 from .components import small_side, stored
 from .pretokens import split_pretokens, windows
 from .worker_cache import WorkerCache, keep_latest
@@ -99,40 +102,42 @@ def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def letter_models(words: DataFrame) -> LetterModels:
-    """Both models from all letter sequences of ``words`` (``word, toxic, ordinary``: occurrences)."""
-    key = ["gram", "context", "rest", "size", "initial"]
-    grams = stored(words.mapInArrow(_count_grams, "gram long, context long, rest long, size int, initial boolean, "
-                                                  "toxic long, ordinary long")
-                   .groupBy(key).agg(F.sum("toxic").alias("toxic"), F.sum("ordinary").alias("ordinary")))
-    # Both classes share the fallback: in how many different sequences a letter follows its context.
-    shared = grams.filter("size > 1").groupBy(F.col("rest").alias("gram")).agg(F.count("*").alias("shared"))
-    same = Window.partitionBy("context")
-
-    def of_class(n: str) -> tuple[F.Column, F.Column]:
-        """A letter's own probability in its context, and the weight of the fallback there."""
-        total, kinds = F.sum(n).over(same), F.sum((F.col(n) > 0).cast("long")).over(same)
-        return (F.greatest(F.col(n) - DISCOUNT, F.lit(0.0)) / F.greatest(total, F.lit(1)),
-                F.when(total > 0, F.least(DISCOUNT * kinds, total) / total).otherwise(1.0))
-
-    (toxic, toxic_rest), (ordinary, ordinary_rest) = of_class("toxic"), of_class("ordinary")
-    total = F.sum("shared").over(same)
-    terms = stored(grams.join(shared, "gram", "left").select(
-        *key, toxic.alias("toxic"), toxic_rest.alias("toxic_rest"),
-        ordinary.alias("ordinary"), ordinary_rest.alias("ordinary_rest"),
-        (F.greatest(F.col("shared") - 0.75, F.lit(0.0)) / total).alias("own"),
-        (0.75 * F.count("shared").over(same) / total).alias("lower")))
-    fallback = terms.filter("size = 1").select("gram", (F.col("own") + F.col("lower") / 200).alias("p"))
-    seen = []
-    for size in range(2, ORDER + 1):
-        level = stored(terms.filter(F.col("size") == size).join(fallback.toDF("rest", "p"), "rest"))
-        fallback = level.filter("not initial").select("gram", (F.col("own") + F.col("lower") * F.col("p")).alias("p"))
-        seen.append(level if size == ORDER else level.filter("initial"))
-    seen = functools.reduce(DataFrame.union, seen)
-    unseen = seen.groupBy("context").agg(F.first(F.log("toxic_rest") - F.log("ordinary_rest")).alias("value"))
-    return LetterModels(
-        seen.select("gram", F.log(F.col("toxic") + F.col("toxic_rest") * F.col("p"))
-                    - F.log(F.col("ordinary") + F.col("ordinary_rest") * F.col("p"))).toArrow(),
-        unseen.filter("value != 0").toArrow())
+    """Both models from all letter sequences of ``words`` (``word, toxic, ordinary``: occurrences). What is
+    stored on the way is removed at the end."""
+    with ExitStack() as steps:
+        key = ["gram", "context", "rest", "size", "initial"]
+        grams = steps.enter_context(staged_table(words.mapInArrow(_count_grams, "gram long, context long, rest long, size int, initial boolean, "
+                                                      "toxic long, ordinary long")
+                       .groupBy(key).agg(F.sum("toxic").alias("toxic"), F.sum("ordinary").alias("ordinary"))))
+        # Both classes share the fallback: in how many different sequences a letter follows its context.
+        shared = grams.filter("size > 1").groupBy(F.col("rest").alias("gram")).agg(F.count("*").alias("shared"))
+        same = Window.partitionBy("context")
+
+        def of_class(n: str) -> tuple[F.Column, F.Column]:
+            """A letter's own probability in its context, and the weight of the fallback there."""
+            total, kinds = F.sum(n).over(same), F.sum((F.col(n) > 0).cast("long")).over(same)
+            return (F.greatest(F.col(n) - DISCOUNT, F.lit(0.0)) / F.greatest(total, F.lit(1)),
+                    F.when(total > 0, F.least(DISCOUNT * kinds, total) / total).otherwise(1.0))
+
+        (toxic, toxic_rest), (ordinary, ordinary_rest) = of_class("toxic"), of_class("ordinary")
+        total = F.sum("shared").over(same)
+        terms = steps.enter_context(staged_table(grams.join(shared, "gram", "left").select(
+            *key, toxic.alias("toxic"), toxic_rest.alias("toxic_rest"),
+            ordinary.alias("ordinary"), ordinary_rest.alias("ordinary_rest"),
+            (F.greatest(F.col("shared") - 0.75, F.lit(0.0)) / total).alias("own"),
+            (0.75 * F.count("shared").over(same) / total).alias("lower"))))
+        fallback = terms.filter("size = 1").select("gram", (F.col("own") + F.col("lower") / 200).alias("p"))
+        seen = []
+        for size in range(2, ORDER + 1):
+            level = steps.enter_context(staged_table(terms.filter(F.col("size") == size).join(fallback.toDF("rest", "p"), "rest")))
+            fallback = level.filter("not initial").select("gram", (F.col("own") + F.col("lower") * F.col("p")).alias("p"))
+            seen.append(level if size == ORDER else level.filter("initial"))
+        seen = functools.reduce(DataFrame.union, seen)
+        unseen = seen.groupBy("context").agg(F.first(F.log("toxic_rest") - F.log("ordinary_rest")).alias("value"))
+        return LetterModels(
+            seen.select("gram", F.log(F.col("toxic") + F.col("toxic_rest") * F.col("p"))
+                        - F.log(F.col("ordinary") + F.col("ordinary_rest") * F.col("p"))).toArrow(),
+            unseen.filter("value != 0").toArrow())
 
 
 class LetterModels:
@@ -240,7 +245,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_rows: int = LABELLED_RO
     bins = (unseen.select(F.round(trial.evidence("text"), 1).alias("x"), "toxic").groupBy("x")
             .agg(F.sum("toxic").alias("bad"), F.sum(1 - F.col("toxic")).alias("good")).collect())
     trial.models.destroy()
-    model = ToxicityModel(spark, letter_models(words.union(_word_counts(unseen))))
+    model = ToxicityModel(spark, letter_models(_by_word(words.union(_word_counts(unseen)))))
     if bins:
         model.calibrate([tuple(r) for r in bins])
     return model
@@ -248,9 +253,12 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_rows: int = LABELLED_RO
 
 def _word_counts(labelled: DataFrame) -> DataFrame:
     """``word, toxic, ordinary``: how often each word of letters occurs in documents of either class."""
-    return (labelled.select("text", "toxic").mapInArrow(_count_words, "word string, toxic long, ordinary long")
-            .groupBy("word").agg(F.sum("toxic").alias("toxic"), F.sum("ordinary").alias("ordinary"))
-            .filter(F.col("word").rlike(r"^\p{L}+$")))
+    return _by_word(labelled.select("text", "toxic").mapInArrow(_count_words, "word string, toxic long, ordinary long")
+                    .filter(F.col("word").rlike(r"^\p{L}+$")))
+
+
+def _by_word(counts: DataFrame) -> DataFrame:
+    return counts.groupBy("word").agg(F.sum("toxic").alias("toxic"), F.sum("ordinary").alias("ordinary"))
 
 
 def training_rows(labels: DataFrame) -> DataFrame:
