@@ -106,11 +106,8 @@ def letter_models(words: DataFrame) -> LetterModels:
     stored on the way is removed at the end."""
     with ExitStack() as steps:
         key = ["gram", "context", "rest", "size", "initial"]
-        grams = steps.enter_context(staged_table(words.mapInArrow(_count_grams, "gram long, context long, rest long, size int, initial boolean, "
-                                                      "toxic long, ordinary long")
-                       .groupBy(key).agg(F.sum("toxic").alias("toxic"), F.sum("ordinary").alias("ordinary"))))
-        # Both classes share the fallback: in how many different sequences a letter follows its context.
-        shared = grams.filter("size > 1").groupBy(F.col("rest").alias("gram")).agg(F.count("*").alias("shared"))
+        counts = words.mapInArrow(_count_grams, "gram long, context long, rest long, size int, initial boolean, "
+                                                "toxic long, ordinary long")
         same = Window.partitionBy("context")
 
         def of_class(n: str) -> tuple[F.Column, F.Column]:
@@ -121,11 +118,14 @@ def letter_models(words: DataFrame) -> LetterModels:
 
         (toxic, toxic_rest), (ordinary, ordinary_rest) = of_class("toxic"), of_class("ordinary")
         total = F.sum("shared").over(same)
-        terms = steps.enter_context(staged_table(grams.join(shared, "gram", "left").select(
-            *key, toxic.alias("toxic"), toxic_rest.alias("toxic_rest"),
-            ordinary.alias("ordinary"), ordinary_rest.alias("ordinary_rest"),
-            (F.greatest(F.col("shared") - 0.75, F.lit(0.0)) / total).alias("own"),
-            (0.75 * F.count("shared").over(same) / total).alias("lower"))))
+        with staged_table(counts.groupBy(key).agg(F.sum("toxic").alias("toxic"), F.sum("ordinary").alias("ordinary"))) as grams:
+            # Both classes share the fallback: in how many different sequences a letter follows its context.
+            shared = grams.filter("size > 1").groupBy(F.col("rest").alias("gram")).agg(F.count("*").alias("shared"))
+            terms = steps.enter_context(staged_table(grams.join(shared, "gram", "left").select(
+                *key, toxic.alias("toxic"), toxic_rest.alias("toxic_rest"),
+                ordinary.alias("ordinary"), ordinary_rest.alias("ordinary_rest"),
+                (F.greatest(F.col("shared") - 0.75, F.lit(0.0)) / total).alias("own"),
+                (0.75 * F.count("shared").over(same) / total).alias("lower"))))
         fallback = terms.filter("size = 1").select("gram", (F.col("own") + F.col("lower") / 200).alias("p"))
         seen = []
         for size in range(2, ORDER + 1):
