@@ -3,13 +3,14 @@
 1. Each text becomes a set of 64-bit shingle hashes. Texts with equal sets are one class from here on.
 2. Classes that may be similar are brought together. The range of hashes is cut into more segments
    than two similar sets can differ in, so such sets agree on a whole segment. Sets that agree on one
-   and have alike sketches are linked for now, and what such links connect is a family.
+   and have alike sketches are linked for now, and what such links connect is a family. The sketches
+   keep texts apart that only share a common passage: such links would soon connect all of them.
 3. The sets of a family, in the global order of their hashes, form a prefix tree. Each set walks it,
    sharing partial overlaps, and leaves out subtrees whose remaining length cannot reach the
    threshold or that hang together with it already.
 
 Links are decided on whole sets. Equal 64-bit hashes are taken for equal shingles and sets, and about
-3 in a million pairs at the very threshold can be missed by their sketches.
+2 in a million pairs at the very threshold can be missed by their sketches.
 """
 
 from __future__ import annotations
@@ -101,29 +102,28 @@ def _size_classes() -> list[int]:
 _TOPS = np.array(_size_classes())
 
 
-def meeting_keys(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Keys of a set such that any two sets similar enough have one in common, and the sketch that
-    goes with each key.
+def meeting_keys(values: np.ndarray) -> list[tuple[np.ndarray, tuple[int, int]]]:
+    """Keys of a set such that any two sets similar enough have one in common, with the sketch that
+    goes with them: one item for each size class in which the set may have partners.
 
     A set of n has partners of up to n * 100 / PERCENT shingles, so near the top of its size class it
     takes the keys of the next class as well.
     """
     n = len(values)
     largest = n * 100 // PERCENT
-    keys, sketches = [values[:0]], [values[:0]]
+    found = []
     if n * PERCENT <= SHORT * 100:
         # Two similar sets share one of the first shingles in any common order.
-        keys.append(_mixed(values[:n - -(-n * PERCENT // 100) + 1]))
-        sketches.append(np.full(len(keys[-1]), sketch(values, SHORT), np.uint64))
+        found.append((_mixed(values[:n - -(-n * PERCENT // 100) + 1]), sketch(values, SHORT)))
     for c in range(max(1, int(np.searchsorted(_TOPS, n))), int(np.searchsorted(_TOPS, largest)) + 1):
         top = int(_TOPS[c])
         # Shingles in only one of two such sets: at most (100 - PERCENT) / (100 + PERCENT) of both sizes.
         segments = 2 * top * (100 - PERCENT) // (100 + PERCENT) + 5
         segment = (values >> np.uint64(32)) * np.uint64(segments) >> np.uint64(32)
         starts = np.flatnonzero(np.concatenate([[True], segment[1:] != segment[:-1]]))
-        keys.append(_mixed(np.add.reduceat(_mixed(values), starts) + segment[starts] * np.uint64(1_000_003) + np.uint64(c)))
-        sketches.append(np.full(len(keys[-1]), sketch(values, top), np.uint64))
-    return np.concatenate(keys), np.concatenate(sketches)
+        keys = _mixed(np.add.reduceat(_mixed(values), starts) + segment[starts] * np.uint64(1_000_003) + np.uint64(c))
+        found.append((keys, sketch(values, top)))
+    return found
 
 
 def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -135,21 +135,23 @@ def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
              pa.array([_set_id(s) if len(s) else None for s in sets], pa.int64())], ["doc_id", "n_shingles", "set_id"])
 
 
-def sketch(values: np.ndarray, top: int) -> int:
-    """64 bits of a set in the size class up to ``top``: one bit each of the smallest hashes in 64 orders,
-    or of the smallest in 64 parts of the hash range if the class is large enough to fill them.
-    Sets with a similarity of 0.8 agree in 9 of 10 bits on average, unrelated ones in half."""
+def sketch(values: np.ndarray, top: int) -> tuple[int, int]:
+    """64 places of two bits (the first bits, then the second ones) of a set in the size class up to ``top``:
+    a place for each of the smallest hashes in 64 orders, or of the smallest in 64 parts of the hash range
+    if the class is large enough to fill them. Sets with a similarity of 0.8 agree in 54 places on
+    average, unrelated ones in 16."""
     if top > 600:
         at = np.searchsorted(values, np.arange(64, dtype=np.uint64) << np.uint64(58))
         least = np.append(values, np.uint64(0))[at]
     else:
         least = _mixed(values[:, None] ^ _ORDERS).min(axis=0)
-    return int(((_mixed(least) >> np.uint64(63)) << np.arange(64, dtype=np.uint64)).sum())
+    least, place = _mixed(least), np.arange(64, dtype=np.uint64)
+    return int(((least >> np.uint64(63)) << place).sum()), int(((least >> np.uint64(62) & np.uint64(1)) << place).sum())
 
 
 _ORDERS = _mixed(np.arange(1, 65, dtype=np.uint64) * _STEP)
-#: Similar sets agree in at least this many bits, but for about 3 pairs in a million at exactly 0.8.
-AGREE = 44
+#: Similar sets agree in at least this many places, but for about 2 pairs in a million at exactly 0.8.
+AGREE = 40
 
 
 def _roots(n: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -167,11 +169,12 @@ def _roots(n: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
 
 
 def _alike(bits: np.ndarray, others: np.ndarray) -> np.ndarray:
-    return np.bitwise_count(bits ^ others) <= 64 - AGREE
+    differ = bits ^ others
+    return np.bitwise_count(differ[..., 0] | differ[..., 1]) <= 64 - AGREE
 
 
 def _gather(keys: np.ndarray, sets: np.ndarray, bits: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Link sets with a key in common and alike sketches, each to the smallest that links lead to."""
+    """Link sets with a key in common and alike sketches (rows of ``bits``), each to the smallest that links lead to."""
     order = np.lexsort((sets, keys))
     order = order[np.concatenate([[True], (np.diff(keys[order]) != 0) | (np.diff(sets[order]) != 0)])[:len(order)]]
     keys, bits = keys[order], bits[order]
@@ -208,40 +211,49 @@ def _possible_links(docs: DataFrame) -> DataFrame:
     """Links ``a, b`` between ids of different sets that have a meeting key in common."""
     buckets = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
-    def emit(found: list[tuple[np.ndarray, np.ndarray]], sets: list[int]) -> Iterator[pa.RecordBatch]:
-        """A row per bucket of keys, so that few and large rows are shuffled."""
+    def emit(found: list[tuple[int, np.ndarray, tuple[int, int]]]) -> Iterator[pa.RecordBatch]:
+        """A row per bucket of keys, so that few and large rows are shuffled. A set with several keys in a
+        bucket is named there once, with their number."""
         if not found:
             return
-        ids = np.repeat(np.array(sets, np.int64), [len(k) for k, _ in found])
-        keys, bits = (np.concatenate(part) for part in zip(*found))
+        ids, keys, bits = zip(*found)
+        owner = np.repeat(np.arange(len(keys)), [len(k) for k in keys])
+        keys = np.concatenate(keys)
         bucket = (keys % np.uint64(buckets)).astype(np.int64)
         order = np.argsort(bucket, kind="stable")
-        cuts = pa.array(np.searchsorted(bucket[order], np.arange(buckets + 1)), pa.int32())
-        columns = (keys >> np.uint64(32)).astype(np.uint32).view(np.int32), ids, bits.view(np.int64)
+        bucket, owner = bucket[order], owner[order]
+        first = np.flatnonzero(np.concatenate([[True], (np.diff(bucket) != 0) | (np.diff(owner) != 0)])[:len(order)])
+        bits = np.array(bits, np.uint64).view(np.int64)[owner[first]]
+
+        def dealt(values: np.ndarray, of: np.ndarray) -> pa.Array:
+            return pa.ListArray.from_arrays(pa.array(np.searchsorted(of, np.arange(buckets + 1)), pa.int32()), pa.array(values))
         yield pa.RecordBatch.from_arrays(
-            [pa.array(np.arange(buckets), pa.int32()), *(pa.ListArray.from_arrays(cuts, pa.array(c[order])) for c in columns)],
-            ["bucket", "keys", "sets", "bits"])
+            [pa.array(np.arange(buckets), pa.int32()), dealt((keys[order] >> np.uint64(32)).astype(np.uint32).view(np.int32), bucket),
+             *(dealt(v, bucket[first]) for v in (np.diff(np.append(first, len(order))).astype(np.int32),
+                                                 np.array(ids, np.int64)[owner[first]], bits[:, 0], bits[:, 1]))],
+            ["bucket", "keys", "n_keys", "sets", "bits", "more_bits"])
 
     def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found, sets, held = [], {}, 0
+        found, sets, held = [], set(), 0
         for batch in batches:
             for values in shingle_sets(batch.column("text")):
                 if len(values) and (i := _set_id(values)) not in sets:
-                    sets[i] = None
-                    found.append(meeting_keys(values))
-                    held += len(found[-1][0])
+                    sets.add(i)
+                    for keys, bits in meeting_keys(values):
+                        found.append((i, keys, bits))
+                        held += len(keys)
                 if held > 1_000_000:
-                    yield from emit(found, list(sets))
-                    found, sets, held = [], {}, 0
-        yield from emit(found, list(sets))
+                    yield from emit(found)
+                    found, sets, held = [], set(), 0
+        yield from emit(found)
 
     def link(bucket: pa.Table) -> pa.Table:
-        keys, sets, bits = (bucket.column(c).combine_chunks().flatten().to_numpy(zero_copy_only=False)
-                            for c in ("keys", "sets", "bits"))
-        a, b = _gather(keys, sets, bits.view(np.uint64))
+        keys, n_keys, sets, *bits = (bucket.column(c).combine_chunks().flatten().to_numpy(zero_copy_only=False)
+                                     for c in ("keys", "n_keys", "sets", "bits", "more_bits"))
+        a, b = _gather(keys, np.repeat(sets, n_keys), np.repeat(np.stack(bits, axis=1).view(np.uint64), n_keys, axis=0))
         return pa.table({"a": a, "b": b})
 
-    return (docs.select("text").mapInArrow(meet, "bucket int, keys array<int>, sets array<long>, bits array<long>")
+    return (docs.select("text").mapInArrow(meet, "bucket int, keys array<int>, n_keys array<int>, sets array<long>, bits array<long>, more_bits array<long>")
             .groupBy("bucket").applyInArrow(link, "a long, b long").distinct())
 
 

@@ -114,6 +114,15 @@ def test_shingle_join_matches_brute_force(spark):
     assert shingle_join.similar_classes(docs.limit(0)).count() == 0
 
 
+def test_a_common_passage_does_not_make_a_family(spark):
+    r = random.Random(7)
+    word = lambda: "".join(r.choices("abcdefghij", k=6))
+    passage = [word() for _ in range(9)]
+    texts = [" ".join([word() for _ in range(36)] + passage) for _ in range(1000)]  # made up for the test
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert shingle_join._possible_links(docs).count() == 0
+
+
 def test_vector_links_match_brute_force(spark):
     rng = np.random.default_rng(3)
     base = rng.normal(size=(60, 16))
