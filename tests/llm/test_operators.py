@@ -143,6 +143,18 @@ def test_vector_links_match_brute_force(spark):
     assert all(got[i].n_links == 0 and got[i].component_id == i for i, _ in odd)
 
 
+def test_vector_links_across_blocks(spark, monkeypatch):
+    """Cells that go on in other blocks lose no link and count none twice."""
+    monkeypatch.setattr(vector_dedup, "BLOCK_VALUES", 50 * 16)
+    rng = np.random.default_rng(4)
+    x = np.concatenate([rng.normal(size=(4, 16)).repeat(60, axis=0) + 0.2 * rng.normal(size=(240, 16)), rng.normal(size=(60, 16))])
+    x = x.astype(np.float32)
+    rows = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<float>")
+    unit = x.astype(float) / np.linalg.norm(x.astype(float), axis=1, keepdims=True)
+    got = {r.vec_id: r.n_links for r in vector_dedup.dedup_vectors(rows).collect()}
+    assert [got[i] for i in range(len(x))] == ((unit @ unit.T >= 0.9).sum(axis=1) - 1).tolist()
+
+
 def test_components_of_chains_and_stars(spark):
     links = [(i, i + 1) for i in range(20)] + [(100, i) for i in range(101, 140)] + [(7, 7), (None, 3)]
     got = {r.id: r.component for r in components.connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
