@@ -676,7 +676,7 @@ def exactly_once_load(spark: SparkSession, folder: str) -> DataFrame:
     from splitfeed.sources.change_stream import read_change_stream
     from splitfeed.streaming import labelled_load
     root = new_run_dir(spark, "exactly_once_load")
-    source = read_change_stream(spark, Tables(spark, folder).path("change_events"), max_files_per_trigger=1)
+    source = read_change_stream(spark, Tables(spark, folder).path("change_events"))
     labelled_load.start_load(source, root, trigger={"availableNow": True}).awaitTermination()
     return labelled_load.published_lines(spark, root)
 

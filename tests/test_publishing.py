@@ -7,6 +7,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from splitfeed import queries
 from splitfeed.operators import decode, export
 from splitfeed.plans import replicate as rep
 from splitfeed.plans.versioned import VersionedTable
@@ -84,3 +85,10 @@ def test_load_lines_show_once_under_one_label(spark, tmp_path, stop_at):
     key = lambda r: (r.target, r.seq, json.dumps(json.loads(r.line), sort_keys=True))
     assert sorted(map(key, lines)) == sorted(map(key, expected))
     assert len({(r.seq, r.label) for r in lines}) == len({r.seq for r in lines}) == 12
+
+
+def test_many_small_files_share_a_batch(spark, tmp_path):
+    log = change_log(spark, [(i, envelope("delete", oid=f"{i:024x}")) for i in range(6)])
+    write_parts(log, str(tmp_path / "change_events.parquet"), [[0, 1], [2, 3], [4, 5]])
+    lines = queries.exactly_once_load(spark, str(tmp_path)).collect()
+    assert sorted(r.seq for r in lines) == list(range(6)) and len({r.label for r in lines}) == 1
