@@ -716,5 +716,5 @@ def warehouse_stream_load(spark: SparkSession, folder: str) -> DataFrame:
     main table and append-only detail table; returns the staged lines."""
     from splitfeed.streaming import replication as st
     replica = st.run_load_to_end(spark, Tables(spark, folder).path("change_events"),
-                                 new_run_dir(spark, "warehouse_stream_load"), max_files_per_trigger=1)
+                                 new_run_dir(spark, "warehouse_stream_load"))
     return spark.read.text(replica.root + "/load").select("batch_id", "target", F.col("value").alias("line"))
