@@ -69,7 +69,7 @@ def publish(spark: SparkSession, replica: st.StreamReplica, database: str, spec:
 
 
 def run_to_end(spark: SparkSession, path: str, root: str, database: str = "mongo", spec: CollectionSpec = DEFAULT_SPEC,
-               max_files_per_trigger: int | None = 1, stop_after=None) -> DataFrame:
+               max_files_per_trigger: int | None = None, stop_after=None) -> DataFrame:
     """Replicate every file under ``path``, going on from the checkpoint in ``root``, and publish the tables.
 
     Returns the main rows of all collections. Messages that cannot be replicated, or do not say which collection they
