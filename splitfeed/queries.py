@@ -666,7 +666,7 @@ def replication_freshness(spark: SparkSession, folder: str) -> DataFrame:
     from splitfeed.operators.freshness import write_freshness
     from splitfeed.streaming import replication as st
     root = new_run_dir(spark, "replication_freshness")
-    replica = st.run_to_end(spark, Tables(spark, folder).path("change_events"), root, name="replication_freshness", max_files_per_trigger=1)
+    replica = st.run_to_end(spark, Tables(spark, folder).path("change_events"), root, name="replication_freshness")
     accepted = st.read_table(spark, replica, "messages").filter("status = 'accepted'")
     return write_freshness(accepted, root + "/freshness")
 
