@@ -694,8 +694,7 @@ def compact_main(spark: SparkSession, folder: str) -> DataFrame:
     table, and the main table read from that base; returns the main table."""
     from splitfeed.streaming import replication as st
     replica = st.run_to_end(spark, Tables(spark, folder).path("change_events"),
-                            new_run_dir(spark, "compact_main"), name="compact_main",
-                            max_files_per_trigger=1)
+                            new_run_dir(spark, "compact_main"), name="compact_main")
     st.compact_main(spark, replica)
     return st.current_main(spark, replica).select(*MAIN_OUT)
 
