@@ -617,8 +617,7 @@ def stream_replicate(spark: SparkSession, folder: str) -> DataFrame:
     """Continuous replication of the change log, drained; returns the main table."""
     from splitfeed.streaming import replication as st
     replica = st.run_to_end(spark, Tables(spark, folder).path("change_events"),
-                            new_run_dir(spark, "stream_replicate"), name="stream_replicate",
-                            max_files_per_trigger=1)
+                            new_run_dir(spark, "stream_replicate"), name="stream_replicate")
     return st.current_main(spark, replica).select(*MAIN_OUT)
 
 
