@@ -704,8 +704,7 @@ def snapshot_then_stream(spark: SparkSession, folder: str) -> DataFrame:
     tables = Tables(spark, folder)
     root = new_run_dir(spark, "snapshot_then_stream")
     st.apply_snapshot(spark, tables.snapshot_docs(), root)
-    replica = st.run_to_end(spark, tables.path("change_events"), root, name="snapshot_then_stream",
-                            max_files_per_trigger=1)
+    replica = st.run_to_end(spark, tables.path("change_events"), root, name="snapshot_then_stream")
     return st.current_main(spark, replica).select("line_no", *MAIN_OUT)
 
 
