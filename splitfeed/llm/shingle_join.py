@@ -2,9 +2,11 @@
 
 1. Each text becomes a set of 64-bit shingle hashes. Texts with equal sets are one class from here on.
 2. Classes that may be similar are brought together. The range of hashes is cut into more segments
-   than two similar sets can differ in, so such sets agree on a whole segment. Sets that agree on one
-   and have alike sketches are linked for now, and what such links connect is a family. The sketches
-   keep texts apart that only share a common passage: such links would soon connect all of them.
+   than two similar sets can differ in, so such sets agree on a whole segment. Most segments belong to
+   one set only; those are sorted out first, as short numbers, before sketches join the rest. Sets that
+   agree on a segment and have alike sketches are linked for now, and what such links connect is a
+   family. The sketches keep texts apart that only share a common passage: such links would soon
+   connect all of them.
 3. The sets of a family, in the global order of their hashes, form a prefix tree. Each set walks it,
    sharing partial overlaps, and leaves out subtrees whose remaining length cannot reach the
    threshold or that hang together with it already.
@@ -33,8 +35,15 @@ WORDS = 5
 PERCENT = 80
 #: Sets of up to this size meet by single shingles instead: their segments would often be empty.
 SHORT = 40
-#: A family with more sets than this is compared block by block.
-BLOCK_SETS = 500
+#: Sets of size classes above this one are sketched by parts of the hash range.
+LARGE = 600
+#: A set's id is told by its first bits where many keys travel with it.
+TAG_BITS = 36
+TAG_SHIFT = 64 - TAG_BITS
+SKETCHES = ["bits", "more_bits", "large_bits", "more_large_bits"]
+#: A family is cut into blocks, compared two at a time, if its number of sets times all their shingles
+#: is above this. Small sets thus form large blocks, and few copies of each are needed.
+BLOCK_WORK = 1_000_000_000
 
 
 _STEP = np.uint64(0x9E3779B97F4A7C15)
@@ -102,19 +111,18 @@ def _size_classes() -> list[int]:
 _TOPS = np.array(_size_classes())
 
 
-def meeting_keys(values: np.ndarray) -> list[tuple[np.ndarray, tuple[int, int]]]:
-    """Keys of a set such that any two sets similar enough have one in common, with the sketch that
-    goes with them: one item for each size class in which the set may have partners.
+def meeting_keys(values: np.ndarray) -> np.ndarray:
+    """Keys of a set such that any two sets similar enough have one in common.
 
     A set of n has partners of up to n * 100 / PERCENT shingles, so near the top of its size class it
-    takes the keys of the next class as well.
+    takes the keys of the next class as well. The first bit of a key names the sketch that goes with it.
     """
     n = len(values)
     largest = n * 100 // PERCENT
-    found = []
-    if n * PERCENT <= SHORT * 100:
+    found = [np.zeros(0, np.uint64)]
+    if 0 < n * PERCENT <= SHORT * 100:
         # Two similar sets share one of the first shingles in any common order.
-        found.append((_mixed(values[:n - -(-n * PERCENT // 100) + 1]), sketch(values, SHORT)))
+        found.append(_mixed(values[:n - -(-n * PERCENT // 100) + 1]) >> np.uint64(1))
     for c in range(max(1, int(np.searchsorted(_TOPS, n))), int(np.searchsorted(_TOPS, largest)) + 1):
         top = int(_TOPS[c])
         # Shingles in only one of two such sets: at most (100 - PERCENT) / (100 + PERCENT) of both sizes.
@@ -122,17 +130,34 @@ def meeting_keys(values: np.ndarray) -> list[tuple[np.ndarray, tuple[int, int]]]
         segment = (values >> np.uint64(32)) * np.uint64(segments) >> np.uint64(32)
         starts = np.flatnonzero(np.concatenate([[True], segment[1:] != segment[:-1]]))
         keys = _mixed(np.add.reduceat(_mixed(values), starts) + segment[starts] * np.uint64(1_000_003) + np.uint64(c))
-        found.append((keys, sketch(values, top)))
-    return found
+        found.append(keys >> np.uint64(1) | np.uint64(top > LARGE) << np.uint64(63))
+    return np.concatenate(found)
+
+
+def sketches(values: np.ndarray) -> list[int]:
+    """The sketch for keys of the size classes up to LARGE and that for larger ones, of two numbers each;
+    zeros stand for a sketch that no key of the set goes with."""
+    n = len(values)
+    small = sketch(values, SHORT) if 0 < n <= _TOPS[_TOPS <= LARGE][-1] else (0, 0)
+    large = sketch(values, LARGE + 1) if n * 100 // PERCENT > _TOPS[_TOPS <= LARGE][-1] else (0, 0)
+    return [*small, *large]
 
 
 def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     keep_latest("shingles", dict)  # lets go of what an earlier operator kept in this worker
     for batch in batches:
         sets = list(shingle_sets(batch.column("text")))
+        bits = np.array([sketches(s) for s in sets], np.uint64).reshape(-1, 4).view(np.int64)
         yield pa.RecordBatch.from_arrays(
             [batch.column("doc_id"), pa.array([len(s) for s in sets], pa.int64()),
-             pa.array([_set_id(s) if len(s) else None for s in sets], pa.int64())], ["doc_id", "n_shingles", "set_id"])
+             pa.array([_set_id(s) if len(s) else None for s in sets], pa.int64()), *(pa.array(b) for b in bits.T)],
+            ["doc_id", "n_shingles", "set_id", *SKETCHES])
+
+
+def _described(docs: DataFrame) -> DataFrame:
+    """The size, id and sketches of each document's set."""
+    return stored(docs.select("doc_id", "text").mapInArrow(
+        _describe, "doc_id long, n_shingles long, set_id long, " + ", ".join(f"{c} long" for c in SKETCHES)))
 
 
 def sketch(values: np.ndarray, top: int) -> tuple[int, int]:
@@ -140,7 +165,7 @@ def sketch(values: np.ndarray, top: int) -> tuple[int, int]:
     a place for each of the smallest hashes in 64 orders, or of the smallest in 64 parts of the hash range
     if the class is large enough to fill them. Sets with a similarity of 0.8 agree in 54 places on
     average, unrelated ones in 16."""
-    if top > 600:
+    if top > LARGE:
         at = np.searchsorted(values, np.arange(64, dtype=np.uint64) << np.uint64(58))
         least = np.append(values, np.uint64(0))[at]
     else:
@@ -207,53 +232,65 @@ def _gather(keys: np.ndarray, sets: np.ndarray, bits: np.ndarray) -> tuple[np.nd
     return names[linked], names[root[linked]]
 
 
-def _possible_links(docs: DataFrame) -> DataFrame:
-    """Links ``a, b`` between ids of different sets that have a meeting key in common."""
+def _shared_keys(docs: DataFrame) -> DataFrame:
+    """``bucket, key, tag`` for each meeting key that several sets have, and each of these sets.
+
+    Most keys belong to one set only and end here, so they travel as a single number: 28 bits of the
+    key, which tell it from others in its bucket, and a tag of 36 bits of the set's id.
+    """
     buckets = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
-    def emit(found: list[tuple[int, np.ndarray, tuple[int, int]]]) -> Iterator[pa.RecordBatch]:
-        """A row per bucket of keys, so that few and large rows are shuffled. A set with several keys in a
-        bucket is named there once, with their number."""
-        if not found:
+    def emit(ids: list[int], keys: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
+        """A row per bucket of keys, so that few and large rows are shuffled."""
+        if not ids:
             return
-        ids, keys, bits = zip(*found)
-        owner = np.repeat(np.arange(len(keys)), [len(k) for k in keys])
+        tags = np.repeat(np.array(ids, np.int64).view(np.uint64) >> np.uint64(TAG_SHIFT), [len(k) for k in keys])
         keys = np.concatenate(keys)
         bucket = (keys % np.uint64(buckets)).astype(np.int64)
         order = np.argsort(bucket, kind="stable")
-        bucket, owner = bucket[order], owner[order]
-        first = np.flatnonzero(np.concatenate([[True], (np.diff(bucket) != 0) | (np.diff(owner) != 0)])[:len(order)])
-        bits = np.array(bits, np.uint64).view(np.int64)[owner[first]]
-
-        def dealt(values: np.ndarray, of: np.ndarray) -> pa.Array:
-            return pa.ListArray.from_arrays(pa.array(np.searchsorted(of, np.arange(buckets + 1)), pa.int32()), pa.array(values))
+        packed = (keys >> np.uint64(TAG_BITS) << np.uint64(TAG_BITS) | tags)[order].view(np.int64)
+        ends = pa.array(np.searchsorted(bucket[order], np.arange(buckets + 1)), pa.int32())
         yield pa.RecordBatch.from_arrays(
-            [pa.array(np.arange(buckets), pa.int32()), dealt((keys[order] >> np.uint64(32)).astype(np.uint32).view(np.int32), bucket),
-             *(dealt(v, bucket[first]) for v in (np.diff(np.append(first, len(order))).astype(np.int32),
-                                                 np.array(ids, np.int64)[owner[first]], bits[:, 0], bits[:, 1]))],
-            ["bucket", "keys", "n_keys", "sets", "bits", "more_bits"])
+            [pa.array(np.arange(buckets), pa.int32()), pa.ListArray.from_arrays(ends, pa.array(packed))], ["bucket", "keys"])
 
     def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found, sets, held = [], set(), 0
+        found, held = {}, 0
         for batch in batches:
             for values in shingle_sets(batch.column("text")):
-                if len(values) and (i := _set_id(values)) not in sets:
-                    sets.add(i)
-                    for keys, bits in meeting_keys(values):
-                        found.append((i, keys, bits))
-                        held += len(keys)
+                if len(values) and (i := _set_id(values)) not in found:
+                    found[i] = meeting_keys(values)
+                    held += len(found[i])
                 if held > 1_000_000:
-                    yield from emit(found)
-                    found, sets, held = [], set(), 0
-        yield from emit(found)
+                    yield from emit(list(found), list(found.values()))
+                    found, held = {}, 0
+        yield from emit(list(found), list(found.values()))
+
+    def shared(bucket: pa.Table) -> pa.Table:
+        packed = np.unique(bucket.column("keys").combine_chunks().flatten().to_numpy().view(np.uint64))
+        key = packed >> np.uint64(TAG_BITS)
+        same = np.concatenate([[False], key[1:] == key[:-1], [False]])
+        several = same[1:] | same[:-1] if len(key) else np.zeros(0, bool)
+        tags = packed[several] & np.uint64(2 ** TAG_BITS - 1)
+        return pa.table({"bucket": pa.array(np.full(len(tags), bucket.column("bucket")[0].as_py()), pa.int32()),
+                         "key": key[several].astype(np.int32), "tag": tags.view(np.int64)})
+
+    return (docs.select("text").mapInArrow(meet, "bucket int, keys array<long>")
+            .groupBy("bucket").applyInArrow(shared, "bucket int, key int, tag long"))
+
+
+def _possible_links(docs: DataFrame, described: DataFrame | None = None) -> DataFrame:
+    """Links ``a, b`` between ids of different sets that have a meeting key in common and alike sketches."""
+    sets = (_described(docs) if described is None else described).filter("set_id is not null").dropDuplicates(["set_id"])
 
     def link(bucket: pa.Table) -> pa.Table:
-        keys, n_keys, sets, *bits = (bucket.column(c).combine_chunks().flatten().to_numpy(zero_copy_only=False)
-                                     for c in ("keys", "n_keys", "sets", "bits", "more_bits"))
-        a, b = _gather(keys, np.repeat(sets, n_keys), np.repeat(np.stack(bits, axis=1).view(np.uint64), n_keys, axis=0))
+        keys, ids, *bits = (bucket.column(c).to_numpy() for c in ("key", "set_id", "bits", "more_bits"))
+        a, b = _gather(keys, ids, np.stack(bits, axis=1).view(np.uint64))
         return pa.table({"a": a, "b": b})
 
-    return (docs.select("text").mapInArrow(meet, "bucket int, keys array<int>, n_keys array<int>, sets array<long>, bits array<long>, more_bits array<long>")
+    large = F.col("key") >= 2 ** (63 - TAG_BITS)
+    return (_shared_keys(docs).join(sets.withColumn("tag", F.shiftrightunsigned("set_id", TAG_SHIFT)), "tag")
+            .select("bucket", "key", "set_id", F.when(large, F.col("large_bits")).otherwise(F.col("bits")).alias("bits"),
+                    F.when(large, F.col("more_large_bits")).otherwise(F.col("more_bits")).alias("more_bits"))
             .groupBy("bucket").applyInArrow(link, "a long, b long").distinct())
 
 
@@ -356,13 +393,14 @@ def similar_classes(docs: DataFrame) -> DataFrame:
     an empty table gives no rows; other columns are not read.
     """
     docs = docs.select("doc_id", "text")
-    described = stored(docs.mapInArrow(_describe, "doc_id long, n_shingles long, set_id long"))
-    families = stored(connected_components(_possible_links(docs)))
-    sizes = families.groupBy("component").agg(F.ceil(F.count("*") / BLOCK_SETS).cast("int").alias("parts"))
-    first = described.filter("set_id is not null").groupBy("set_id").agg(F.min("doc_id").alias("doc_id"))
-    wanted = small_side(stored(
-        first.join(families, F.col("set_id") == F.col("id")).join(sizes, "component")
-        .select("doc_id", "set_id", F.col("component").alias("family"), "parts")))
+    described = _described(docs)
+    families = stored(connected_components(_possible_links(docs, described)))
+    first = described.filter("set_id is not null").groupBy("set_id").agg(
+        F.min("doc_id").alias("doc_id"), F.min("n_shingles").alias("size"))
+    grouped = first.join(families, F.col("set_id") == F.col("id")).withColumnRenamed("component", "family")
+    work = F.count("*") * F.sum(F.col("size").cast("double"))
+    sizes = grouped.groupBy("family").agg(F.ceil(F.sqrt(work / BLOCK_WORK)).cast("int").alias("parts"))
+    wanted = small_side(stored(grouped.join(sizes, "family").select("doc_id", "set_id", "family", "parts")))
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

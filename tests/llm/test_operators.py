@@ -114,6 +114,41 @@ def test_shingle_join_matches_brute_force(spark):
     assert shingle_join.similar_classes(docs.limit(0)).count() == 0
 
 
+def test_large_families_are_compared_in_blocks(spark, monkeypatch):
+    monkeypatch.setattr(shingle_join, "BLOCK_WORK", 10_000)
+    r = random.Random(9)
+    base = [f"word{i}" for i in range(100)]
+    texts = [" ".join("other" if r.random() < 0.02 else w for w in base) for _ in range(40)]  # made up for the test
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert sorted(map(tuple, shingle_join.similar_classes(docs).collect())) == jaccard_classes(texts)
+
+
+def shuffled_bytes(node):
+    """Bytes that the exchanges of an executed plan have written."""
+    size = node.metrics().get("dataSize").get().value() if node.nodeName() == "Exchange" else 0
+    below = node.children()
+    return size + sum(shuffled_bytes(below.apply(i)) for i in range(below.size()))
+
+
+def test_shuffled_keys_do_not_grow_with_partitions(spark):
+    r = random.Random(11)
+    texts = [" ".join("".join(r.choices("abcdefghij", k=6)) for _ in range(900)) for _ in range(300)]  # made up for the test
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)
+    before = {name: spark.conf.get(name) for name in ("spark.sql.adaptive.enabled", "spark.sql.shuffle.partitions")}
+    sizes = []
+    try:
+        for partitions in (4, 64):
+            spark.conf.set("spark.sql.adaptive.enabled", "false")
+            spark.conf.set("spark.sql.shuffle.partitions", str(partitions))
+            links = shingle_join._possible_links(docs)
+            assert links.collect() == []
+            sizes.append(shuffled_bytes(links._jdf.queryExecution().executedPlan()))
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    assert 0 < sizes[1] < 1.2 * sizes[0]
+
+
 def test_a_common_passage_does_not_make_a_family(spark):
     r = random.Random(7)
     word = lambda: "".join(r.choices("abcdefghij", k=6))
